@@ -1,0 +1,5 @@
+"""DuckDB reference SQL for the jobs whose result plain SQL can state (filled in below)."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
