@@ -109,7 +109,11 @@ def _static_bucket(ts: Column, zone: Column, granularity: str) -> Column:
         return F.date_trunc("minute", ts)
     local = F.from_utc_timestamp(ts, zone)
     if granularity == "GRAN_HOUR":
-        return F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(local), F.lit(3600)))
+        # The instant minus the seconds already elapsed in the local hour keeps a repeated local hour
+        # apart; when the local hour began inside a clock gap (a half-hour shift) it began when the
+        # clocks jumped, which converting the truncated local time forward gives.
+        since_local_hour = F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(local), F.lit(3600)))
+        return F.greatest(since_local_hour, F.to_utc_timestamp(F.date_trunc("hour", local), zone))
     return _midnight(_start_date(F.to_date(local), granularity), zone)
 
 
