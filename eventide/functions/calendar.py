@@ -104,16 +104,20 @@ def _next_date(start: Column, granularity: str) -> Column:
     raise ValueError(f"unknown granularity {granularity!r}")
 
 
+def _hour_start(ts: Column, local: Column, zone: Column) -> Column:
+    # The instant minus the seconds already elapsed in the local hour keeps a repeated local hour
+    # apart; when the local hour began inside a clock gap (a half-hour shift) it began when the
+    # clocks jumped, which converting the truncated local time forward gives.
+    since_local_hour = F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(local), F.lit(3600)))
+    return F.greatest(since_local_hour, F.to_utc_timestamp(F.date_trunc("hour", local), zone))
+
+
 def _static_bucket(ts: Column, zone: Column, granularity: str) -> Column:
     if granularity == "GRAN_MINUTE":
         return F.date_trunc("minute", ts)
     local = F.from_utc_timestamp(ts, zone)
     if granularity == "GRAN_HOUR":
-        # The instant minus the seconds already elapsed in the local hour keeps a repeated local hour
-        # apart; when the local hour began inside a clock gap (a half-hour shift) it began when the
-        # clocks jumped, which converting the truncated local time forward gives.
-        since_local_hour = F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(local), F.lit(3600)))
-        return F.greatest(since_local_hour, F.to_utc_timestamp(F.date_trunc("hour", local), zone))
+        return _hour_start(ts, local, zone)
     return _midnight(_start_date(F.to_date(local), granularity), zone)
 
 
@@ -128,29 +132,48 @@ def _static_next(start: Column, zone: Column, granularity: str) -> Column:
     return _midnight(_next_date(local_date, granularity), zone)
 
 
-def _dispatch(fn, ts: Column, zone, granularity) -> Column:
-    zone_c = _lit(zone)
-    if isinstance(granularity, str):
-        if granularity not in GRANULARITIES:
-            raise ValueError(f"unknown granularity {granularity!r}")
-        return fn(ts, zone_c, granularity)
+def _date_case(granularity: Column, choices, make) -> Column:
     expr = None
-    for g in GRANULARITIES:
-        branch = fn(ts, zone_c, g)
+    for g in choices:
+        if g in ("GRAN_MINUTE", "GRAN_HOUR"):
+            continue
+        branch = make(g)
         expr = F.when(granularity == g, branch) if expr is None else expr.when(granularity == g, branch)
     return expr
 
 
-def bucket_start(ts, zone, granularity) -> Column:
-    """Start instant of the bucket holding ``ts``; ``zone`` and ``granularity`` may be columns."""
+def bucket_start(ts, zone, granularity, choices=GRANULARITIES) -> Column:
+    """Start instant of the bucket holding ``ts``; ``zone`` and ``granularity`` may be columns.
+
+    With a granularity column, each row's zone is converted once and only the local date is chosen
+    per granularity, so the expression stays small enough for whole-stage code generation."""
     ts_c = F.col(ts) if isinstance(ts, str) else ts
-    return _dispatch(_static_bucket, ts_c, zone, granularity)
+    zone_c = _lit(zone)
+    if isinstance(granularity, str):
+        if granularity not in GRANULARITIES:
+            raise ValueError(f"unknown granularity {granularity!r}")
+        return _static_bucket(ts_c, zone_c, granularity)
+    local = F.from_utc_timestamp(ts_c, zone_c)
+    d = F.to_date(local)
+    dated = _date_case(granularity, choices, lambda g: _start_date(d, g))
+    out = F.when(granularity == "GRAN_MINUTE", F.date_trunc("minute", ts_c))
+    out = out.when(granularity == "GRAN_HOUR", _hour_start(ts_c, local, zone_c))
+    return out.when(dated.isNotNull(), _midnight(dated, zone_c)) if dated is not None else out
 
 
-def next_bucket_start(start, zone, granularity) -> Column:
+def next_bucket_start(start, zone, granularity, choices=GRANULARITIES) -> Column:
     """Start instant of the bucket following the one that starts at ``start``."""
     start_c = F.col(start) if isinstance(start, str) else start
-    return _dispatch(_static_next, start_c, zone, granularity)
+    zone_c = _lit(zone)
+    if isinstance(granularity, str):
+        if granularity not in GRANULARITIES:
+            raise ValueError(f"unknown granularity {granularity!r}")
+        return _static_next(start_c, zone_c, granularity)
+    local_date = F.to_date(F.from_utc_timestamp(start_c, zone_c))
+    dated = _date_case(granularity, choices, lambda g: _next_date(local_date, g))
+    out = F.when(granularity == "GRAN_MINUTE", start_c + F.expr("INTERVAL 1 MINUTE"))
+    out = out.when(granularity == "GRAN_HOUR", _static_bucket(start_c + F.expr("INTERVAL 1 HOUR"), zone_c, "GRAN_HOUR"))
+    return out.when(dated.isNotNull(), _midnight(dated, zone_c)) if dated is not None else out
 
 
 def check_query(start, end, zone: str, granularity: str, function: str | None = None) -> None:

@@ -119,19 +119,13 @@ def materialize_settled(
     merged = S.merged_minutes(counted)
     combos = F.array(*[F.struct(F.lit(z).alias("time_zone"), F.lit(g).alias("granularity")) for z in zones for g in granularities])
     exploded = merged.select("name", "interval_ts", "value", F.inline(combos))
-    bucket = None
-    nxt = None
-    for z in zones:
-        b = cal.bucket_start(F.col("interval_ts"), z, F.col("granularity"))
-        bucket = F.when(F.col("time_zone") == z, b) if bucket is None else bucket.when(F.col("time_zone") == z, b)
+    bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"), granularities)
     stats = (
         exploded.withColumn("bucket_start", bucket)
         .groupBy("name", "time_zone", "granularity", "bucket_start")
         .agg(*S._stats())
     )
-    for z in zones:
-        n = cal.next_bucket_start(F.col("bucket_start"), z, F.col("granularity"))
-        nxt = F.when(F.col("time_zone") == z, n) if nxt is None else nxt.when(F.col("time_zone") == z, n)
+    nxt = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"), granularities)
     settled = stats.where(nxt <= settled_before)
     fn = F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")
     return settled.select("*", fn).select(
@@ -186,16 +180,9 @@ def answers_with_settled(
         & (st["read_timestamp"] >= req_b["_at"] - _interval(STORED_RESULT_LIFETIME)),
         "inner",
     )
-    zones = [r[0] for r in settled.select("time_zone").distinct().collect()]
-    nxt = None
-    for z in zones:
-        nb = cal.next_bucket_start(F.col("bucket_start"), z, F.col("granularity"))
-        nxt = F.when(F.col("time_zone") == z, nb) if nxt is None else nxt.when(F.col("time_zone") == z, nb)
-    if nxt is not None:
-        # Wholly inside: the bucket's last instant is at or before the inclusive range end.
-        hits = hits.where(nxt - F.expr("INTERVAL 1 MICROSECOND") <= F.col("end_ts"))
-    else:
-        hits = hits.where(F.lit(False))
+    # Wholly inside: the bucket's last instant is at or before the inclusive range end.
+    nxt = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"))
+    hits = hits.where(nxt - F.expr("INTERVAL 1 MICROSECOND") <= F.col("end_ts"))
     hits = hits.select("request_id", "bucket_start", "value")
 
     # Live buckets: everything not served from storage.

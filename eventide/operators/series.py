@@ -196,11 +196,7 @@ def calendar_buckets(partials: DataFrame, zones: list[str], granularities=cal.GR
     combos = F.array(*[F.struct(F.lit(z).alias("time_zone"), F.lit(g).alias("granularity")) for z in zones for g in granularities])
     instants = partials.select("interval_ts").distinct()
     exploded = instants.select("interval_ts", F.inline(combos))
-    # One branch per zone keeps each zone id a literal, so its rules are resolved once per task.
-    bucket = None
-    for z in zones:
-        b = cal.bucket_start(F.col("interval_ts"), z, F.col("granularity"))
-        bucket = F.when(F.col("time_zone") == z, b) if bucket is None else bucket.when(F.col("time_zone") == z, b)
+    bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"), granularities)
     return exploded.select("interval_ts", "time_zone", "granularity", bucket.alias("bucket_start"))
 
 
@@ -237,7 +233,7 @@ def series_granularity_report(
     cal.check_query(_py_ts(start), _py_ts(end), zone, "GRAN_DAY")
     merged = merged_minutes(select_series(partials, name, start, end))
     grans = merged.select("name", "value", "interval_ts", F.explode(F.array(*[F.lit(g) for g in granularities])).alias("granularity"))
-    stats = grans.withColumn("bucket_start", cal.bucket_start(F.col("interval_ts"), zone, F.col("granularity"))).groupBy(
+    stats = grans.withColumn("bucket_start", cal.bucket_start(F.col("interval_ts"), zone, F.col("granularity"), granularities)).groupBy(
         "name", "granularity", "bucket_start"
     ).agg(*_stats())
     fn = F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")
