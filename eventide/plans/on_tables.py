@@ -78,6 +78,12 @@ def _ingest(spark, tables_dir, purpose: str):
 # Ingest ---------------------------------------------------------------------------------------------
 
 
+# DuckDB reference: every raw message as stored.
+READ_MESSAGES_SQL = """
+SELECT message_id, publish_time, headers, data FROM messages
+"""
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return tables.read_messages(spark, f"{tables_dir.rstrip('/')}/messages.parquet")
@@ -131,6 +137,15 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.validation_error_counts(_staged(spark, tables_dir))
 
 
+# DuckDB reference: dead letters per UTC day of receipt and error.
+DEAD_LETTER_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, error,
+       count(*) AS letters, count(DISTINCT message_id) AS distinct_messages, count(event) AS parsed
+FROM dead_letters
+GROUP BY ALL
+"""
+
+
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return reports.dead_letter_summary(_table(spark, tables_dir, "dead_letters"))
@@ -210,6 +225,14 @@ def _dead_letter_table(spark, tables_dir, purpose):
     return path
 
 
+# DuckDB reference: stored events of June 2023, both ends inclusive.
+SCAN_EVENTS_SQL = """
+SELECT id, type, source, customer, "timestamp", attributes
+FROM stored_events
+WHERE "timestamp" BETWEEN TIMESTAMPTZ '2023-06-01 00:00:00+00' AND TIMESTAMPTZ '2023-06-30 23:59:59.999999+00'
+"""
+
+
 def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     path = _event_table(spark, tables_dir, "scan-events")
@@ -219,6 +242,14 @@ def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scanned.select(*EVENT_ROW_COLUMNS)
 
 
+# DuckDB reference: dead letters received 2024-01-15 to 2024-02-14, both ends inclusive.
+SCAN_DEAD_LETTERS_SQL = """
+SELECT message_id, message_data, message_attributes, received_at, error, event
+FROM dead_letters
+WHERE received_at BETWEEN TIMESTAMPTZ '2024-01-15 00:00:00+00' AND TIMESTAMPTZ '2024-02-14 23:59:59.999999+00'
+"""
+
+
 def scan_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     path = _dead_letter_table(spark, tables_dir, "scan-dead-letters")
@@ -228,6 +259,14 @@ def scan_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scanned.select(*DEAD_LETTER_COLUMNS)
 
 
+# DuckDB reference: stored events kept by a 730-day retention on 2024-03-01.
+EXPIRE_EVENTS_SQL = """
+SELECT id, type, source, customer, "timestamp", attributes
+FROM stored_events
+WHERE CAST(timezone('UTC', "timestamp") AS DATE) >= DATE '2024-03-01' - 730
+"""
+
+
 def expire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     path = _event_table(spark, tables_dir, "expire-events")
@@ -235,6 +274,14 @@ def expire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, path).select(*EVENT_ROW_COLUMNS)
 
 
+# DuckDB reference: dead letters kept by a 60-day retention on 2024-03-01.
+EXPIRE_DEAD_LETTERS_SQL = """
+SELECT message_id, message_data, message_attributes, received_at, error, event
+FROM dead_letters
+WHERE CAST(timezone('UTC', received_at) AS DATE) >= DATE '2024-03-01' - 60
+"""
+
+
 def expire_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     path = _dead_letter_table(spark, tables_dir, "expire-dead-letters")
@@ -252,6 +299,14 @@ def export_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_avro(spark, f"{root}/events", fmt, events.schema).select(*EVENT_ROW_COLUMNS)
 
 
+# DuckDB reference: the interval store as of one minute before 2024-03-15 12:00 UTC.
+READ_INTERVALS_AS_OF_SQL = """
+SELECT name, interval_ts, insert_id, value, insert_ts, TIMESTAMPTZ '2024-03-15 11:59:00+00' AS read_timestamp
+FROM interval_partials
+WHERE insert_ts <= TIMESTAMPTZ '2024-03-15 11:59:00+00'
+"""
+
+
 def read_intervals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return tables.read_intervals_as_of(_partials(spark, tables_dir), AS_OF_NOW)
@@ -267,6 +322,12 @@ def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rollups --------------------------------------------------------------------------------------------
 
 
+# DuckDB reference: the distinct rules (every rule of the table is legal).
+NORMALIZE_ROLLUP_RULES_SQL = """
+SELECT DISTINCT event_type, func, attribute FROM rollup_rules
+"""
+
+
 def normalize_rollup_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return R.normalize_rollup_rules(_rules(spark, tables_dir))
@@ -371,21 +432,74 @@ def backfill_rollups_from_table(spark: SparkSession, tables_dir: str) -> DataFra
 # Series ---------------------------------------------------------------------------------------------
 
 
+# DuckDB reference: checkout.amount.sum partials from 2023-12-01 to 2024-01-31 23:59, both inclusive.
+SELECT_SERIES_SQL = """
+SELECT name, interval_ts, insert_id, value, insert_ts
+FROM interval_partials
+WHERE name = 'checkout.amount.sum'
+  AND interval_ts BETWEEN TIMESTAMPTZ '2023-12-01 00:00:00+00' AND TIMESTAMPTZ '2024-01-31 23:59:00+00'
+"""
+
+
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.select_series(_partials(spark, tables_dir), "checkout.amount.sum", "2023-12-01T00:00:00Z", "2024-01-31T23:59:00Z")
 
 
+# DuckDB reference: each minute's partials merged by the series' suffix function; NaN wins.
+MERGE_PARTIALS_SQL = """
+SELECT name, interval_ts,
+       CASE WHEN bool_or(isnan(value)) THEN CAST('NaN' AS DOUBLE)
+            WHEN suffix(name, '.min') THEN min(value)
+            WHEN suffix(name, '.max') THEN max(value)
+            ELSE sum(value) END AS value,
+       count(*) AS partials
+FROM interval_partials
+GROUP BY name, interval_ts
+"""
+
+
 def merge_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.merge_partials(_partials(spark, tables_dir))
 
 
+# DuckDB reference: page_view.count per America/Denver day (local midnight is never skipped or
+# repeated there), 2023-10-01 to 2024-03-31 23:59, one aggregation level.
+INTERVAL_VALUES_SQL = """
+SELECT name,
+       timezone('America/Denver', date_trunc('day', timezone('America/Denver', interval_ts))) AS bucket_start,
+       CASE WHEN bool_or(isnan(value)) THEN CAST('NaN' AS DOUBLE) ELSE sum(value) END AS value
+FROM interval_partials
+WHERE name = 'page_view.count'
+  AND interval_ts BETWEEN TIMESTAMPTZ '2023-10-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:00+00'
+GROUP BY ALL
+"""
+
+
 def interval_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.interval_values(_partials(spark, tables_dir))
 
 
+# DuckDB reference: the busiest merged minute of page_view.count per Europe/Berlin day.
+INTERVAL_VALUES_REAGGREGATED_SQL = """
+WITH minutes AS (
+    SELECT name, interval_ts,
+           CASE WHEN bool_or(isnan(value)) THEN CAST('NaN' AS DOUBLE) ELSE sum(value) END AS value
+    FROM interval_partials
+    WHERE name = 'page_view.count'
+      AND interval_ts BETWEEN TIMESTAMPTZ '2023-10-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:00+00'
+    GROUP BY ALL
+)
+SELECT name,
+       timezone('Europe/Berlin', date_trunc('day', timezone('Europe/Berlin', interval_ts))) AS bucket_start,
+       CASE WHEN bool_or(isnan(value)) THEN CAST('NaN' AS DOUBLE) ELSE max(value) END AS value
+FROM minutes
+GROUP BY ALL
+"""
+
+
 def interval_values_reaggregated(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.interval_values_reaggregated(_partials(spark, tables_dir))
@@ -415,11 +529,39 @@ def calendar_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.calendar_buckets(_partials(spark, tables_dir), CALENDAR_ZONES)
 
 
+# DuckDB reference: every series name with the merge function its suffix implies.
+LIST_SERIES_SQL = """
+SELECT DISTINCT name,
+       CASE WHEN suffix(name, '.min') THEN 'min' WHEN suffix(name, '.max') THEN 'max' ELSE 'sum' END AS merge_function
+FROM interval_partials
+"""
+
+
 def list_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.list_series(_partials(spark, tables_dir), "")
 
 
+# DuckDB reference: per count series and UTC day, the largest merged minute (NaN first, then the
+# earliest minute on ties).
+DAILY_PEAK_MINUTE_SQL = """
+WITH merged AS (
+    SELECT name, interval_ts, sum(value) AS value
+    FROM interval_partials
+    WHERE suffix(name, '.count')
+    GROUP BY ALL
+), ranked AS (
+    SELECT name, date_trunc('day', timezone('UTC', interval_ts)) AS day_utc, interval_ts, value,
+           row_number() OVER (PARTITION BY name, date_trunc('day', timezone('UTC', interval_ts))
+                              ORDER BY isnan(value) DESC, value DESC, interval_ts) AS rn
+    FROM merged
+)
+SELECT name, timezone('UTC', day_utc) AS day_start, value AS peak_value, interval_ts AS peak_minute
+FROM ranked
+WHERE rn = 1
+"""
+
+
 def daily_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return S.daily_peak_minute(_partials(spark, tables_dir))
