@@ -108,10 +108,12 @@ def function_column(function) -> Column:
 
 def bucket_values(merged: DataFrame, keys: list[str], bucket: Column, func: Column) -> DataFrame:
     """Aggregate merged minutes per (keys..., bucket_start) with ``func`` (sum, min, max or avg)."""
+    # The function is constant within a group; as a grouping key it keeps the aggregation buffers
+    # fixed-width, so Spark uses a hash aggregate.
     return (
         merged.withColumn("bucket_start", bucket)
-        .groupBy(*keys, "bucket_start")
-        .agg(*_stats(), F.first(func).alias("_func"))
+        .groupBy(*keys, "bucket_start", func.alias("_func"))
+        .agg(*_stats())
         .select(*keys, "bucket_start", _pick(F.col("_func")).alias("value"))
     )
 
