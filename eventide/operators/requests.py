@@ -117,14 +117,8 @@ def materialize_settled(
     settled_before = now_c - _interval(min_age)
     counted = partials.where(F.col("insert_ts") <= read_ts)
     merged = S.merged_minutes(counted)
-    combos = F.array(*[F.struct(F.lit(z).alias("time_zone"), F.lit(g).alias("granularity")) for z in zones for g in granularities])
-    exploded = merged.select("name", "interval_ts", "value", F.inline(combos))
-    bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"), granularities)
-    stats = (
-        exploded.withColumn("bucket_start", bucket)
-        .groupBy("name", "time_zone", "granularity", "bucket_start")
-        .agg(*S._stats())
-    )
+    per_zone = merged.select("name", "interval_ts", "value", F.explode(F.array(*[F.lit(z) for z in zones])).alias("time_zone"))
+    stats = S.granularity_stats(per_zone, ["name", "time_zone"], "time_zone", granularities)
     nxt = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"), granularities)
     settled = stats.where(nxt <= settled_before)
     fn = F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")

@@ -118,6 +118,62 @@ def bucket_values(merged: DataFrame, keys: list[str], bucket: Column, func: Colu
     )
 
 
+def _combined_stats() -> list[Column]:
+    """Merge already aggregated stats (sum of sums, min of mins, ..., any NaN)."""
+    return [
+        F.sum("_sum").alias("_sum"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.sum("_n").alias("_n"),
+        F.max("_nan").alias("_nan"),
+    ]
+
+
+def granularity_stats(merged: DataFrame, keys: list[str], zone, granularities=cal.GRANULARITIES) -> DataFrame:
+    """Bucket stats of merged minutes at several granularities in one pass.
+
+    ``zone`` is a zone id or the name of one of ``keys``. Minute and hour buckets are taken from the
+    minutes; day and coarser buckets are unions of local days, so the minutes are first reduced to one
+    row per local day and the coarser buckets are combined from those few rows. Each minute is
+    converted to local time once, whatever the number of granularities.
+    Output: keys..., granularity, bucket_start, _sum, _min, _max, _n, _nan."""
+    zone_c = F.col(zone) if zone in keys else F.lit(zone)
+    fine = [g for g in granularities if g in ("GRAN_MINUTE", "GRAN_HOUR")]
+    coarse = [g for g in granularities if g not in fine]
+    base = merged.select(*keys, "interval_ts", "value", F.from_utc_timestamp("interval_ts", zone_c).alias("_local"))
+    stat_cols = ["_sum", "_min", "_max", "_n", "_nan"]
+    parts = []
+    if fine:
+        items = F.array(*[
+            F.struct(
+                F.lit(g).alias("granularity"),
+                (F.date_trunc("minute", "interval_ts") if g == "GRAN_MINUTE"
+                 else cal._hour_start(F.col("interval_ts"), F.col("_local"), zone_c)).alias("bucket_start"),
+            )
+            for g in fine
+        ])
+        parts.append(
+            base.select(*keys, "value", F.inline(items))
+            .groupBy(*keys, "granularity", "bucket_start")
+            .agg(*_stats())
+        )
+    if coarse:
+        days = base.groupBy(*keys, F.to_date("_local").alias("_day")).agg(*_stats())
+        items = F.array(*[
+            F.struct(F.lit(g).alias("granularity"), cal._start_date(F.col("_day"), g).alias("_start")) for g in coarse
+        ])
+        combined = (
+            days.select(*keys, *stat_cols, F.inline(items))
+            .groupBy(*keys, "granularity", "_start")
+            .agg(*_combined_stats())
+        )
+        parts.append(combined.select(*keys, "granularity", cal._midnight(F.col("_start"), zone_c).alias("bucket_start"), *stat_cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def interval_values(
     partials: DataFrame,
     name: str = "page_view.count",
@@ -193,13 +249,51 @@ def pack_intervals(values: DataFrame) -> DataFrame:
     )
 
 
+# Largest (zone, local day) table broadcast when bucketing instants; it is bounded by the number of
+# calendar days the data spans times the number of zones.
+DAYS_BROADCAST_LIMIT = 1_000_000
+
+
 def calendar_buckets(partials: DataFrame, zones: list[str], granularities=cal.GRANULARITIES) -> DataFrame:
-    """For each distinct interval_ts, zone and granularity, the start of the bucket holding it."""
-    combos = F.array(*[F.struct(F.lit(z).alias("time_zone"), F.lit(g).alias("granularity")) for z in zones for g in granularities])
+    """For each distinct interval_ts, zone and granularity, the start of the bucket holding it.
+
+    Minute and hour buckets are computed per instant. Day and coarser buckets depend only on the zone
+    and the local date, so they are computed once per distinct (zone, local date) and joined back."""
+    for z in zones:
+        cal.check_query(None, None, z, "GRAN_DAY")
+    fine = [g for g in granularities if g in ("GRAN_MINUTE", "GRAN_HOUR")]
+    coarse = [g for g in granularities if g not in fine]
     instants = partials.select("interval_ts").distinct()
-    exploded = instants.select("interval_ts", F.inline(combos))
-    bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"), granularities)
-    return exploded.select("interval_ts", "time_zone", "granularity", bucket.alias("bucket_start"))
+    per_zone = instants.select("interval_ts", F.explode(F.array(*[F.lit(z) for z in zones])).alias("time_zone"))
+    per_zone = per_zone.withColumn("_local", F.from_utc_timestamp("interval_ts", F.col("time_zone")))
+    parts = []
+    if fine:
+        items = F.array(*[
+            F.struct(
+                F.lit(g).alias("granularity"),
+                (F.date_trunc("minute", "interval_ts") if g == "GRAN_MINUTE"
+                 else cal._hour_start(F.col("interval_ts"), F.col("_local"), F.col("time_zone"))).alias("bucket_start"),
+            )
+            for g in fine
+        ])
+        parts.append(per_zone.select("interval_ts", "time_zone", F.inline(items)))
+    if coarse:
+        with_day = per_zone.withColumn("_day", F.to_date("_local"))
+        days = with_day.select("time_zone", "_day").distinct()
+        items = F.array(*[
+            F.struct(
+                F.lit(g).alias("granularity"),
+                cal._midnight(cal._start_date(F.col("_day"), g), F.col("time_zone")).alias("bucket_start"),
+            )
+            for g in coarse
+        ])
+        starts = days.select("time_zone", "_day", F.inline(items))
+        right = F.broadcast(starts) if days.count() * len(coarse) <= DAYS_BROADCAST_LIMIT else starts
+        parts.append(with_day.join(right, ["time_zone", "_day"]).select("interval_ts", "time_zone", "granularity", "bucket_start"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def daily_peak_minute(partials: DataFrame) -> DataFrame:
@@ -230,15 +324,12 @@ def series_granularity_report(
     functions=cal.AGG_FUNCTIONS,
 ) -> DataFrame:
     """One series in one zone at every granularity and function, in one pass: the series is scanned
-    and merged per minute once, then each minute is bucketed at every granularity and one aggregation
-    yields the sum, min, max and avg of every bucket."""
+    and merged per minute once, bucket stats come from ``granularity_stats``, and every function is
+    read off the same stats (AGG_NONE is the series' own function)."""
     cal.check_query(_py_ts(start), _py_ts(end), zone, "GRAN_DAY")
     merged = merged_minutes(select_series(partials, name, start, end))
-    grans = merged.select("name", "value", "interval_ts", F.explode(F.array(*[F.lit(g) for g in granularities])).alias("granularity"))
-    stats = grans.withColumn("bucket_start", cal.bucket_start(F.col("interval_ts"), zone, F.col("granularity"), granularities)).groupBy(
-        "name", "granularity", "bucket_start"
-    ).agg(*_stats())
+    stats = granularity_stats(merged, ["name"], zone, granularities)
     fn = F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")
-    return stats.select("name", "granularity", "bucket_start", "_sum", "_min", "_max", "_n", "_nan", fn).select(
+    return stats.select("*", fn).select(
         "granularity", "function", "bucket_start", _pick(function_column(F.col("function"))).alias("value")
     )
