@@ -161,6 +161,11 @@ def bucket_start(ts, zone, granularity, choices=GRANULARITIES) -> Column:
     return out.when(dated.isNotNull(), _midnight(dated, zone_c)) if dated is not None else out
 
 
+def time_bucket(ts, zone, granularity) -> Column:
+    """The instant at which the calendar bucket holding ``ts`` begins in ``zone`` (see bucket_start)."""
+    return bucket_start(ts, zone, granularity)
+
+
 def next_bucket_start(start, zone, granularity, choices=GRANULARITIES) -> Column:
     """Start instant of the bucket following the one that starts at ``start``."""
     start_c = F.col(start) if isinstance(start, str) else start

@@ -53,6 +53,11 @@ def pair_to_micros(pair) -> Column:
     return p["seconds"] * F.lit(MICROS) + (p["nanos"] / 1000).cast("long")
 
 
+def to_micros(pair) -> Column:
+    """A protobuf Timestamp or Duration (seconds, nanos) as microseconds, remainder dropped."""
+    return pair_to_micros(pair)
+
+
 def pair_to_timestamp(pair) -> Column:
     """A valid Timestamp pair as a Spark timestamp (microsecond precision); null when out of range."""
     return F.when(is_valid_timestamp(pair), F.timestamp_micros(pair_to_micros(pair)))
@@ -102,6 +107,15 @@ def series_base(event_type, customer) -> Column:
     return F.concat_ws(".", col_(event_type), col_(customer))
 
 
+def series_name(event_type, customer, attribute=None, func: str | Column | None = None) -> Column:
+    """``type[.customer].count``, or ``type[.customer].attribute.func`` for a rolled-up attribute."""
+    base = series_base(event_type, customer)
+    if attribute is None:
+        return F.concat(base, F.lit(".count"))
+    f = F.lit(func) if isinstance(func, str) else func
+    return F.concat(base, F.lit("."), col_(attribute), F.lit("."), f)
+
+
 def merge_function(name) -> Column:
     """The merge function a series name implies: '.min' -> min, '.max' -> max, anything else -> sum."""
     n = col_(name)
@@ -129,6 +143,13 @@ def numeric_value(value) -> Column:
     return F.coalesce(v["int_value"].cast("double"), v["float_value"], v["duration_value"].cast("double"))
 
 
+def numeric_attribute(attributes, key) -> Column:
+    """Look an attribute up in an attribute map: int as double, double as is, duration as
+    microseconds, anything else (or a missing key) null."""
+    k = F.lit(key) if isinstance(key, str) else key
+    return numeric_value(F.try_element_at(col_(attributes), k))
+
+
 def raw_to_value(raw) -> Column:
     """A raw attribute value (times as pairs) as the stored value struct (times as timestamps, us)."""
     r = col_(raw)

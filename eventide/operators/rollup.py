@@ -97,14 +97,14 @@ def measurements(
     lookup = lookup or map_lookup()
     keep = keep or []
     joined = attach_rules(events.select("type", "customer", "timestamp", "attributes", *keep), rules)
-    base = C.series_base(F.col("type"), F.col("customer"))
     count_item = F.struct(
-        F.concat(base, F.lit(".count")).alias("name"), F.lit("count").alias("func"), F.lit(1.0).alias("value")
+        C.series_name(F.col("type"), F.col("customer")).alias("name"), F.lit("count").alias("func"),
+        F.lit(1.0).alias("value"),
     )
     rule_items = F.transform(
         F.coalesce(F.col("rules"), F.array().cast("array<struct<func:string,attribute:string>>")),
         lambda r: F.struct(
-            F.concat(base, F.lit("."), r["attribute"], F.lit("."), r["func"]).alias("name"),
+            C.series_name(F.col("type"), F.col("customer"), r["attribute"], r["func"]).alias("name"),
             r["func"].alias("func"),
             C.numeric_value(lookup(r["attribute"])).alias("value"),
         ),
@@ -120,8 +120,8 @@ def measurements(
     )
 
 
-def combine(func: Column, value: str = "value") -> list[Column]:
-    """Aggregates needed to merge values with a per-group function (count and sum add)."""
+def combine(value: str = "value") -> list[Column]:
+    """Aggregates needed to merge values with any of the functions (count and sum add)."""
     v = F.col(value)
     return [
         F.sum(v).alias("_sum"),
@@ -145,7 +145,7 @@ def aggregate(df: DataFrame, keys: list[str], func: Column) -> DataFrame:
     """Group ``df`` by ``keys`` and merge ``value`` with ``func`` (a column constant within a group)."""
     return (
         df.groupBy(*keys, func.alias("_func"))
-        .agg(*combine(func))
+        .agg(*combine())
         .select(*keys, combined_value(F.col("_func")).alias("value"))
     )
 
@@ -155,7 +155,7 @@ def rollup_minutes(meas: DataFrame) -> DataFrame:
     max of its measurements. Equivalent to the union of the four per-function rollups, in one pass."""
     return (
         meas.groupBy("name", "interval_ts", "func")
-        .agg(*combine(F.col("func")))
+        .agg(*combine())
         .select("name", "interval_ts", "func", combined_value(F.col("func")).alias("value"))
     )
 
@@ -205,7 +205,7 @@ def late_partials(windows: DataFrame) -> DataFrame:
         .agg(
             F.count("arrival_minute").alias("partials"),
             F.max("arrival_minute").alias("latest_arrival"),
-            *combine(func),
+            *combine(),
         )
         .where(F.col("partials") >= 2)
         .select("name", "interval_ts", "partials", "latest_arrival", combined_value(F.col("_func")).alias("value"))

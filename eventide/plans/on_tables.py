@@ -151,6 +151,26 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dead_letter_summary(_table(spark, tables_dir, "dead_letters"))
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return reports.late_arrivals(_valid_events(spark, tables_dir))
+
+
+# DuckDB reference: freshness of every series in the interval store.
+SERIES_FRESHNESS_SQL = """
+SELECT name, count(DISTINCT interval_ts) AS minutes, count(*) AS partial_rows,
+       max(interval_ts) AS last_minute, max(insert_ts) AS last_commit,
+       max((epoch_us(insert_ts) - epoch_us(interval_ts)) / 1000000.0) AS max_commit_delay_seconds
+FROM interval_partials
+GROUP BY name
+"""
+
+
+def series_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    return reports.series_freshness(_partials(spark, tables_dir))
+
+
 # Publishing -----------------------------------------------------------------------------------------
 
 

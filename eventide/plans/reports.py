@@ -23,3 +23,39 @@ def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:
         F.countDistinct("message_id").alias("distinct_messages"),
         F.count("event").alias("parsed"),
     )
+
+
+# Lateness classes of an event's arrival after its own timestamp, in order.
+LATENESS_CLASSES = ("ahead", "under_1m", "under_1h", "under_1d", "over_1d")
+
+
+def late_arrivals(valid_events: DataFrame) -> DataFrame:
+    """Valid events per UTC day of arrival and lateness class (arrival minus event time): 'ahead'
+    (event time after arrival), under a minute, an hour, a day, or later. Late events are what give
+    a minute several partial rows, so this shows how much of each day's data arrives late."""
+    lateness = F.unix_micros("publish_time") - F.unix_micros("timestamp")
+    minute = 60 * 1_000_000
+    klass = (
+        F.when(lateness < 0, "ahead")
+        .when(lateness < minute, "under_1m")
+        .when(lateness < 60 * minute, "under_1h")
+        .when(lateness < 1440 * minute, "under_1d")
+        .otherwise("over_1d")
+    )
+    return valid_events.groupBy(F.to_date("publish_time").alias("day"), klass.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.max(lateness) / 1_000_000).alias("max_lateness_seconds"),
+    )
+
+
+def series_freshness(partials: DataFrame) -> DataFrame:
+    """Per series: minutes with data, partial rows, the last minute and last commit, and the longest
+    delay between a minute and the commit of one of its partial rows."""
+    delay = (F.unix_micros("insert_ts") - F.unix_micros("interval_ts")) / 1_000_000
+    return partials.groupBy("name").agg(
+        F.countDistinct("interval_ts").alias("minutes"),
+        F.count(F.lit(1)).alias("partial_rows"),
+        F.max("interval_ts").alias("last_minute"),
+        F.max("insert_ts").alias("last_commit"),
+        F.max(delay).alias("max_commit_delay_seconds"),
+    )

@@ -229,3 +229,29 @@ def test_filter_messages_is_exact(spark):
             ("4", {"event.id": "d"}, b"", 1)]
     out = [r["event_id"] for r in ops.filter_messages(msg(spark, rows), "event.type", "checkout").collect()]
     assert out == ["a"]
+
+
+def test_protobuf_and_json_decoders_are_separate_column_functions(spark):
+    rows = [("1", {}, codec.encode_event(base_event(timestamp=T)), 1), ("2", {}, JSON_EVENT, 1), ("3", {}, b"weird", 1)]
+    df = msg(spark, rows).select(
+        "message_id", codec.decode_protobuf(F.col("data")).alias("pb"), codec.decode_json(F.col("data")).alias("js")
+    )
+    got = {r["message_id"]: (r["pb"] is not None, r["js"] is not None) for r in df.collect()}
+    assert got == {"1": (True, False), "2": (False, True), "3": (False, False)}
+
+
+def test_numeric_attribute_and_series_name(spark):
+    from eventide.functions import columns as C
+
+    df = spark.createDataFrame(
+        [({"i": (None, 3, None, None, None, None, None), "d": (None, None, None, None, None, None, 1500),
+           "s": (None, None, None, "7", None, None, None)}, "t", "")],
+        "attributes map<string, struct<bool_value:boolean,int_value:bigint,float_value:double,string_value:string,"
+        "bytes_value:binary,timestamp_value:timestamp,duration_value:bigint>>, type string, customer string",
+    )
+    r = df.select(
+        C.numeric_attribute("attributes", "i").alias("i"), C.numeric_attribute("attributes", "d").alias("d"),
+        C.numeric_attribute("attributes", "s").alias("s"), C.numeric_attribute("attributes", "nope").alias("n"),
+        C.series_name("type", "customer").alias("c"), C.series_name("type", F.lit(None), F.lit("a"), "max").alias("m"),
+    ).first()
+    assert (r["i"], r["d"], r["s"], r["n"], r["c"], r["m"]) == (3.0, 1500.0, None, None, "t..count", "t.a.max")

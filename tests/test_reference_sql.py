@@ -28,6 +28,7 @@ CASES = [
     ("interval_values_reaggregated", Q.INTERVAL_VALUES_REAGGREGATED_SQL),
     ("list_series", Q.LIST_SERIES_SQL),
     ("daily_peak_minute", Q.DAILY_PEAK_MINUTE_SQL),
+    ("series_freshness", Q.SERIES_FRESHNESS_SQL),
 ]
 
 

@@ -138,3 +138,14 @@ def test_rollup_counts_sum_to_valid_events(spark, sf001):
     counts = R.rollup_count(R.measurements(events, R.normalize_rollup_rules(spec)))
     total = counts.agg(F.sum("value")).first()[0]
     assert total == valid.count()
+
+
+def test_late_arrivals_classes(spark):
+    from eventide.plans.reports import late_arrivals
+
+    base = dt.datetime(2024, 3, 1, 12, 0, tzinfo=UTC)
+    offsets = [-5, 10, 600, 7200, 3 * 86400]
+    rows = [(str(i), "t", None, base, base + dt.timedelta(seconds=s), {}) for i, s in enumerate(offsets)]
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    got = {(r["lateness"]): r["events"] for r in late_arrivals(events).collect()}
+    assert got == {"ahead": 1, "under_1m": 1, "under_1h": 1, "under_1d": 1, "over_1d": 1}
