@@ -30,10 +30,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per SparkContext, so the Python column functions (the
-    payload codec) import there however the application was launched."""
+    """In local mode, send this package to the Python workers once per SparkContext, so the payload
+    codec imports there however the application was launched. On a cluster the package is deployed
+    with the application (``--py-files`` or an installed wheel), as usual."""
     sc = spark.sparkContext
-    if getattr(sc, "_eventide_shipped", False):
+    if getattr(sc, "_eventide_shipped", False) or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="eventide-pyfiles-"), "eventide.zip")

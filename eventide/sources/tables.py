@@ -114,7 +114,8 @@ def write_events(rows: DataFrame, path: str, batch_id: str) -> None:
     within tasks gives each file ordered runs that Parquet min/max statistics can skip."""
     out = rows.select(*EVENT_ROW_COLUMNS).withColumn("day", _utc_day(F.col("timestamp")))
     out = out.withColumn("batch", F.lit(str(batch_id)))
-    out = out.repartitionByRange("day", "type", "source", "customer").sortWithinPartitions(
+    # The id hash as the last range key lets one hot (day, type, source, customer) span several tasks.
+    out = out.repartitionByRange("day", "type", "source", "customer", F.xxhash64("id")).sortWithinPartitions(
         "day", "type", "source", "customer"
     )
     _write_partitioned(out, path, ["day", "batch"])
@@ -218,6 +219,16 @@ def expire_partitions(spark: SparkSession, table: str, today, retention_days: in
     return sorted(removed)
 
 
+def retained(df: DataFrame, time_column: str, today, retention_days: int, day_column: str | None = "day") -> DataFrame:
+    """Rows inside a retention window (UTC day on or after ``today - retention_days``), applied on read
+    so expired rows never show even before their partitions are deleted."""
+    cutoff = F.lit(retention_cutoff(today, retention_days))
+    out = df
+    if day_column and day_column in df.columns:
+        out = out.where(F.col(day_column) >= cutoff)
+    return out.where(_utc_day(F.col(time_column)) >= cutoff)
+
+
 def read_intervals_as_of(intervals: DataFrame, now=None, staleness: dt.timedelta = READ_STALENESS) -> DataFrame:
     """The interval store as it stood ``staleness`` before ``now``: rows committed by the read time,
     with that read time as a column."""

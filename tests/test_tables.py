@@ -135,3 +135,9 @@ def test_ingest_batch_outputs_are_consistent_and_replay_safe(spark, data_dir, wo
     assert tables.read_table(spark, outputs.events).count() == valid
     assert tables.read_table(spark, outputs.dead_letters).count() == invalid
     assert tables.read_messages(spark, outputs.republished).count() == valid
+
+
+def test_retention_applies_on_read(spark, data_dir):
+    letters = spark.read.parquet(f"{data_dir}/sf0.001/dead_letters.parquet")
+    kept = tables.retained(letters, "received_at", "2024-03-01", 60)
+    assert kept.count() == letters.where(F.to_date("received_at") >= F.lit("2024-01-01").cast("date")).count()
