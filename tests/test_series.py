@@ -271,3 +271,20 @@ def test_settled_results_give_the_live_answers(spark, sf001, workdir):
     assert set(combined) == set(live)
     for k in live:
         assert combined[k][1] == live[k][1] and same(combined[k][0], live[k][0]), k
+
+
+def test_select_series_prunes_store_days(spark, sf001, workdir):
+    from eventide.sources import tables
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet").select("name", "interval_ts", "value")
+    tables.write_intervals(partials, f"{workdir}/store", "b1")
+    store = tables.read_intervals(spark, f"{workdir}/store")
+    picked = S.select_series(store, "checkout.amount.sum", "2023-12-01T00:00:00Z", "2024-01-31T23:59:00Z")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = partials.where(
+        (F.col("name") == "checkout.amount.sum")
+        & F.col("interval_ts").between(F.lit("2023-12-01T00:00:00Z").cast("timestamp"), F.lit("2024-01-31T23:59:00Z").cast("timestamp"))
+    )
+    assert picked.count() == expected.count()
