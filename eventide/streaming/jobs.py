@@ -91,6 +91,12 @@ def dedup_micro_batch(
     return kept.drop("_key")
 
 
+def _message_stream(spark: SparkSession, source, max_files_per_trigger: int | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    return tables.read_messages(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
+
+
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOutputs, folders: StreamFolders,
                        batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON) -> None:
     """One micro-batch of the ingest stream: dedup, decode and validate once, then the three writes and
@@ -112,7 +118,7 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOut
 
 def start_ingest_stream(
     spark: SparkSession,
-    source: str,
+    source,
     outputs: IngestOutputs,
     folders: StreamFolders,
     period_seconds: int = INGEST_PERIOD_SECONDS,
@@ -120,9 +126,10 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     horizon: dt.timedelta = DEDUP_HORIZON,
 ):
-    """Start the ingest stream over a message folder; loads the tables every ``period_seconds``
-    (or processes what is there and stops, with ``available_now``). Returns the StreamingQuery."""
-    stream = tables.read_messages(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
+    """Start the ingest stream over a message folder (or any streaming DataFrame of messages, such as
+    ``eventide.sources.kafka.read_kafka_messages``); loads the tables every ``period_seconds`` (or
+    processes what is there and stops, with ``available_now``). Returns the StreamingQuery."""
+    stream = _message_stream(spark, source, max_files_per_trigger)
 
     def run(batch: DataFrame, n: int) -> None:
         ingest_micro_batch(batch.sparkSession, batch, outputs, folders, f"stream-{n}", horizon)
@@ -152,7 +159,7 @@ def rollup_micro_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame,
 
 def start_rollup_stream(
     spark: SparkSession,
-    source: str,
+    source,
     rules: DataFrame,
     intervals_path: str,
     folders: StreamFolders,
@@ -161,8 +168,9 @@ def start_rollup_stream(
     max_files_per_trigger: int | None = None,
     horizon: dt.timedelta = DEDUP_HORIZON,
 ):
-    """Start the rollup stream over the republished topic; ``rules`` must be normalized already."""
-    stream = tables.read_messages(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
+    """Start the rollup stream over the republished topic (a folder or a streaming DataFrame of
+    messages); ``rules`` must be normalized already."""
+    stream = _message_stream(spark, source, max_files_per_trigger)
 
     def run(batch: DataFrame, n: int) -> None:
         rollup_micro_batch(batch.sparkSession, batch, rules, intervals_path, folders, f"stream-{n}", horizon)
