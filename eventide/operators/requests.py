@@ -131,9 +131,12 @@ def materialize_settled(
 
 def write_settled(settled: DataFrame, path: str) -> None:
     """Store settled buckets keyed (partitioned) by zone, granularity and function; a new run replaces
-    the partitions it computed."""
+    the partitions it computed. Rows are range-partitioned and sorted by series name, so each key gets
+    a few files whose name ranges let readers skip row groups."""
     (
-        settled.write.mode("overwrite")
+        settled.repartitionByRange("time_zone", "granularity", "function", "name")
+        .sortWithinPartitions("name", "bucket_start")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("time_zone", "granularity", "function")
         .parquet(path)

@@ -75,3 +75,65 @@ def test_ingest_decodes_once_and_only_the_payload(spark, sf001):
     staged = ops.valid_only(stage_batch(spark.read.parquet(f"{sf001}/messages.parquet")))
     plan = plan_of(ops.event_rows(staged))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def _json_of(ev):
+    """The proto3 JSON text of an event dict, made with the protobuf runtime's own printer."""
+    from google.protobuf import json_format
+
+    msg = codec._message_types()["json"]()
+    msg.id, msg.type, msg.source = ev["id"], ev["type"], ev["source"]
+    if ev["customer"] is not None:
+        msg.customer.value = ev["customer"]
+        msg.customer.SetInParent()
+    if ev["timestamp"] is not None:
+        msg.timestamp.seconds, msg.timestamp.nanos = ev["timestamp"]["seconds"], ev["timestamp"]["nanos"]
+    for a in ev["attributes"]:
+        v = msg.attributes[a["key"]]
+        (kind, item), = a["value"].items()
+        if kind in ("timestamp_value", "duration_value"):
+            target = getattr(v, kind)
+            target.seconds, target.nanos = item["seconds"], item["nanos"]
+            target.SetInParent()
+        else:
+            setattr(v, kind, item)
+    return json_format.MessageToJson(msg, preserving_proto_field_name=False).encode()
+
+
+valid_pair = st.fixed_dictionaries({"seconds": st.integers(-62135596800, 253402300799), "nanos": st.integers(0, 999999999)})
+valid_duration = st.integers(-315576000000, 315576000000).flatmap(
+    lambda s: st.fixed_dictionaries({
+        "seconds": st.just(s),
+        "nanos": st.integers(0, 999999999) if s > 0 else st.integers(-999999999, 0) if s < 0 else st.integers(-999999999, 999999999),
+    })
+)
+json_value = st.one_of(
+    st.fixed_dictionaries({"bool_value": st.booleans()}),
+    st.fixed_dictionaries({"int_value": st.integers(-(2**63), 2**63 - 1)}),
+    st.fixed_dictionaries({"float_value": st.floats(allow_nan=False, allow_infinity=False)}),
+    st.fixed_dictionaries({"string_value": text}),
+    st.fixed_dictionaries({"bytes_value": st.binary(max_size=10)}),
+    st.fixed_dictionaries({"timestamp_value": valid_pair}),
+    st.fixed_dictionaries({"duration_value": valid_duration}),
+)
+json_event = st.fixed_dictionaries({
+    "id": text, "type": text, "source": text,
+    "customer": st.one_of(st.none(), text),
+    "timestamp": st.one_of(st.none(), valid_pair),
+    "attributes": st.lists(st.fixed_dictionaries({"key": text, "value": json_value}), max_size=4,
+                           unique_by=lambda a: a["key"]),
+})
+
+
+@settings(max_examples=200, deadline=None)
+@given(json_event)
+def test_json_payloads_decode_to_the_same_event(ev):
+    payload = _json_of(ev)
+    out = codec.decode_payload(payload)
+    if out["format"] == "binary":
+        return  # rare JSON texts that are also valid protobuf bytes decode as binary first
+    assert out["format"] == "json"
+    got = out["event"]
+    assert {k: got[k] for k in ("id", "type", "source", "customer", "timestamp")} == \
+        {k: ev[k] for k in ("id", "type", "source", "customer", "timestamp")}
+    assert {a["key"]: a["value"] for a in got["attributes"]} == {a["key"]: a["value"] for a in ev["attributes"]}

@@ -288,3 +288,35 @@ def test_select_series_prunes_store_days(spark, sf001, workdir):
         & F.col("interval_ts").between(F.lit("2023-12-01T00:00:00Z").cast("timestamp"), F.lit("2024-01-31T23:59:00Z").cast("timestamp"))
     )
     assert picked.count() == expected.count()
+
+
+# Clock changes whose shifts are whole hours at local hour boundaries (instants every 10 minutes over
+# 36 hours around each): spring and autumn in Denver and Berlin, midnight changes in Havana and Sao
+# Paulo, and the half-hour spring gap in Lord Howe.
+TRANSITIONS = [
+    ("America/Denver", dt.datetime(2023, 11, 5, 8)), ("America/Denver", dt.datetime(2024, 3, 10, 9)),
+    ("Europe/Berlin", dt.datetime(2023, 10, 29, 1)), ("Europe/Berlin", dt.datetime(2024, 3, 31, 1)),
+    ("America/Havana", dt.datetime(2023, 11, 5, 5)), ("America/Havana", dt.datetime(2024, 3, 10, 5)),
+    ("America/Sao_Paulo", dt.datetime(2018, 11, 4, 3)), ("America/Sao_Paulo", dt.datetime(2019, 2, 17, 2)),
+    ("Australia/Lord_Howe", dt.datetime(2023, 9, 30, 15, 30)),
+]
+
+
+def test_buckets_around_clock_changes_match_zoneinfo(spark):
+    rows = []
+    for zone, at in TRANSITIONS:
+        for k in range(-108, 108):
+            rows.append((zone, (at + dt.timedelta(minutes=10 * k)).replace(tzinfo=UTC)))
+    df = spark.createDataFrame(rows, "z string, t timestamp")
+    grans = F.explode(F.array(*[F.lit(g) for g in cal.GRANULARITIES])).alias("g")
+    out = df.select("z", "t", grans).select(
+        "z", "t", "g", cal.bucket_start(F.col("t"), F.col("z"), F.col("g")).alias("b")
+    ).collect()
+    bad = [(r["z"], r["t"], r["g"], r["b"]) for r in out if as_utc(r["b"]) != py_bucket(r["t"], r["z"], r["g"])]
+    assert bad == []
+    for zone in ("America/Denver", "Europe/Berlin"):
+        for g in ("GRAN_DAY", "GRAN_HOUR"):
+            literal = df.where(F.col("z") == zone).select(
+                "t", cal.bucket_start(F.col("t"), zone, g).alias("b")
+            ).collect()
+            assert all(as_utc(r["b"]) == py_bucket(r["t"], zone, g) for r in literal)
