@@ -56,6 +56,7 @@ def valid_zone_ids(spark=None) -> list[str]:
 
 
 def is_valid_zone(zone: Column, spark=None) -> Column:
+    """True when a zone column holds a known IANA zone id, spelled exactly."""
     return F.coalesce(zone.isin(*valid_zone_ids(spark)), F.lit(False))
 
 

@@ -18,6 +18,7 @@ MICROS = 1_000_000
 
 
 def col_(c) -> Column:
+    """A column, given either a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 

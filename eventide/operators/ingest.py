@@ -113,10 +113,12 @@ def route_messages(validated: DataFrame) -> DataFrame:
 
 
 def valid_only(validated: DataFrame) -> DataFrame:
+    """Validated messages that broke no rule."""
     return validated.where(F.col("error").isNull())
 
 
 def invalid_only(validated: DataFrame) -> DataFrame:
+    """Validated messages that broke a rule."""
     return validated.where(F.col("error").isNotNull())
 
 

@@ -26,6 +26,7 @@ class IllegalRollupRule(ValueError):
 
 
 def illegal_rules(rules: DataFrame) -> DataFrame:
+    """Rules whose function is not sum, min or max, or whose type or attribute is null or empty."""
     legal = (
         F.col("func").isin(*ROLLUP_FUNCTIONS)
         & F.col("event_type").isNotNull() & (F.col("event_type") != "")
@@ -166,18 +167,22 @@ def rollup_function(meas: DataFrame, func: str) -> DataFrame:
 
 
 def rollup_count(meas: DataFrame) -> DataFrame:
+    """Events per series and UTC minute (always on, whatever the rules say)."""
     return rollup_function(meas, "count")
 
 
 def rollup_sum(meas: DataFrame) -> DataFrame:
+    """Per-minute sums of the attributes whose rule asks for sum."""
     return rollup_function(meas, "sum")
 
 
 def rollup_min(meas: DataFrame) -> DataFrame:
+    """Per-minute minimums (NaN if any value is NaN) of the attributes whose rule asks for min."""
     return rollup_function(meas, "min")
 
 
 def rollup_max(meas: DataFrame) -> DataFrame:
+    """Per-minute maximums of the attributes whose rule asks for max."""
     return rollup_function(meas, "max")
 
 

@@ -85,54 +85,64 @@ SELECT message_id, publish_time, headers, data FROM messages
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw message as stored, nothing decoded or dropped."""
     _start(spark)
     return tables.read_messages(spark, f"{tables_dir.rstrip('/')}/messages.parquet")
 
 
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw messages without redeliveries and resends: one per event.id header (else message id), earliest first."""
     _start(spark)
     return ops.dedup_messages(_messages(spark, tables_dir))
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first broken validation rule of every distinct message (null when valid)."""
     _start(spark)
     distinct = _messages(spark, tables_dir).dropDuplicates(["message_id"])
     return ops.validate_events(ops.decode_messages(distinct)).select("message_id", "error")
 
 
 def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each kept message goes to the valid or the invalid output."""
     _start(spark)
     return ops.route_messages(_staged(spark, tables_dir)).select("message_id", "route")
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid kept messages as dead-letter rows, received at 2024-04-01 UTC."""
     _start(spark)
     return ops.dead_letter_rows(_staged(spark, tables_dir), DEAD_LETTER_RECEIVED_AT)
 
 
 def event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid kept events as rows of the stored event table."""
     _start(spark)
     return ops.event_rows(ops.valid_only(_staged(spark, tables_dir)))
 
 
 def republish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid kept events re-encoded as binary messages with routing headers."""
     _start(spark)
     return ops.republish_messages(ops.valid_only(_staged(spark, tables_dir)))
 
 
 def filter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republished messages whose event.type header is exactly 'checkout', chosen without decoding."""
     _start(spark)
     republished = ops.republish_messages(ops.valid_only(_staged(spark, tables_dir)))
     return ops.filter_messages(republished, "event.type", "checkout")
 
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ingest job over the messages; writes the event, dead-letter and republished outputs."""
     _start(spark)
     _, result = _ingest(spark, tables_dir, "ingest-batch")
     return result
 
 
 def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected kept messages per UTC day of arrival and error text."""
     _start(spark)
     return reports.validation_error_counts(_staged(spark, tables_dir))
 
@@ -147,11 +157,13 @@ GROUP BY ALL
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored dead letters per UTC day of receipt and error: rows, distinct ids, parsed events."""
     _start(spark)
     return reports.dead_letter_summary(_table(spark, tables_dir, "dead_letters"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid kept events per UTC day of arrival and lateness class."""
     _start(spark)
     return reports.late_arrivals(_valid_events(spark, tables_dir))
 
@@ -167,6 +179,7 @@ GROUP BY name
 
 
 def series_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series in the interval store: minutes, partial rows, last minute and commit, longest commit delay."""
     _start(spark)
     return reports.series_freshness(_partials(spark, tables_dir))
 
@@ -179,12 +192,14 @@ def _outbox(spark, tables_dir):
 
 
 def stamp_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox events stamped with a new id, the clock time (2024-03-15 08:30:00.123456 UTC, to the ms) and source 'publisher'."""
     _start(spark)
     stamped = ops.stamp_events(_outbox(spark, tables_dir), source="publisher", now=STAMP_NOW)
     return stamped.select("outbox_id", "id", "type", "source", "customer", "timestamp", "attributes")
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox events (id = outbox id) encoded as binary messages with id and timestamp headers."""
     _start(spark)
     events = ops.stamp_events(
         _outbox(spark, tables_dir), source="publisher", now=ENCODE_NOW, id_column=F.col("outbox_id").cast("string")
@@ -193,6 +208,7 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox events stamped, encoded and published to a message folder the ingest stream can read."""
     _start(spark)
     from eventide.plans.publish import publish_outbox as run_publish
 
@@ -204,6 +220,7 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid kept events appended to a day-partitioned event table, read back."""
     _start(spark)
     path = f"{sess.new_work_folder(spark, 'events')}/events"
     tables.write_events(ops.event_rows(ops.valid_only(_staged(spark, tables_dir))), path, "load-1")
@@ -211,6 +228,7 @@ def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid kept messages appended to a day-partitioned dead-letter table, read back."""
     _start(spark)
     path = f"{sess.new_work_folder(spark, 'dead-letters')}/dead_letters"
     tables.write_dead_letters(ops.dead_letter_rows(_staged(spark, tables_dir), DEAD_LETTER_RECEIVED_AT), path, "load-1")
@@ -218,6 +236,7 @@ def write_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republished messages written to a folder topic with new ids and publish times, read back."""
     _start(spark)
     topic = f"{sess.new_work_folder(spark, 'topic')}/republished"
     republished = ops.republish_messages(ops.valid_only(_staged(spark, tables_dir)))
@@ -226,6 +245,7 @@ def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial rows of the rollup appended to a day-partitioned interval store, read back."""
     _start(spark)
     path = f"{sess.new_work_folder(spark, 'intervals')}/intervals"
     normalized = R.normalize_rollup_rules(_rules(spark, tables_dir))
@@ -254,6 +274,7 @@ WHERE "timestamp" BETWEEN TIMESTAMPTZ '2023-06-01 00:00:00+00' AND TIMESTAMPTZ '
 
 
 def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events of June 2023 from the day-partitioned event table."""
     _start(spark)
     path = _event_table(spark, tables_dir, "scan-events")
     scanned = tables.scan_table(
@@ -271,6 +292,7 @@ WHERE received_at BETWEEN TIMESTAMPTZ '2024-01-15 00:00:00+00' AND TIMESTAMPTZ '
 
 
 def scan_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters received from 2024-01-15 to 2024-02-14 from the day-partitioned table."""
     _start(spark)
     path = _dead_letter_table(spark, tables_dir, "scan-dead-letters")
     scanned = tables.scan_table(
@@ -288,6 +310,7 @@ WHERE CAST(timezone('UTC', "timestamp") AS DATE) >= DATE '2024-03-01' - 730
 
 
 def expire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table after dropping day partitions older than 730 days before 2024-03-01."""
     _start(spark)
     path = _event_table(spark, tables_dir, "expire-events")
     tables.expire_partitions(spark, path, RETENTION_TODAY, tables.EVENT_RETENTION_DAYS)
@@ -303,6 +326,7 @@ WHERE CAST(timezone('UTC', received_at) AS DATE) >= DATE '2024-03-01' - 60
 
 
 def expire_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dead-letter table after dropping day partitions older than 60 days before 2024-03-01."""
     _start(spark)
     path = _dead_letter_table(spark, tables_dir, "expire-dead-letters")
     tables.expire_partitions(spark, path, RETENTION_TODAY, tables.DEAD_LETTER_RETENTION_DAYS)
@@ -310,6 +334,7 @@ def expire_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored events (and dead letters) exported as at most 100 Avro files, read back."""
     _start(spark)
     root = sess.new_work_folder(spark, "avro")
     events = _table(spark, tables_dir, "stored_events").select(*EVENT_ROW_COLUMNS)
@@ -328,11 +353,13 @@ WHERE insert_ts <= TIMESTAMPTZ '2024-03-15 11:59:00+00'
 
 
 def read_intervals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The interval store as it stood at 2024-03-15 11:59 UTC, with that read time."""
     _start(spark)
     return tables.read_intervals_as_of(_partials(spark, tables_dir), AS_OF_NOW)
 
 
 def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events read back from the republished topic of an ingest run, with their arrival time."""
     _start(spark)
     outputs, result = _ingest(spark, tables_dir, "read-events")
     result.count()
@@ -349,11 +376,13 @@ SELECT DISTINCT event_type, func, attribute FROM rollup_rules
 
 
 def normalize_rollup_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct legal rollup rules (the job fails on an illegal one)."""
     _start(spark)
     return R.normalize_rollup_rules(_rules(spark, tables_dir))
 
 
 def match_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid kept event paired with every distinct rule of its type."""
     _start(spark)
     normalized = R.normalize_rollup_rules(_rules(spark, tables_dir))
     return R.match_rollups(_valid_events(spark, tables_dir), normalized)
@@ -365,41 +394,49 @@ def _measurements(spark, tables_dir, keep=None):
 
 
 def measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count per valid kept event plus one value per matching rule with a numeric attribute."""
     _start(spark)
     return _measurements(spark, tables_dir).select("name", "interval_ts", "value")
 
 
 def rollup_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid kept events per series and UTC minute."""
     _start(spark)
     return R.rollup_count(_measurements(spark, tables_dir))
 
 
 def rollup_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute sums of the attributes whose rule asks for sum."""
     _start(spark)
     return R.rollup_sum(_measurements(spark, tables_dir))
 
 
 def rollup_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute minimums of the attributes whose rule asks for min."""
     _start(spark)
     return R.rollup_min(_measurements(spark, tables_dir))
 
 
 def rollup_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute maximums of the attributes whose rule asks for max."""
     _start(spark)
     return R.rollup_max(_measurements(spark, tables_dir))
 
 
 def rollup_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four rollups in one pass, labelled by the function that made each row."""
     _start(spark)
     return R.rollup_minutes(_measurements(spark, tables_dir))
 
 
 def arrival_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollup values per series, event minute and one-minute arrival window."""
     _start(spark)
     return R.arrival_windows(_measurements(spark, tables_dir, keep=["publish_time"]))
 
 
 def late_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series minutes that received partials in two or more arrival windows, with their merge."""
     _start(spark)
     return R.late_partials(R.arrival_windows(_measurements(spark, tables_dir, keep=["publish_time"])))
 
@@ -413,12 +450,14 @@ def _ingest_then_rollup(spark, tables_dir, rules, purpose):
 
 
 def rollup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, then roll the republished events up into the interval store; merged minutes of the run."""
     _start(spark)
     _, merged = _ingest_then_rollup(spark, tables_dir, _rules(spark, tables_dir), "rollup-batch")
     return merged
 
 
 def ingest_and_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stages end to end on the raw messages; merged minutes of the run."""
     _start(spark)
     _, merged = _ingest_then_rollup(spark, tables_dir, _rules(spark, tables_dir), "ingest-and-rollup")
     return merged
@@ -436,6 +475,7 @@ def daily_counts_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_rollups_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollups recomputed for 2023 from the stored event table and appended to a store."""
     _start(spark)
     path = _event_table(spark, tables_dir, "backfill")
     return run_backfill(
@@ -462,6 +502,7 @@ WHERE name = 'checkout.amount.sum'
 
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial rows of checkout.amount.sum from 2023-12-01 to 2024-01-31 23:59, both ends included."""
     _start(spark)
     return S.select_series(_partials(spark, tables_dir), "checkout.amount.sum", "2023-12-01T00:00:00Z", "2024-01-31T23:59:00Z")
 
@@ -480,6 +521,7 @@ GROUP BY name, interval_ts
 
 
 def merge_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series minute with its partial rows merged by the series' function."""
     _start(spark)
     return S.merge_partials(_partials(spark, tables_dir))
 
@@ -498,6 +540,7 @@ GROUP BY ALL
 
 
 def interval_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_view.count per America/Denver day, with its own merge function."""
     _start(spark)
     return S.interval_values(_partials(spark, tables_dir))
 
@@ -521,11 +564,13 @@ GROUP BY ALL
 
 
 def interval_values_reaggregated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest merged minute of page_view.count per Europe/Berlin day."""
     _start(spark)
     return S.interval_values_reaggregated(_partials(spark, tables_dir))
 
 
 def localize_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly page_view.count buckets around the 2023 Denver autumn change, in local time."""
     _start(spark)
     values = S.interval_values(
         _partials(spark, tables_dir), "page_view.count", "2023-11-04T00:00:00Z", "2023-11-06T23:59:00Z",
@@ -535,6 +580,7 @@ def localize_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily UTC buckets of every checkout.* series packed into aligned arrays."""
     _start(spark)
     partials = _partials(spark, tables_dir).where(F.col("name").startswith("checkout."))
     rows = S.select_series(partials, None, ALL_TIME[0], ALL_TIME[1])
@@ -545,6 +591,7 @@ def pack_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bucket start of every stored minute at nine granularities in six zones."""
     _start(spark)
     return S.calendar_buckets(_partials(spark, tables_dir), CALENDAR_ZONES)
 
@@ -558,6 +605,7 @@ FROM interval_partials
 
 
 def list_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series name with the merge function its name implies."""
     _start(spark)
     return S.list_series(_partials(spark, tables_dir), "")
 
@@ -583,11 +631,13 @@ WHERE rn = 1
 
 
 def daily_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest minute of each UTC day for every count series."""
     _start(spark)
     return S.daily_peak_minute(_partials(spark, tables_dir))
 
 
 def series_granularity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """checkout.amount.sum in Europe/Berlin at every granularity and function."""
     _start(spark)
     return S.series_granularity_report(_partials(spark, tables_dir))
 
@@ -600,23 +650,27 @@ def _requests(spark, tables_dir):
 
 
 def validate_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series request with defaults filled in and its first problem, if any."""
     _start(spark)
     checked = Q.validate_series_requests(spark, _requests(spark, tables_dir))
     return checked.select("request_id", "time_zone", "granularity", "function", "error")
 
 
 def cacheable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each accepted request may be answered from stored settled results."""
     _start(spark)
     checked = Q.validate_series_requests(spark, _requests(spark, tables_dir))
     return Q.cacheable_requests(checked.where(F.col("error").isNull())).select("request_id", "cacheable")
 
 
 def answer_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bucket values (or error) of every series request, from the partial rows."""
     _start(spark)
     return Q.answer_series_requests(spark, _requests(spark, tables_dir), _partials(spark, tables_dir))
 
 
 def materialize_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled daily, weekly and monthly buckets of every series as of 2024-04-01, stored."""
     _start(spark)
     path = f"{sess.new_work_folder(spark, 'settled')}/settled"
     Q.write_settled(Q.materialize_settled(_partials(spark, tables_dir), SETTLE_NOW), path)
@@ -626,6 +680,7 @@ def materialize_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interval_values_with_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to the UTC and Denver requests reusing stored settled buckets."""
     _start(spark)
     zones = ["UTC", "America/Denver"]
     path = f"{sess.new_work_folder(spark, 'settled')}/settled"

@@ -37,6 +37,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the cluster can reach."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -169,6 +170,7 @@ def write_intervals(partials: DataFrame, path: str, batch_id: str) -> None:
 
 
 def read_intervals(spark: SparkSession, path: str) -> DataFrame:
+    """The interval store written by ``write_intervals``: its five columns plus the day partition."""
     return read_table(spark, path).select(*INTERVAL_COLUMNS, "day")
 
 
@@ -196,6 +198,7 @@ def scan_table(df: DataFrame, time_column: str, start=None, end=None, day_column
 
 
 def retention_cutoff(today, retention_days: int) -> dt.date:
+    """The first UTC day still kept by a retention of ``retention_days`` counted back from ``today``."""
     if isinstance(today, str):
         today = dt.date.fromisoformat(today[:10])
     if isinstance(today, dt.datetime):
@@ -294,6 +297,7 @@ def export_avro(df: DataFrame, path: str, shards: int = 100) -> str:
 
 
 def read_avro(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> DataFrame:
+    """Read an Avro export back, with the writer's format name and, optionally, the original schema."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -301,4 +305,5 @@ def read_avro(spark: SparkSession, path: str, fmt: str, schema: StructType | Non
 
 
 def to_day(ts) -> Column:
+    """The UTC date of an instant (the partition value of day-partitioned tables)."""
     return _utc_day(C.col_(ts))
