@@ -128,16 +128,6 @@ def minute_floor(ts) -> Column:
     return F.date_trunc("minute", col_(ts))
 
 
-def raw_numeric_value(value) -> Column:
-    """A raw attribute value usable in a rollup: int as double, double, duration in microseconds."""
-    v = col_(value)
-    return F.coalesce(
-        v["int_value"].cast("double"),
-        v["float_value"],
-        F.when(is_valid_duration(v["duration_value"]), pair_to_micros(v["duration_value"]).cast("double")),
-    )
-
-
 def numeric_value(value) -> Column:
     """A stored attribute value usable in a rollup: int as double, double, duration microseconds."""
     v = col_(value)

@@ -150,15 +150,20 @@ def dead_letter_rows(validated: DataFrame, received_at=None) -> DataFrame:
 
 
 def _stored_attributes(attributes: Column) -> Column:
-    return F.transform(
-        attributes,
-        lambda a: F.struct(
+    def row(a: Column) -> Column:
+        v = a["value"]
+        return F.struct(
             a["key"].alias("key"),
-            *[C.raw_to_value(a["value"])[f].alias(f) for f in
-              ("bool_value", "int_value", "float_value", "string_value", "bytes_value", "timestamp_value",
-               "duration_value")],
-        ),
-    )
+            v["bool_value"].alias("bool_value"),
+            v["int_value"].alias("int_value"),
+            v["float_value"].alias("float_value"),
+            v["string_value"].alias("string_value"),
+            v["bytes_value"].alias("bytes_value"),
+            C.pair_to_timestamp(v["timestamp_value"]).alias("timestamp_value"),
+            F.when(C.is_valid_duration(v["duration_value"]), C.pair_to_micros(v["duration_value"])).alias("duration_value"),
+        )
+
+    return F.transform(attributes, row)
 
 
 def event_rows(valid: DataFrame, event: str = "event") -> DataFrame:

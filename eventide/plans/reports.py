@@ -25,10 +25,6 @@ def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:
     )
 
 
-# Lateness classes of an event's arrival after its own timestamp, in order.
-LATENESS_CLASSES = ("ahead", "under_1m", "under_1h", "under_1d", "over_1d")
-
-
 def late_arrivals(valid_events: DataFrame) -> DataFrame:
     """Valid events per UTC day of arrival and lateness class (arrival minus event time): 'ahead'
     (event time after arrival), under a minute, an hour, a day, or later. Late events are what give

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import rollup as R
-from eventide.operators import series as S
 from eventide.sources import tables
 
 
@@ -68,8 +67,3 @@ def backfill_rollups_from_table(
     tables.write_intervals(merged, intervals_path, batch_id)
     written = spark.read.parquet(intervals_path).where(F.col("batch") == str(batch_id))
     return merged_batch(written.select("name", "interval_ts", "value"))
-
-
-def interval_store_minutes(spark: SparkSession, intervals_path: str) -> DataFrame:
-    """Merged minutes of a whole interval store."""
-    return S.merged_minutes(tables.read_intervals(spark, intervals_path))

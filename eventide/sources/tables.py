@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.functions import columns as C
 from eventide.schemas import (
     DEAD_LETTER_COLUMNS,
     EVENT_ROW_COLUMNS,
@@ -302,8 +301,3 @@ def read_avro(spark: SparkSession, path: str, fmt: str, schema: StructType | Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def to_day(ts) -> Column:
-    """The UTC date of an instant (the partition value of day-partitioned tables)."""
-    return _utc_day(C.col_(ts))

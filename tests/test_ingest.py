@@ -255,3 +255,17 @@ def test_numeric_attribute_and_series_name(spark):
         C.series_name("type", "customer").alias("c"), C.series_name("type", F.lit(None), F.lit("a"), "max").alias("m"),
     ).first()
     assert (r["i"], r["d"], r["s"], r["n"], r["c"], r["m"]) == (3.0, 1500.0, None, None, "t..count", "t.a.max")
+
+
+def test_attribute_value_sets_exactly_one_field(spark):
+    from eventide.functions import columns as C
+
+    df = spark.createDataFrame([(True, 7, 1.5, "s", bytearray(b"b"), dt.datetime(2020, 1, 1), 20)],
+                               "b boolean, i long, f double, s string, y binary, t timestamp, d long")
+    kinds = {"b": "bool", "i": "int", "f": "float", "s": "string", "y": "bytes", "t": "timestamp", "d": "duration"}
+    row = df.select(*[C.attribute_value(F.col(c), k).alias(c) for c, k in kinds.items()]).first()
+    for c, k in kinds.items():
+        set_fields = [name for name, v in row[c].asDict().items() if v is not None]
+        assert set_fields == [f"{k}_value"]
+    with pytest.raises(ValueError):
+        C.attribute_value(F.col("b"), "decimal")
