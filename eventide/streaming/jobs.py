@@ -4,8 +4,8 @@ Both read a message folder topic as a file stream and do their work in ``foreach
 
 * Deduplication keeps, inside a micro-batch, the earliest copy per key (as the batch job does), and
   drops a key already kept by an earlier micro-batch within the dedup horizon of publish_time. Kept
-  keys are appended to a small key table partitioned by day, and each micro-batch reads only the
-  days its horizon touches, so the lookup stays proportional to the horizon, not to history.
+  keys are appended to a key table partitioned by hour of publish_time, and each micro-batch reads
+  only the hours its horizon touches, so the lookup stays proportional to the horizon, not to history.
 * Every write of micro-batch ``n`` goes to partitions named after ``n`` with dynamic overwrite, so a
   micro-batch replayed after a crash rewrites its own files and adds nothing.
 * No event-time watermark is used for aggregation: an event of any lateness adds a partial row for
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -54,41 +54,50 @@ def _horizon(delta: dt.timedelta):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delta.total_seconds()))
 
 
+def _hour_slot(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
 def dedup_micro_batch(
     spark: SparkSession, batch: DataFrame, key_table: str, batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON
 ) -> DataFrame:
     """Deduplicate one micro-batch against itself and against keys kept by earlier micro-batches.
 
     A row is dropped when an earlier micro-batch kept its key less than ``horizon`` of publish_time
-    before (or after) it. The kept keys of this micro-batch are recorded under its own id."""
-    kept = ops.dedup_messages(batch).withColumn("_key", ops.dedup_key())
+    before (or after) it. Kept keys are recorded under this micro-batch's id in a table partitioned by
+    hour of publish_time, so each micro-batch reads only the hours its horizon touches. Returns the
+    kept messages (with their ``_key``) persisted; the caller unpersists them when done."""
+    deduped = ops.dedup_messages(batch).withColumn("_key", ops.dedup_key()).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = deduped
     if tables.path_exists(spark, key_table):
-        bounds = kept.agg(F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")).collect()[0]
+        bounds = deduped.agg(F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")).collect()[0]
         if bounds["lo"] is not None:
             lo = F.lit(bounds["lo"]) - _horizon(horizon)
             hi = F.lit(bounds["hi"]) + _horizon(horizon)
             earlier = (
                 spark.read.parquet(key_table)
-                .where(F.col("day").between(F.to_date(lo), F.to_date(hi)))
+                .where(F.col("hour_slot").between(_hour_slot(lo), _hour_slot(hi)))
                 .where(F.col("batch") != batch_id)
                 .where(F.col("publish_time").between(lo, hi))
                 .select(F.col("_key").alias("_seen_key"), F.col("publish_time").alias("_seen_time"))
             )
             clash = (
-                (kept["_key"] == earlier["_seen_key"])
-                & (kept["publish_time"] > earlier["_seen_time"] - _horizon(horizon))
-                & (kept["publish_time"] < earlier["_seen_time"] + _horizon(horizon))
+                (deduped["_key"] == earlier["_seen_key"])
+                & (deduped["publish_time"] > earlier["_seen_time"] - _horizon(horizon))
+                & (deduped["publish_time"] < earlier["_seen_time"] + _horizon(horizon))
             )
-            kept = kept.join(earlier, clash, "left_anti")
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+            kept = deduped.join(earlier, clash, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     (
-        kept.select("_key", "publish_time", F.to_date("publish_time").alias("day"), F.lit(batch_id).alias("batch"))
+        kept.select("_key", "publish_time", _hour_slot(F.col("publish_time")).alias("hour_slot"),
+                    F.lit(batch_id).alias("batch"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch")
+        .partitionBy("hour_slot", "batch")
         .parquet(key_table)
     )
-    return kept.drop("_key")
+    if kept is not deduped:
+        deduped.unpersist()
+    return kept
 
 
 def _message_stream(spark: SparkSession, source, max_files_per_trigger: int | None) -> DataFrame:
@@ -103,7 +112,7 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOut
     the per-message result rows, all keyed by the micro-batch id."""
     received_at = dt.datetime.now(dt.timezone.utc)
     kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, horizon)
-    staged = ops.validate_events(ops.decode_messages(kept)).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = ops.validate_events(ops.decode_messages(kept.drop("_key"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_outputs(spark, staged, outputs, batch_id, received_at)
         (
@@ -150,7 +159,7 @@ def rollup_micro_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame,
     (series, event minute, arrival minute) to the interval store."""
     kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, horizon)
     try:
-        decoded = ops.decode_messages(kept).where(F.col("event").isNotNull())
+        decoded = ops.decode_messages(kept.drop("_key")).where(F.col("event").isNotNull())
         events = decoded.select(*ops.event_columns("event"), "publish_time")
         tables.write_intervals(partial_rows(events, rules), intervals_path, batch_id)
     finally:
