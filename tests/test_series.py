@@ -19,7 +19,7 @@ ZONES = ["UTC", "America/Denver", "Asia/Kathmandu", "Australia/Lord_Howe", "Paci
 
 
 def py_bucket(ts: dt.datetime, zone: str, gran: str) -> dt.datetime:
-    """Bucket start computed with zoneinfo, the reference for the Spark expressions."""
+    """Bucket start computed with zoneinfo, the expected value for the Spark expressions."""
     ts = ts.replace(tzinfo=UTC) if ts.tzinfo is None else ts
     z = ZoneInfo(zone)
     loc = ts.astimezone(z)
