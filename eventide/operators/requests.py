@@ -57,12 +57,21 @@ def cacheable_requests(accepted: DataFrame, min_age: dt.timedelta = DEFAULT_MIN_
 
 
 def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
-    """Partial rows of each request's series inside its range (both ends inclusive)."""
-    n = requests.count()
-    right = F.broadcast(requests) if n <= REQUESTS_BROADCAST_LIMIT else requests
+    """Partial rows of each request's series inside its range (both ends inclusive).
+
+    A request table within ``REQUESTS_BROADCAST_LIMIT`` rows is broadcast and the partial rows are
+    joined where they lie. A larger one is joined with a shuffle on (name, UTC day): each request is
+    expanded to the days its range covers, so the rows of one hot series spread over many tasks instead
+    of meeting in one."""
     p = partials.select("name", "interval_ts", "value")
-    cond = (p["name"] == right["_name"]) & (p["interval_ts"] >= right["start_ts"]) & (p["interval_ts"] <= right["end_ts"])
-    return p.join(right, cond, "inner")
+    in_range = (p["interval_ts"] >= F.col("start_ts")) & (p["interval_ts"] <= F.col("end_ts"))
+    if requests.count() <= REQUESTS_BROADCAST_LIMIT:
+        right = F.broadcast(requests)
+        return p.join(right, (p["name"] == right["_name"]) & in_range, "inner")
+    days = requests.withColumn("_day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))))
+    p = p.withColumn("_pday", F.to_date("interval_ts"))
+    joined = p.join(days, (p["name"] == days["_name"]) & (p["_pday"] == days["_day"]) & in_range, "inner")
+    return joined.drop("_day", "_pday")
 
 
 def _request_columns(requests: DataFrame) -> DataFrame:

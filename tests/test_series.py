@@ -320,3 +320,17 @@ def test_buckets_around_clock_changes_match_zoneinfo(spark):
                 "t", cal.bucket_start(F.col("t"), zone, g).alias("b")
             ).collect()
             assert all(as_utc(r["b"]) == py_bucket(r["t"], zone, g) for r in literal)
+
+
+def test_large_request_batches_join_by_day_with_the_same_answers(spark, sf001, monkeypatch):
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet")
+    requests = spark.read.parquet(f"{sf001}/series_requests.parquet")
+    broadcast = {(r[0], r[1]): (r[2], r[3]) for r in Q.answer_series_requests(spark, requests, partials).collect()}
+    monkeypatch.setattr(Q, "REQUESTS_BROADCAST_LIMIT", -1)
+    shuffled_df = Q.answer_series_requests(spark, requests, partials)
+    plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    assert "_pday" in plan and "_day" in plan
+    shuffled = {(r[0], r[1]): (r[2], r[3]) for r in shuffled_df.collect()}
+    assert set(shuffled) == set(broadcast)
+    for k, (v, e) in broadcast.items():
+        assert shuffled[k][1] == e and same(shuffled[k][0], v)

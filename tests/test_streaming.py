@@ -71,3 +71,22 @@ def test_rollup_stream_equals_batch(spark, data_dir, workdir):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert (math.isnan(v) and math.isnan(got[k])) or math.isclose(got[k], v, rel_tol=1e-9), k
+
+
+def test_a_replayed_micro_batch_writes_nothing_twice(spark, data_dir, workdir):
+    from eventide.streaming.jobs import ingest_micro_batch
+
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/messages.parquet")
+    out = IngestOutputs(f"{workdir}/out")
+    folders = StreamFolders(f"{workdir}/stream")
+    ingest_micro_batch(spark, messages, out, folders, "stream-0")
+    counts = (tables.read_table(spark, out.events).count(), tables.read_table(spark, out.dead_letters).count(),
+              tables.read_messages(spark, out.republished).count(), ingest_stream_results(spark, folders).count())
+    # The same micro-batch again, as after a crash before its commit.
+    ingest_micro_batch(spark, messages, out, folders, "stream-0")
+    again = (tables.read_table(spark, out.events).count(), tables.read_table(spark, out.dead_letters).count(),
+             tables.read_messages(spark, out.republished).count(), ingest_stream_results(spark, folders).count())
+    assert again == counts
+    # A later micro-batch carrying the same copies keeps nothing new.
+    ingest_micro_batch(spark, messages, out, folders, "stream-1")
+    assert ingest_stream_results(spark, folders).count() == counts[3]
