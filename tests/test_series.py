@@ -334,3 +334,45 @@ def test_large_request_batches_join_by_day_with_the_same_answers(spark, sf001, m
     assert set(shuffled) == set(broadcast)
     for k, (v, e) in broadcast.items():
         assert shuffled[k][1] == e and same(shuffled[k][0], v)
+
+
+def py_next_bucket(start_utc: dt.datetime, zone: str, gran: str) -> dt.datetime:
+    z = ZoneInfo(zone)
+    d = start_utc.astimezone(z).date()
+    if gran == "GRAN_DAY":
+        nxt = d + dt.timedelta(days=1)
+    elif gran in ("GRAN_WEEK", "GRAN_ISOWEEK"):
+        nxt = d + dt.timedelta(days=7)
+    elif gran == "GRAN_MONTH":
+        nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    else:
+        raise AssertionError(gran)
+    return dt.datetime.combine(nxt, dt.time(0), tzinfo=z).astimezone(UTC)
+
+
+def test_materialize_settled_matches_brute_force(spark, sf001):
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet")
+    now = dt.datetime(2024, 4, 1, tzinfo=UTC)
+    got = {(r["name"], r["time_zone"], r["granularity"], r["function"], as_utc(r["bucket_start"])): r["value"]
+           for r in Q.materialize_settled(partials, now).collect()}
+    read_ts = now - dt.timedelta(minutes=1)
+    minutes = defaultdict(list)
+    for r in partials.collect():
+        if as_utc(r["insert_ts"]) <= read_ts:
+            minutes[(r["name"], as_utc(r["interval_ts"]))].append(r["value"])
+    merged = {k: py_merge(k[0], v) for k, v in minutes.items()}
+    want = {}
+    for zone in ("UTC", "America/Denver"):
+        for gran in ("GRAN_DAY", "GRAN_WEEK", "GRAN_MONTH"):
+            buckets = defaultdict(list)
+            for (name, ts), value in merged.items():
+                buckets[(name, py_bucket(ts, zone, gran))].append(value)
+            for (name, start), values in buckets.items():
+                if py_next_bucket(start, zone, gran) > now - dt.timedelta(hours=168):
+                    continue
+                own = "min" if name.endswith(".min") else "max" if name.endswith(".max") else "sum"
+                want[(name, zone, gran, "AGG_NONE", start)] = py_apply(own, values)
+                want[(name, zone, gran, "AGG_AVG", start)] = py_apply("avg", values)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert same(got[k], v), k
