@@ -4,8 +4,8 @@ Both read a message folder topic as a file stream and do their work in ``foreach
 
 * Deduplication keeps, inside a micro-batch, the earliest copy per key (as the batch job does), and
   drops a key already kept by an earlier micro-batch within the dedup horizon of publish_time. Kept
-  keys are appended to a key table partitioned by hour of publish_time, and each micro-batch reads
-  only the hours its horizon touches, so the lookup stays proportional to the horizon, not to history.
+  keys are appended to a key table partitioned by day and sorted by publish_time, and each micro-batch
+  reads only the days and row groups its horizon touches, so the lookup follows the horizon, not history.
 * Every write of micro-batch ``n`` goes to partitions named after ``n`` with dynamic overwrite, so a
   micro-batch replayed after a crash rewrites its own files and adds nothing.
 * No event-time watermark is used for aggregation: an event of any lateness adds a partial row for
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -49,15 +49,14 @@ class StreamFolders:
     def results(self) -> str:
         return f"{self.root}/results"
 
+    def received_at(self, batch_id: str) -> str:
+        return f"{self.root}/received_at/batch={batch_id}"
+
 
 def _horizon(delta: dt.timedelta):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delta.total_seconds()))
 
 
-def _hour_slot(ts: Column) -> Column:
-    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
-
-
 def dedup_micro_batch(
     spark: SparkSession, batch: DataFrame, key_table: str, batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON
 ) -> DataFrame:
@@ -65,7 +64,8 @@ def dedup_micro_batch(
 
     A row is dropped when an earlier micro-batch kept its key less than ``horizon`` of publish_time
     before (or after) it. Kept keys are recorded under this micro-batch's id in a table partitioned by
-    hour of publish_time, so each micro-batch reads only the hours its horizon touches. Returns the
+    UTC day of publish_time and sorted by publish_time within each file, so a micro-batch reads only the
+    days its horizon touches and, inside them, only row groups whose time range overlaps it. Returns the
     kept messages (with their ``_key``) persisted; the caller unpersists them when done."""
     deduped = ops.dedup_messages(batch).withColumn("_key", ops.dedup_key()).persist(StorageLevel.MEMORY_AND_DISK)
     kept = deduped
@@ -76,7 +76,7 @@ def dedup_micro_batch(
             hi = F.lit(bounds["hi"]) + _horizon(horizon)
             earlier = (
                 spark.read.parquet(key_table)
-                .where(F.col("hour_slot").between(_hour_slot(lo), _hour_slot(hi)))
+                .where(F.col("day").between(F.to_date(lo), F.to_date(hi)))
                 .where(F.col("batch") != batch_id)
                 .where(F.col("publish_time").between(lo, hi))
                 .select(F.col("_key").alias("_seen_key"), F.col("publish_time").alias("_seen_time"))
@@ -88,11 +88,11 @@ def dedup_micro_batch(
             )
             kept = deduped.join(earlier, clash, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     (
-        kept.select("_key", "publish_time", _hour_slot(F.col("publish_time")).alias("hour_slot"),
-                    F.lit(batch_id).alias("batch"))
+        kept.select("_key", "publish_time", F.to_date("publish_time").alias("day"), F.lit(batch_id).alias("batch"))
+        .sortWithinPartitions("day", "publish_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hour_slot", "batch")
+        .partitionBy("day", "batch")
         .parquet(key_table)
     )
     if kept is not deduped:
@@ -106,11 +106,21 @@ def _message_stream(spark: SparkSession, source, max_files_per_trigger: int | No
     return tables.read_messages(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
 
 
+def micro_batch_time(spark: SparkSession, folders: StreamFolders, batch_id: str) -> dt.datetime:
+    """The processing time of a micro-batch, recorded the first time it runs and reused when it is
+    replayed, so a replay writes its dead letters into the same receive-day partitions."""
+    marker = folders.received_at(batch_id)
+    if not tables.path_exists(spark, f"{marker}/_SUCCESS"):
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(now,)], "received_at timestamp").coalesce(1).write.mode("overwrite").parquet(marker)
+    return spark.read.parquet(marker).first()["received_at"].replace(tzinfo=dt.timezone.utc)
+
+
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOutputs, folders: StreamFolders,
                        batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON) -> None:
     """One micro-batch of the ingest stream: dedup, decode and validate once, then the three writes and
     the per-message result rows, all keyed by the micro-batch id."""
-    received_at = dt.datetime.now(dt.timezone.utc)
+    received_at = micro_batch_time(spark, folders, batch_id)
     kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, horizon)
     staged = ops.validate_events(ops.decode_messages(kept.drop("_key"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
