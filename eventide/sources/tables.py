@@ -62,6 +62,11 @@ def delete_partition(spark: SparkSession, table: str, column: str, value: str) -
     fs.delete(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{column}={value}"), True)
 
 
+# Marker file a sink leaves at the root of each day-partitioned table it writes; retention only ever
+# deletes partitions of tables that carry it.
+TABLE_MARKER = "_eventide_table"
+
+
 def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -69,6 +74,10 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    fs, _ = _fs_path(df.sparkSession, path)
+    marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{TABLE_MARKER}")
+    if not fs.exists(marker):
+        fs.create(marker, False).close()
 
 
 def _utc_day(ts: Column) -> Column:
@@ -207,7 +216,10 @@ def retention_cutoff(today, retention_days: int) -> dt.date:
 
 def expire_partitions(spark: SparkSession, table: str, today, retention_days: int) -> list[str]:
     """Delete the day partitions of a table older than ``today - retention_days``; returns the days
-    removed. Only partition folders are listed and deleted: no data file is read."""
+    removed. Only partition folders are listed and deleted: no data file is read. The table must have
+    been written by this library's sinks (it carries their marker); anything else is refused."""
+    if not path_exists(spark, f"{table.rstrip('/')}/{TABLE_MARKER}"):
+        raise ValueError(f"{table} is not a day-partitioned table written by this library; nothing deleted")
     cutoff = retention_cutoff(today, retention_days)
     removed = []
     for value in list_partition_values(spark, table, "day"):

@@ -141,3 +141,13 @@ def test_retention_applies_on_read(spark, data_dir):
     letters = spark.read.parquet(f"{data_dir}/sf0.001/dead_letters.parquet")
     kept = tables.retained(letters, "received_at", "2024-03-01", 60)
     assert kept.count() == letters.where(F.to_date("received_at") >= F.lit("2024-01-01").cast("date")).count()
+
+
+def test_retention_refuses_tables_it_did_not_write(spark, data_dir, workdir):
+    foreign = f"{workdir}/foreign"
+    spark.read.parquet(f"{data_dir}/sf0.001/dead_letters.parquet").withColumn(
+        "day", F.to_date("received_at")).write.partitionBy("day").parquet(foreign)
+    before = len(os.listdir(foreign))
+    with pytest.raises(ValueError):
+        tables.expire_partitions(spark, foreign, dt.date(2024, 3, 1), 60)
+    assert len(os.listdir(foreign)) == before
