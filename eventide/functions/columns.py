@@ -205,6 +205,17 @@ def attribute_value(c, kind: str | None = None) -> Column:
     )
 
 
+def last_value_per_key(entries) -> Column:
+    """Keep, for each key of an array of key/value structs, only its last entry, in place."""
+    e_ = col_(entries)
+    return F.filter(
+        e_,
+        lambda e, i: ~F.exists(F.slice(e_, i + 2, F.greatest(F.size(e_) - i - 1, F.lit(1))),
+                               lambda later: later["key"] == e["key"])
+        | (i == F.size(e_) - 1),
+    )
+
+
 def _quoted(c) -> Column:
     """A string as a double-quoted, escaped, single-line literal."""
     escaped = F.regexp_replace(col_(c), r"\\", r"\\\\")

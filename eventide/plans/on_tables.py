@@ -162,6 +162,12 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dead_letter_summary(_table(spark, tables_dir, "dead_letters"))
 
 
+def dead_letter_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct stored dead letter with its stored error and the error the current rules give."""
+    _start(spark)
+    return reports.dead_letter_recheck(_table(spark, tables_dir, "dead_letters"))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid kept events per UTC day of arrival and lateness class."""
     _start(spark)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions import columns as C
+from eventide.operators import ingest as ops
+
 
 def validation_error_counts(staged: DataFrame) -> DataFrame:
     """Rejected kept messages per UTC day of publish_time and exact error text."""
@@ -55,3 +58,25 @@ def series_freshness(partials: DataFrame) -> DataFrame:
         F.max("insert_ts").alias("last_commit"),
         F.max(delay).alias("max_commit_delay_seconds"),
     )
+
+
+def dead_letters_as_messages(dead_letters: DataFrame) -> DataFrame:
+    """Stored dead letters back in message form (receive time as arrival), with their stored error."""
+    return dead_letters.select(
+        "message_id",
+        F.col("received_at").alias("publish_time"),
+        F.map_from_entries(C.last_value_per_key(F.col("message_attributes"))).alias("headers"),
+        F.col("message_data").alias("data"),
+        F.col("error").alias("stored_error"),
+    )
+
+
+def dead_letter_recheck(dead_letters: DataFrame) -> DataFrame:
+    """Each distinct stored dead letter validated again under the current rules: its stored error, the
+    payload format now decoded and the current error (null when it would now be accepted). Shows what
+    a fix to the rules or the decoder would recover before any replay is run."""
+    letters = dead_letters_as_messages(dead_letters).dropDuplicates(["message_id", "stored_error"])
+    checked = ops.validate_events(ops.decode_messages(letters))
+    return checked.select(
+        "message_id", "stored_error", "format", F.col("event.id").alias("event_id"), F.col("error").alias("current_error")
+    )

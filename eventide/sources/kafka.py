@@ -9,22 +9,13 @@ connector on the classpath; the frame mappings themselves are plain column expre
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import columns as C
 from eventide.schemas import HEADER_ID, MESSAGE_COLUMNS
 
 
-def _last_value_per_key(entries: Column) -> Column:
-    """Keep, for each key, only its last entry (headers may repeat a key)."""
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-                               lambda later: later["key"] == e["key"])
-        | (i == F.size(entries) - 1),
-    )
-
-
 def from_kafka_frame(records: DataFrame) -> DataFrame:
     """Kafka records (batch or stream) as MESSAGE rows."""
     entries = F.transform(
@@ -34,7 +25,7 @@ def from_kafka_frame(records: DataFrame) -> DataFrame:
     return records.select(
         F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
-        F.map_from_entries(_last_value_per_key(entries)).alias("headers"),
+        F.map_from_entries(C.last_value_per_key(entries)).alias("headers"),
         F.col("value").alias("data"),
     )
 
