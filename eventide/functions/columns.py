@@ -217,13 +217,9 @@ def last_value_per_key(entries) -> Column:
 
 
 def _quoted(c) -> Column:
-    """A string as a double-quoted, escaped, single-line literal."""
-    escaped = F.regexp_replace(col_(c), r"\\", r"\\\\")
-    escaped = F.regexp_replace(escaped, '"', '\\\\"')
-    escaped = F.regexp_replace(escaped, "\n", r"\\n")
-    escaped = F.regexp_replace(escaped, "\r", r"\\r")
-    escaped = F.regexp_replace(escaped, "\t", r"\\t")
-    return F.concat(F.lit('"'), escaped, F.lit('"'))
+    """A string as a double-quoted, escaped, single-line literal (JSON string escaping)."""
+    as_json = F.to_json(F.array(col_(c)))
+    return F.substring(as_json, F.lit(2), F.length(as_json) - 2)
 
 
 def _pair_text(name: str, pair) -> Column:
