@@ -106,6 +106,19 @@ def _message_stream(spark: SparkSession, source, max_files_per_trigger: int | No
     return tables.read_messages(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
 
 
+def dedup_stream(messages: DataFrame, horizon: dt.timedelta = DEDUP_HORIZON) -> DataFrame:
+    """Stream deduplication with Spark's own state store: a key seen within ``horizon`` of publish_time
+    is dropped, state expires with the publish_time watermark. Within a micro-batch the first copy
+    processed is kept (not necessarily the earliest); ``dedup_micro_batch`` keeps the earliest."""
+    minutes = max(int(horizon.total_seconds() // 60), 1)
+    keyed = messages.withColumn("_key", ops.dedup_key())
+    return (
+        keyed.withWatermark("publish_time", f"{minutes} minutes")
+        .dropDuplicatesWithinWatermark(["_key"])
+        .drop("_key")
+    )
+
+
 def micro_batch_time(spark: SparkSession, folders: StreamFolders, batch_id: str) -> dt.datetime:
     """The processing time of a micro-batch, recorded the first time it runs and reused when it is
     replayed, so a replay writes its dead letters into the same receive-day partitions."""

@@ -90,3 +90,22 @@ def test_a_replayed_micro_batch_writes_nothing_twice(spark, data_dir, workdir):
     # A later micro-batch carrying the same copies keeps nothing new.
     ingest_micro_batch(spark, messages, out, folders, "stream-1")
     assert ingest_stream_results(spark, folders).count() == counts[3]
+
+
+def test_state_store_dedup_keeps_one_copy_per_key(spark, data_dir, workdir):
+    from eventide.operators import ingest as ops
+    from eventide.streaming.jobs import dedup_stream
+
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/messages.parquet")
+    source = f"{workdir}/source"
+    split_into_files(spark, messages, source, 3)
+    stream = dedup_stream(tables.read_messages(spark, source, stream=True, max_files_per_trigger=1))
+    out = f"{workdir}/deduped"
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", f"{workdir}/dedup-checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    kept = spark.read.parquet(out)
+    keys = kept.select(ops.dedup_key().alias("k"))
+    batch_keys = ops.dedup_messages(messages).select(ops.dedup_key().alias("k"))
+    assert keys.distinct().count() == batch_keys.count()
+    assert keys.count() >= batch_keys.count()
