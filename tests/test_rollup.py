@@ -149,3 +149,25 @@ def test_late_arrivals_classes(spark):
     events = spark.createDataFrame(rows, EVENTS_SCHEMA)
     got = {(r["lateness"]): r["events"] for r in late_arrivals(events).collect()}
     assert got == {"ahead": 1, "under_1m": 1, "under_1h": 1, "under_1d": 1, "over_1d": 1}
+
+
+def test_any_split_into_batches_merges_to_the_same_rollup(spark, data_dir, workdir):
+    from eventide.operators import ingest as ops
+    from eventide.plans.ingest import stage_batch
+    from eventide.plans.rollup import partial_rows
+    from eventide.sources import tables
+
+    valid = ops.valid_only(stage_batch(spark.read.parquet(f"{data_dir}/sf0.001/messages.parquet")))
+    events = valid.select(*ops.event_columns("event"), "publish_time")
+    rules = R.normalize_rollup_rules(spark.read.parquet(f"{data_dir}/sf0.001/rollup_rules.parquet"))
+    whole = {(r[0], r[1]): r[2] for r in R.merged_series(R.measurements(events, rules)).collect()}
+    for parts in (2, 5):
+        store = f"{workdir}/store-{parts}"
+        for i in range(parts):
+            piece = events.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i)
+            tables.write_intervals(partial_rows(piece, rules), store, f"part-{i}")
+        merged = R.merged_series(tables.read_intervals(spark, store).select("name", "interval_ts", "value"))
+        got = {(r[0], r[1]): r[2] for r in merged.collect()}
+        assert set(got) == set(whole)
+        for k, v in whole.items():
+            assert (math.isnan(v) and math.isnan(got[k])) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9), k

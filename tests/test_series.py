@@ -376,3 +376,20 @@ def test_materialize_settled_matches_brute_force(spark, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert same(got[k], v), k
+
+
+def test_one_level_and_two_level_paths_agree(spark, sf001):
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet")
+    names = [r["name"] for r in S.list_series(partials).collect()]
+    sample = [n for n in names if n.endswith(".count")][:2] + [n for n in names if n.endswith((".min", ".max"))][:2]
+    for name in sample:
+        for zone, gran in (("America/Denver", "GRAN_DAY"), ("Asia/Kathmandu", "GRAN_HOUR"), ("UTC", "GRAN_ISOYEAR")):
+            one = {r["bucket_start"]: r["value"] for r in
+                   S.interval_values(partials, name, "2023-10-01T00:00:00Z", "2024-04-01T00:00:00Z", zone, gran).collect()}
+            merged = S.merged_minutes(S.select_series(partials, name, "2023-10-01T00:00:00Z", "2024-04-01T00:00:00Z"))
+            two_df = S.bucket_values(merged, ["name"], cal.bucket_start(F.col("interval_ts"), zone, gran),
+                                     S.function_column("AGG_NONE"))
+            two = {r["bucket_start"]: r["value"] for r in two_df.collect()}
+            assert set(one) == set(two)
+            for k in one:
+                assert same(one[k], two[k]), (name, zone, gran, k)
