@@ -22,7 +22,7 @@ from eventide.schemas import (
     MESSAGE_COLUMNS,
 )
 
-# Validation errors, in rule order; the texts are part of the dead-letter contract.
+# Validation errors, in rule order; readers of the dead-letter table match on these exact texts.
 ERR_INVALID_PROTOBUF = "invalid protobuf"
 ERR_BLANK_ID = "blank event id"
 ERR_ID_MISMATCH = "event id/attribute mismatch"
