@@ -63,7 +63,16 @@ def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
     joined where they lie. A larger one is joined with a shuffle on (name, UTC day): each request is
     expanded to the days its range covers, so the rows of one hot series spread over many tasks instead
     of meeting in one."""
-    p = partials.select("name", "interval_ts", "value")
+    # The overall range of the batch bounds the scan: day partitions and row groups outside every
+    # request are skipped before the join.
+    lo, hi = requests.agg(F.min("start_ts"), F.max("end_ts")).first()
+    p = partials
+    if lo is not None and hi is not None:
+        lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+        if "day" in partials.columns:
+            p = p.where(F.col("day").between(F.to_date(lo_c), F.to_date(hi_c)))
+        p = p.where(F.col("interval_ts").between(lo_c, hi_c))
+    p = p.select("name", "interval_ts", "value")
     in_range = (p["interval_ts"] >= F.col("start_ts")) & (p["interval_ts"] <= F.col("end_ts"))
     if requests.count() <= REQUESTS_BROADCAST_LIMIT:
         right = F.broadcast(requests)

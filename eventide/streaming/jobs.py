@@ -126,7 +126,9 @@ def micro_batch_time(spark: SparkSession, folders: StreamFolders, batch_id: str)
     if not tables.path_exists(spark, f"{marker}/_SUCCESS"):
         now = dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame([(now,)], "received_at timestamp").coalesce(1).write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(marker).first()["received_at"].replace(tzinfo=dt.timezone.utc)
+    recorded = spark.read.parquet(marker).first()["received_at"]
+    # Collected timestamps are naive local times of this Python process; make the instant explicit.
+    return recorded.astimezone(dt.timezone.utc)
 
 
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOutputs, folders: StreamFolders,
