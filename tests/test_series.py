@@ -393,3 +393,28 @@ def test_one_level_and_two_level_paths_agree(spark, sf001):
             assert set(one) == set(two)
             for k in one:
                 assert same(one[k], two[k]), (name, zone, gran, k)
+
+
+def test_validate_and_cacheable_requests_match_brute_force(spark, sf001):
+    requests = spark.read.parquet(f"{sf001}/series_requests.parquet")
+    checked = {r["request_id"]: r for r in Q.validate_series_requests(spark, requests).collect()}
+    cacheable = {r["request_id"]: r["cacheable"] for r in
+                 Q.cacheable_requests(Q.validate_series_requests(spark, requests).where("error is null")).collect()}
+
+    def ms(t):
+        return as_utc(t).replace(microsecond=t.microsecond // 1000 * 1000)
+
+    for q in requests.collect():
+        zone = q["time_zone"] if q["time_zone"] not in (None, "") else "UTC"
+        gran = q["granularity"] or "GRAN_MINUTE"
+        func = q["aggregate_function"] or "AGG_NONE"
+        error = ("bad range" if not q["start_ts"] < q["end_ts"] else "bad zone" if zone not in cal.zone_ids()
+                 else "bad granularity" if gran not in cal.GRANULARITIES else "bad function" if func not in cal.AGG_FUNCTIONS
+                 else None)
+        got = checked[q["request_id"]]
+        assert (got["time_zone"], got["granularity"], got["function"], got["error"]) == (zone, gran, func, error)
+        if error is None:
+            want = (not q["no_cache"]) and ms(q["end_ts"]) < ms(q["requested_at"]) - dt.timedelta(hours=168)
+            assert cacheable[q["request_id"]] == want
+        else:
+            assert q["request_id"] not in cacheable
