@@ -418,3 +418,20 @@ def test_validate_and_cacheable_requests_match_brute_force(spark, sf001):
             assert cacheable[q["request_id"]] == want
         else:
             assert q["request_id"] not in cacheable
+
+
+def test_pack_intervals_matches_brute_force(spark, sf001):
+    from eventide.plans import on_tables
+
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet").where(F.col("name").startswith("checkout."))
+    days = defaultdict(lambda: defaultdict(list))
+    for r in partials.collect():
+        t = as_utc(r["interval_ts"])
+        days[r["name"]][int(dt.datetime(t.year, t.month, t.day, tzinfo=UTC).timestamp())].append(r["value"])
+    got = {r["name"]: (r["timestamps"], r["values"]) for r in on_tables.pack_intervals(spark, sf001).collect()}
+    assert set(got) == set(days)
+    for name, buckets in days.items():
+        stamps, values = got[name]
+        assert stamps == sorted(buckets)
+        for s_, v in zip(stamps, values):
+            assert same(v, py_merge(name, buckets[s_]))
