@@ -102,6 +102,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             parts.append(" ")
             if tag == "hr":
                 flush()
+        elif tag in ("html", "head", "body"):
+            flush()
         elif tag in INLINE:
             links += tag == "a"
             open_tags.append((tag, at))
@@ -130,7 +132,7 @@ def node_features(node: Node) -> list[str]:
     return [
         "any",
         f"tag {node.tag}",
-        f"size {min(10, node.size.bit_length())}",
+        f"{'named' if node.names else 'bare'} {node.tag}",
         f"linked {linked}",
         *(f"name {w}" for w in dict.fromkeys(node.names)),
     ]
@@ -213,7 +215,7 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
         return "".join(f"<p>{words(1, 60)}</p>" for _ in range(draw.randint(low, high)))
 
     def aside() -> str:
-        kind = draw.choice(["ad", "sidebar", "notice", "form", "comments", "share", "related"])
+        kind = draw.choice(["ad", "sidebar", "notice", "form", "comments", "comments", "share", "related"])
         text = draw.choice([words(3, 30), f"<p>{words(3, 30)}</p>", f"<p>{words(2, 9)}</p><p>{words(4, 40)}</p>"])
         if kind == "ad":
             return named(["div", "aside", "section"], ["ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner-ad"], text)
@@ -224,7 +226,7 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
         if kind == "form":
             return named(["form"], ["", "search", "login", "contact", "signup"], f"<label>{words(1, 3)}</label><input><p>{words(2, 12)}</p><button>{words(1, 1)}</button>")
         if kind == "comments":
-            one = lambda: named(["div", "li", "article"], ["comment", "comment-body", "reply"], f"<p>{words(3, 50)}</p>")
+            one = lambda: named(["div", "div", "li", "article"], ["comment", "comment-body", "reply"], f"<p>{words(3, 50)}</p>")
             return named(["section", "div", "ol"], ["comments", "comment-list", "discussion", "responses", "disqus"], f"<h2>{words(1, 2)}</h2>" + "".join(one() for _ in range(draw.randint(1, 5))))
         if kind == "share":
             return named(["div", "ul"], ["share", "social", "share-buttons", "tags", "meta"], f"<ul>{links(2, 5)}</ul>")
@@ -234,8 +236,8 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
     for _ in range(count):
         mark = ' data-label="content"'
         parts = [f"<h1{mark}>{words(2, 12)}</h1>"]
-        for _ in range(draw.randint(1, 9)):
-            kind = draw.choice("pppppphlqtd")
+        for _ in range(draw.choice([1, 1, 2, 3, 4, 6, 9])):
+            kind = draw.choice("pppppppphlqtd")
             if kind == "p":
                 text = words(1, draw.choice([3, 20, 90]))
                 parts.append(f"<p{mark}>{text}{draw.choice(['', f' <a href=/>{words(1, 3)}</a> {words(1, 5)}'])}</p>")
@@ -265,7 +267,7 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
 
 
 @cache
-def trained_model(pages: int = 500, epochs: int = 3) -> PageModel:
+def trained_model(pages: int = 900, epochs: int = 3) -> PageModel:
     """The model trained on labelled pages by stochastic gradient steps; always the same one."""
     model, examples = PageModel(), training_pages(pages)
     for epoch in range(epochs):
