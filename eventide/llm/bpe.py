@@ -23,7 +23,7 @@ from eventide.llm.common import with_columns, with_text_columns
 #: Words of byte-level tokenizers that don't name their own pattern.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces of text remembered by a task; beyond that it starts afresh, which bounds its memory.
+#: Pieces of text that a task remembers in each of two generations, which bounds its memory.
 CACHED = 400_000
 
 #: Fragments of more symbols are merged with a queue instead of by scanning.
@@ -43,15 +43,18 @@ def byte_symbols() -> list[str]:
 
 
 class Pieces(dict):
-    """Encoded ids (packed 32-bit integers) by piece of text, computed on first use."""
+    """Encoded ids (packed 32-bit integers) by piece of text, computed on first use. When it is full, the
+    pieces not used since it was last full are forgotten."""
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.encode(piece)
+        ids = self.older.get(piece)
+        ids = self[piece] = self.encode(piece) if ids is None else ids
         return ids
 
 

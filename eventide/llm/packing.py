@@ -9,6 +9,7 @@ left over go where they fit best. Only the histogram reaches the driver, whateve
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,7 @@ class ByteLevelCodec(BytePairCodec):
         ).encode_ordinary
 
     def _encode(self, piece: str) -> bytes:
-        return np.array(self.quick(piece), np.int32).tobytes()
+        return array("i", self.quick(piece)).tobytes()
 
 
 def token_pieces(
