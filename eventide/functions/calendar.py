@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from pyspark.errors import DateTimeException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,12 +47,13 @@ def zone_ids() -> frozenset[str]:
 def valid_zone_ids(spark=None) -> list[str]:
     """Zone ids both the Python tz database and the JVM accept (the JVM computes the buckets)."""
     ids = set(zone_ids())
-    if spark is not None:
-        try:
-            jvm_ids = set(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
-            ids &= jvm_ids
-        except Exception:  # no JVM gateway (e.g. a remote session): keep the Python list
-            pass
+    if spark is not None and hasattr(spark, "_jvm"):  # a remote session has no JVM to ask
+        zones = spark._jvm.java.time.ZoneId
+        for unlisted in ids - set(zones.getAvailableZoneIds()):
+            try:  # short ids such as EST are understood though not listed
+                zones.of(unlisted, zones.SHORT_IDS)
+            except DateTimeException:
+                ids.discard(unlisted)
     return sorted(ids)
 
 
@@ -105,12 +107,41 @@ def _next_date(start: Column, granularity: str) -> Column:
     raise ValueError(f"unknown granularity {granularity!r}")
 
 
+def _offset(seconds: Column, zone: Column) -> Column:
+    """A zone's offset from UTC, in seconds, at a Unix time."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
+
+
+def _change_among(candidates: list[Column], after: Column, until: Column, zone: Column) -> Column:
+    """The first candidate instant in (after, until] at which the clocks changed; null if there is none."""
+    found = F.lit(None).cast("bigint")
+    for at in reversed(candidates):
+        changed = (at > after) & (at <= until) & (_offset(at - 1, zone) != _offset(at, zone))
+        found = F.when(changed, at).otherwise(found)
+    return found
+
+
 def _hour_start(ts: Column, local: Column, zone: Column) -> Column:
     # The instant minus the seconds already elapsed in the local hour keeps a repeated local hour
-    # apart; when the local hour began inside a clock gap (a half-hour shift) it began when the
-    # clocks jumped, which converting the truncated local time forward gives.
-    since_local_hour = F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(local), F.lit(3600)))
-    return F.greatest(since_local_hour, F.to_utc_timestamp(F.date_trunc("hour", local), zone))
+    # apart. If the clocks changed since then, the bucket begins at the change: clocks change on
+    # quarter-hours of UTC, so the last four are looked at, latest first.
+    now = F.unix_seconds(ts)
+    start = now - F.pmod(F.unix_seconds(local), F.lit(3600))
+    quarter = now - F.pmod(now, F.lit(900))
+    change = _change_among([quarter - 900 * i for i in range(4)], start, now, zone)
+    moved = _offset(start, zone) != _offset(now, zone)
+    return F.timestamp_seconds(F.when(moved, F.coalesce(change, start)).otherwise(start))
+
+
+def _next_hour(start: Column, zone: Column) -> Column:
+    """The start of the hour bucket after one: where the clocks change within the hour, else that of the
+    instant one hour on."""
+    now = F.unix_seconds(start)
+    quarter = now - F.pmod(now, F.lit(900))
+    change = _change_among([quarter + 900 * i for i in range(1, 5)], now, now + 3600, zone)
+    moved = _offset(now, zone) != _offset(now + 3600, zone)
+    later = _static_bucket(start + F.expr("INTERVAL 1 HOUR"), zone, "GRAN_HOUR")
+    return F.when(moved, F.coalesce(F.timestamp_seconds(change), later)).otherwise(later)
 
 
 def _static_bucket(ts: Column, zone: Column, granularity: str) -> Column:
@@ -126,9 +157,7 @@ def _static_next(start: Column, zone: Column, granularity: str) -> Column:
     if granularity == "GRAN_MINUTE":
         return start + F.expr("INTERVAL 1 MINUTE")
     if granularity == "GRAN_HOUR":
-        # The next local hour begins one hour later unless a clock change falls inside; recompute the
-        # bucket of the instant one hour on, which is exact for whole- and half-hour shifts alike.
-        return _static_bucket(start + F.expr("INTERVAL 1 HOUR"), zone, "GRAN_HOUR")
+        return _next_hour(start, zone)
     local_date = F.to_date(F.from_utc_timestamp(start, zone))
     return _midnight(_next_date(local_date, granularity), zone)
 
@@ -178,7 +207,7 @@ def next_bucket_start(start, zone, granularity, choices=GRANULARITIES) -> Column
     local_date = F.to_date(F.from_utc_timestamp(start_c, zone_c))
     dated = _date_case(granularity, choices, lambda g: _next_date(local_date, g))
     out = F.when(granularity == "GRAN_MINUTE", start_c + F.expr("INTERVAL 1 MINUTE"))
-    out = out.when(granularity == "GRAN_HOUR", _static_bucket(start_c + F.expr("INTERVAL 1 HOUR"), zone_c, "GRAN_HOUR"))
+    out = out.when(granularity == "GRAN_HOUR", _next_hour(start_c, zone_c))
     return out.when(dated.isNotNull(), _midnight(dated, zone_c)) if dated is not None else out
 
 

@@ -65,10 +65,11 @@ def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
     of meeting in one."""
     # The overall range of the batch bounds the scan: day partitions and row groups outside every
     # request are skipped before the join.
-    lo, hi = requests.agg(F.min("start_ts"), F.max("end_ts")).first()
+    # Collected as microseconds: a local Python time would be ambiguous when clocks change.
+    lo, hi = requests.agg(F.unix_micros(F.min("start_ts")), F.unix_micros(F.max("end_ts"))).first()
     p = partials
     if lo is not None and hi is not None:
-        lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
+        lo_c, hi_c = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
         if "day" in partials.columns:
             p = p.where(F.col("day").between(F.to_date(lo_c), F.to_date(hi_c)))
         p = p.where(F.col("interval_ts").between(lo_c, hi_c))

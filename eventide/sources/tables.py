@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from eventide.schemas import (
     DEAD_LETTER_COLUMNS,
@@ -258,23 +258,26 @@ class SchemaChangeRefused(ValueError):
 
 def check_evolution(existing: StructType, incoming: StructType) -> list[str]:
     """Problems that make an append illegal: a dropped column or a changed type. New columns and
-    required-to-nullable changes are allowed; nested structs are compared field by field."""
+    required-to-nullable changes are allowed, also inside structs, arrays and maps."""
     problems = []
 
-    def compare(old: StructType, new: StructType, prefix: str):
-        new_fields = {f.name: f for f in new.fields}
-        for f in old.fields:
-            name = prefix + f.name
-            if f.name not in new_fields:
-                problems.append(f"column {name} is missing")
-                continue
-            nf = new_fields[f.name]
-            if isinstance(f.dataType, StructType) and isinstance(nf.dataType, StructType):
-                compare(f.dataType, nf.dataType, name + ".")
-            elif f.dataType != nf.dataType:
-                problems.append(f"column {name} changes type from {f.dataType.simpleString()} to {nf.dataType.simpleString()}")
-            elif f.nullable and not nf.nullable:
-                pass  # a required column arriving for a nullable one is still a legal value
+    def compare(old: DataType, new: DataType, name: str):
+        if isinstance(old, StructType) and isinstance(new, StructType):
+            new_fields = {f.name: f.dataType for f in new.fields}
+            for f in old.fields:
+                inner = f"{name}.{f.name}" if name else f.name
+                if f.name in new_fields:
+                    compare(f.dataType, new_fields[f.name], inner)
+                else:
+                    problems.append(f"column {inner} is missing")
+        elif isinstance(old, ArrayType) and isinstance(new, ArrayType):
+            compare(old.elementType, new.elementType, name)
+        elif isinstance(old, MapType) and isinstance(new, MapType):
+            compare(old.keyType, new.keyType, name)
+            compare(old.valueType, new.valueType, name)
+        elif old != new:
+            problems.append(f"column {name} changes type from {old.simpleString()} to {new.simpleString()}")
+
     compare(existing, incoming, "")
     return problems
 
@@ -284,7 +287,8 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str, batch_id:
     """Append a batch whose schema may add columns or relax required ones; refuse any other change
     before anything is written. Returns the table read back with the merged schema."""
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
+        # Merged over all files: a column that a later batch added counts too.
+        existing = spark.read.option("mergeSchema", "true").parquet(path)
         existing_schema = StructType([f for f in existing.schema.fields if f.name != "batch"])
         problems = check_evolution(existing_schema, batch.schema)
         if problems:

@@ -70,10 +70,11 @@ def dedup_micro_batch(
     deduped = ops.dedup_messages(batch).withColumn("_key", ops.dedup_key()).persist(StorageLevel.MEMORY_AND_DISK)
     kept = deduped
     if tables.path_exists(spark, key_table):
-        bounds = deduped.agg(F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")).collect()[0]
-        if bounds["lo"] is not None:
-            lo = F.lit(bounds["lo"]) - _horizon(horizon)
-            hi = F.lit(bounds["hi"]) + _horizon(horizon)
+        # Collected as microseconds: a local Python time would be ambiguous when clocks change.
+        first, last = deduped.agg(F.unix_micros(F.min("publish_time")), F.unix_micros(F.max("publish_time"))).first()
+        if first is not None:
+            lo = F.timestamp_micros(F.lit(first)) - _horizon(horizon)
+            hi = F.timestamp_micros(F.lit(last)) + _horizon(horizon)
             earlier = (
                 spark.read.parquet(key_table)
                 .where(F.col("day").between(F.to_date(lo), F.to_date(hi)))
