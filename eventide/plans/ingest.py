@@ -35,10 +35,24 @@ class IngestOutputs:
     def republished(self) -> str:
         return f"{self.root}/republished"
 
+    def received_at(self, batch_id: str) -> str:
+        return f"{self.root}/received_at/batch={batch_id}"
+
     def staged(self, batch_id: str) -> str:
         return f"{self.root}/staged/batch={batch_id}"
 
 
+def recorded_time(spark: SparkSession, marker: str) -> dt.datetime:
+    """The processing time of a batch, recorded at ``marker`` the first time it runs and reused when it
+    runs again, so that a rerun writes its dead letters into the same receive-day partitions."""
+    if not tables.path_exists(spark, f"{marker}/_SUCCESS"):
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(now,)], "received_at timestamp").coalesce(1).write.mode("overwrite").parquet(marker)
+    # Collected as microseconds: a local Python time would be ambiguous when clocks change.
+    micros = spark.read.parquet(marker).select(F.unix_micros("received_at")).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 RESULT_COLUMNS = ["message_id", "format", "event_id", "error"]
 
 
@@ -73,8 +87,9 @@ def ingest_batch(
 
     Side effects: valid events appended to the event table (UTC event-day partitions), invalid messages
     to the dead-letter table (UTC receive-day partitions), valid events republished as binary messages.
-    Re-running the same ``batch_id`` rewrites that batch's partitions and adds nothing."""
-    received_at = received_at or dt.datetime.now(dt.timezone.utc)
+    Re-running the same ``batch_id``, also on a later day, rewrites that batch's partitions and adds
+    nothing; ``received_at`` defaults to the time of the first run."""
+    received_at = received_at or recorded_time(spark, outputs.received_at(batch_id))
     staged_path = outputs.staged(batch_id)
     stage_batch(messages).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

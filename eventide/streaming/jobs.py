@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from eventide.operators import ingest as ops
-from eventide.plans.ingest import IngestOutputs, result_rows, write_outputs
+from eventide.plans.ingest import IngestOutputs, recorded_time, result_rows, write_outputs
 from eventide.plans.rollup import partial_rows
 from eventide.sources import tables
 
@@ -123,13 +123,7 @@ def dedup_stream(messages: DataFrame, horizon: dt.timedelta = DEDUP_HORIZON) ->
 def micro_batch_time(spark: SparkSession, folders: StreamFolders, batch_id: str) -> dt.datetime:
     """The processing time of a micro-batch, recorded the first time it runs and reused when it is
     replayed, so a replay writes its dead letters into the same receive-day partitions."""
-    marker = folders.received_at(batch_id)
-    if not tables.path_exists(spark, f"{marker}/_SUCCESS"):
-        now = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(now,)], "received_at timestamp").coalesce(1).write.mode("overwrite").parquet(marker)
-    recorded = spark.read.parquet(marker).first()["received_at"]
-    # Collected timestamps are naive local times of this Python process; make the instant explicit.
-    return recorded.astimezone(dt.timezone.utc)
+    return recorded_time(spark, folders.received_at(batch_id))
 
 
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOutputs, folders: StreamFolders,

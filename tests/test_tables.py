@@ -151,3 +151,22 @@ def test_retention_refuses_tables_it_did_not_write(spark, data_dir, workdir):
     with pytest.raises(ValueError):
         tables.expire_partitions(spark, foreign, dt.date(2024, 3, 1), 60)
     assert len(os.listdir(foreign)) == before
+
+
+def test_ingest_rerun_on_a_later_day_adds_no_dead_letters(spark, data_dir, workdir, monkeypatch):
+    from eventide.plans import ingest
+
+    now = dt.datetime.now
+
+    class Later(dt.datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return now(tz) + dt.timedelta(days=3)
+
+    messages = tables.read_messages(spark, f"{data_dir}/sf0.001/messages.parquet").limit(80)
+    outputs = IngestOutputs(f"{workdir}/rerun")
+    ingest_batch(spark, messages, outputs, "b1")
+    first = tables.read_table(spark, outputs.dead_letters).count()
+    monkeypatch.setattr(ingest.dt, "datetime", Later)
+    ingest_batch(spark, messages, outputs, "b1")
+    assert tables.read_table(spark, outputs.dead_letters).count() == first > 0
