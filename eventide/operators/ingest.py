@@ -166,11 +166,13 @@ def _stored_attributes(attributes: Column) -> Column:
     return F.transform(attributes, row)
 
 
-def event_rows(valid: DataFrame, event: str = "event") -> DataFrame:
+def event_rows(valid: DataFrame, event: str = "event", keep: list[str] | None = None) -> DataFrame:
     """Valid events as stored-table rows: attributes as an ordered array with one typed column set,
-    times as microsecond timestamps, durations as microseconds, absent customer as null."""
+    times as microsecond timestamps, durations as microseconds, absent customer as null. ``keep`` names
+    columns to carry along."""
     e = F.col(event)
     return valid.select(
+        *(keep or []),
         e["id"].alias("id"),
         e["type"].alias("type"),
         e["source"].alias("source"),

@@ -73,8 +73,12 @@ def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
         if "day" in partials.columns:
             p = p.where(F.col("day").between(F.to_date(lo_c), F.to_date(hi_c)))
         p = p.where(F.col("interval_ts").between(lo_c, hi_c))
-    p = p.select("name", "interval_ts", "value")
-    in_range = (p["interval_ts"] >= F.col("start_ts")) & (p["interval_ts"] <= F.col("end_ts"))
+    in_range = (F.col("interval_ts") >= F.col("start_ts")) & (F.col("interval_ts") <= F.col("end_ts"))
+    if "read_timestamp" in requests.columns:  # each request sees only rows committed by its read time
+        p = p.select("name", "interval_ts", "value", "insert_ts")
+        in_range = in_range & (F.col("insert_ts") <= F.col("read_timestamp"))
+    else:
+        p = p.select("name", "interval_ts", "value")
     if requests.count() <= REQUESTS_BROADCAST_LIMIT:
         right = F.broadcast(requests)
         return p.join(right, (p["name"] == right["_name"]) & in_range, "inner")
@@ -85,9 +89,10 @@ def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _request_columns(requests: DataFrame) -> DataFrame:
-    return requests.select(
-        "request_id", F.col("name").alias("_name"), "start_ts", "end_ts", "time_zone", "granularity", "function"
-    )
+    columns = ["start_ts", "end_ts", "time_zone", "granularity", "function"]
+    if "read_timestamp" in requests.columns:
+        columns.append("read_timestamp")
+    return requests.select("request_id", F.col("name").alias("_name"), *columns)
 
 
 def live_answers(partials: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -115,6 +120,23 @@ def answer_series_requests(spark: SparkSession, requests: DataFrame, partials: D
     return answers.unionByName(rejected)
 
 
+def serve_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame) -> DataFrame:
+    """Each accepted request's answer as it was when the request was made: buckets packed into two aligned
+    arrays (empty when the series has no data) and the read time, one minute before the request. Partial
+    rows committed after the read time don't count."""
+    checked = validate_series_requests(spark, requests)
+    accepted = checked.where(F.col("error").isNull()).withColumn(
+        "read_timestamp", F.col("requested_at") - _interval(READ_STALENESS)
+    )
+    packed = S.pack_intervals(live_answers(partials, accepted), "request_id")
+    return accepted.select("request_id", "read_timestamp").join(packed, "request_id", "left").select(
+        "request_id",
+        F.coalesce("timestamps", F.array().cast("array<bigint>")).alias("timestamps"),
+        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
+        "read_timestamp",
+    )
+
+
 # Settled results ----------------------------------------------------------------------------------
 
 

@@ -84,6 +84,13 @@ def array_lookup(attributes: str = "attributes") -> Callable[[Column], Column]:
     return lambda key: F.try_element_at(F.filter(F.col(attributes), lambda a: a["key"] == key), F.lit(-1))
 
 
+def unique_events(event_rows: DataFrame) -> DataFrame:
+    """One stored event per id, for counting. If rows sharing an id differ, one with a customer counts."""
+    row = F.struct("id", "type", "customer", "timestamp", "attributes")
+    order = F.struct(F.col("customer").isNull(), F.col("customer"), F.col("timestamp"), F.col("type"))
+    return event_rows.groupBy("id").agg(F.min_by(row, order).alias("_event")).select("_event.*")
+
+
 def measurements(
     events: DataFrame,
     rules: DataFrame,

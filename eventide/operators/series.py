@@ -83,14 +83,11 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def merged_minutes(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Partials merged per (keys..., name, interval_ts) with the name's own function."""
+def merged_minutes(partials: DataFrame, keys: list[str] | None = None, *more: Column) -> DataFrame:
+    """Partials merged per (keys..., name, interval_ts) with the name's own function, and ``more`` aggregates."""
     keys = keys or []
-    return (
-        partials.groupBy(*keys, "name", "interval_ts")
-        .agg(*_stats())
-        .select(*keys, "name", "interval_ts", _pick(C.merge_function(F.col("name"))).alias("value"))
-    )
+    merged = partials.groupBy(*keys, "name", "interval_ts").agg(*_stats(), *more)
+    return merged.withColumn("value", _pick(C.merge_function(F.col("name")))).drop("_sum", "_min", "_max", "_n", "_nan")
 
 
 def function_column(function) -> Column:
@@ -236,14 +233,14 @@ def localize_intervals(values: DataFrame, zone: str) -> DataFrame:
     ).orderBy("bucket_start")
 
 
-def pack_intervals(values: DataFrame) -> DataFrame:
-    """Per series, its buckets as two aligned, time-ordered arrays: epoch seconds and values. The
-    arrays hold one entry per calendar bucket with data, so their size is bounded by the range."""
-    packed = values.groupBy("name").agg(
+def pack_intervals(values: DataFrame, key: str = "name") -> DataFrame:
+    """Per series (or other ``key``), its buckets as two aligned, time-ordered arrays: epoch seconds and
+    values. The arrays hold one entry per calendar bucket with data, so the range bounds their size."""
+    packed = values.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(F.unix_seconds("bucket_start").alias("t"), F.col("value").alias("v")))).alias("_p")
     )
     return packed.select(
-        "name",
+        key,
         F.transform("_p", lambda x: x["t"]).alias("timestamps"),
         F.transform("_p", lambda x: x["v"]).alias("values"),
     )
@@ -314,6 +311,41 @@ def daily_peak_minute(partials: DataFrame) -> DataFrame:
     )
 
 
+USUAL_DAYS_BACK = (7, 14, 21, 28)
+
+
+def unusual_days(partials: DataFrame, min_level: float = 10.0) -> DataFrame:
+    """Days on which a count series ran at over double or under half its usual level: the median of the
+    same weekday's totals in the four weeks before. Days without rows count as 0, so a series that stopped
+    shows until the last day that any count series has; a series is judged from its 29th day on.
+
+    A day can only stand out if it or one of the four days it is compared with has rows. So each daily
+    total is handed to the days it takes part in, and empty days need no rows of their own."""
+    totals = (
+        partials.where(F.col("name").endswith(".count") & ~F.isnan("value"))
+        .groupBy("name", F.to_date("interval_ts").alias("day"))
+        .agg(F.sum("value").alias("total"))
+    )
+    last_day = totals.agg(F.max("day")).first()[0]
+    first_days = totals.groupBy("name").agg(F.min("day").alias("_first"))
+    offsets = (0, *USUAL_DAYS_BACK)
+    shares = totals.select(
+        "name", "total", "day", F.explode(F.array(*[F.lit(n) for n in offsets])).alias("_back")
+    ).withColumn("day", F.date_add("day", F.col("_back")))
+    of_day = [F.coalesce(F.sum(F.when(F.col("_back") == n, F.col("total"))), F.lit(0.0)).alias(f"_t{n}") for n in offsets]
+    ranked = F.array_sort(F.array(*[F.col(f"_t{n}") for n in USUAL_DAYS_BACK]))
+    usual = (ranked[1] + ranked[2]) / 2
+    return (
+        shares.where(F.col("day") <= F.lit(last_day))
+        .groupBy("name", "day").agg(*of_day)
+        .join(first_days, "name")
+        .where(F.col("day") >= F.date_add("_first", max(USUAL_DAYS_BACK)))
+        .select("name", "day", F.col("_t0").alias("total"), usual.alias("usual"))
+        .where((F.col("total") > 2 * F.col("usual")) | (F.col("total") < F.col("usual") / 2))
+        .where(F.greatest("total", "usual") >= min_level)
+    )
+
+
 def series_granularity_report(
     partials: DataFrame,
     name: str = "checkout.amount.sum",

@@ -64,8 +64,12 @@ def stage_batch(messages: DataFrame) -> DataFrame:
 def write_outputs(spark: SparkSession, staged: DataFrame, outputs: IngestOutputs, batch_id: str, received_at) -> None:
     """The three idempotent writes of one batch: events, dead letters and republished messages."""
     valid = ops.valid_only(staged)
-    tables.write_events(ops.event_rows(valid), outputs.events, batch_id)
-    tables.write_dead_letters(ops.dead_letter_rows(staged, received_at), outputs.dead_letters, batch_id)
+    events, letters = ops.event_rows(valid), ops.dead_letter_rows(staged, received_at)
+    # Both tables must be able to take the batch before either is written.
+    tables.check_append(spark, outputs.events, events.schema, ["day"])
+    tables.check_append(spark, outputs.dead_letters, letters.schema, ["day"])
+    tables.write_events(events, outputs.events, batch_id)
+    tables.write_dead_letters(letters, outputs.dead_letters, batch_id)
     tables.write_messages(spark, ops.republish_messages(valid), outputs.republished, batch_id)
 
 

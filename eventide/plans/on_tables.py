@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from eventide import session as sess
 from eventide.functions import calendar as cal
+from eventide.operators import customers
 from eventide.operators import ingest as ops
 from eventide.operators import requests as Q
 from eventide.operators import rollup as R
 from eventide.operators import series as S
-from eventide.plans import reports
+from eventide.plans import maintenance, reports
+from eventide.plans.daily import run_day
 from eventide.plans.ingest import IngestOutputs, ingest_batch as run_ingest, stage_batch
+from eventide.plans.replay import replay_dead_letters
 from eventide.plans.rollup import backfill_rollups_from_table as run_backfill
 from eventide.plans.rollup import partial_rows, rollup_batch as run_rollup
 from eventide.schemas import DEAD_LETTER_COLUMNS, EVENT_ROW_COLUMNS, INTERVAL_COLUMNS, MESSAGE_COLUMNS, ROLLUP_RULE
@@ -34,6 +37,8 @@ RETENTION_TODAY = dt.date(2024, 3, 1)
 AS_OF_NOW = dt.datetime(2024, 3, 15, 12, 0, tzinfo=UTC)
 SETTLE_NOW = dt.datetime(2024, 4, 1, tzinfo=UTC)
 SETTLED_REQUEST_NOW = dt.datetime(2024, 6, 1, tzinfo=UTC)
+ERASED_CUSTOMER = "acct-7q4m2x"
+ADDED_BY_RUN = "name string, interval_ts timestamp, value double, batch string"
 ALL_TIME = (dt.datetime(1, 1, 1, tzinfo=UTC), dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC))
 CALENDAR_ZONES = ["UTC", "America/Denver", "Asia/Kathmandu", "Australia/Lord_Howe", "Pacific/Chatham", "America/Sao_Paulo"]
 
@@ -483,21 +488,152 @@ def daily_counts_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_rollups_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollups recomputed for 2023 from the stored event table and appended to a store."""
     _start(spark)
-    path = _event_table(spark, tables_dir, "backfill")
     return run_backfill(
         spark,
-        tables.read_table(spark, path),
+        _table(spark, tables_dir, "stored_events"),
         _rules(spark, tables_dir),
         "2023-01-01T00:00:00Z",
         "2023-12-31T23:59:59.999999Z",
-        intervals_path=f"{path}/../intervals",
+        intervals_path=f"{sess.new_work_folder(spark, 'backfill')}/intervals",
         batch_id="backfill-2023",
     )
 
 
+def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest and rollup run once for every UTC day on which messages arrived, in order; the series minutes
+    that each run added to the interval store."""
+    _start(spark)
+    outputs = IngestOutputs(sess.new_work_folder(spark, "daily-runs"))
+    store = f"{outputs.root}/intervals"
+    messages, rules = _messages(spark, tables_dir), _rules(spark, tables_dir)
+    days = messages.select(F.to_date("publish_time").alias("day")).distinct().orderBy("day").collect()
+    for row in days:
+        run_day(spark, messages, rules, outputs, store, row["day"])
+    added = spark.read.schema(ADDED_BY_RUN).parquet(store).withColumn("run_day", F.to_date("batch"))
+    return R.merged_series(added, ["run_day", "name", "interval_ts"])
+
+
+# DuckDB reference: how the stored events of each rule's type fare with its attribute.
+RULE_COVERAGE_SQL = """
+WITH rules AS (SELECT DISTINCT event_type, func, attribute FROM rollup_rules),
+found AS (
+    SELECT event_type, func, attribute, id,
+           list_filter(attributes, lambda a: a.key = attribute)[-1] AS last_element
+    FROM rules JOIN stored_events ON type = event_type
+), judged AS (
+    SELECT event_type, func, attribute, id, last_element IS NULL AS missing,
+           coalesce(last_element.int_value IS NOT NULL OR last_element.float_value IS NOT NULL
+                    OR last_element.duration_value IS NOT NULL, false) AS used
+    FROM found
+)
+SELECT event_type, func, attribute, count(DISTINCT id) AS events,
+       count(DISTINCT id) FILTER (used) AS used,
+       count(DISTINCT id) FILTER (NOT used AND NOT missing) AS not_numeric,
+       count(DISTINCT id) FILTER (missing) AS missing
+FROM rules LEFT JOIN judged USING (event_type, func, attribute)
+GROUP BY ALL
+"""
+
+
+def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rollup rule, the stored events that feed it and those it skips, by reason."""
+    _start(spark)
+    return reports.rule_coverage(_table(spark, tables_dir, "stored_events"), _rules(spark, tables_dir))
+
+
+def audit_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The interval store against what the stored events give, per series and day."""
+    _start(spark)
+    return reports.audit_rollups(
+        _table(spark, tables_dir, "stored_events"), _rules(spark, tables_dir), _partials(spark, tables_dir)
+    )
+
+
+# Customers ------------------------------------------------------------------------------------------
+
+
+def _customer_events(spark, tables_dir) -> DataFrame:
+    valid = ops.valid_only(_staged(spark, tables_dir))
+    return ops.event_rows(valid).select("customer", "type", "timestamp").where(F.col("customer").isNotNull())
+
+
+def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's valid events in sessions that half an hour without events separates."""
+    _start(spark)
+    return customers.customer_sessions(_customer_events(spark, tables_dir))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per day of their first page view, and how many reached cart and checkout within a week."""
+    _start(spark)
+    path = f"{sess.new_work_folder(spark, 'funnel')}/events"
+    _customer_events(spark, tables_dir).write.parquet(path)  # used twice: payloads are decoded once
+    return customers.purchase_funnel(spark.read.parquet(path))
+
+
+# Upkeep ---------------------------------------------------------------------------------------------
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letters that a faulty release left behind, ingested again: those that now validate and whose events
+    are not stored yet."""
+    _start(spark)
+    outputs = IngestOutputs(sess.new_work_folder(spark, "replay"))
+    letters, stored = _table(spark, tables_dir, "incident_letters"), _table(spark, tables_dir, "stored_events")
+    return replay_dead_letters(spark, letters, outputs, "replay-1", archive=stored)
+
+
+def _interval_store(spark, tables_dir, purpose) -> str:
+    path = f"{sess.new_work_folder(spark, purpose)}/intervals"
+    tables.store_intervals(_partials(spark, tables_dir), path, "load-1")
+    return path
+
+
+# DuckDB reference: partial rows committed before 2024-03-25 merged per series and minute, others as stored.
+COMPACT_INTERVAL_STORE_SQL = """
+SELECT name, interval_ts,
+       CASE WHEN bool_or(isnan(value)) THEN CAST('NaN' AS DOUBLE)
+            WHEN suffix(name, '.min') THEN min(value)
+            WHEN suffix(name, '.max') THEN max(value)
+            ELSE sum(value) END AS value,
+       max(insert_ts) AS insert_ts
+FROM interval_partials
+WHERE insert_ts < TIMESTAMPTZ '2024-03-25 00:00:00+00'
+GROUP BY name, interval_ts
+UNION ALL
+SELECT name, interval_ts, value, insert_ts
+FROM interval_partials
+WHERE insert_ts >= TIMESTAMPTZ '2024-03-25 00:00:00+00'
+"""
+
+
+def compact_interval_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The interval store after merging partial rows that were a week old on 2024-04-01."""
+    _start(spark)
+    path = _interval_store(spark, tables_dir, "compact")
+    maintenance.compact_interval_store(spark, path, SETTLE_NOW)
+    return tables.read_intervals(spark, path).select("name", "interval_ts", "value", "insert_ts")
+
+
+def erase_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One customer erased from events, dead letters and series; rows removed and kept per table and day."""
+    _start(spark)
+    events = _event_table(spark, tables_dir, "erase")
+    letters = _dead_letter_table(spark, tables_dir, "erase")
+    store = _interval_store(spark, tables_dir, "erase")
+    report = f"{sess.new_work_folder(spark, 'erase')}/report"
+    return maintenance.erase_customer(spark, ERASED_CUSTOMER, events, letters, store, report, "erase-1")
+
+
 # Series ---------------------------------------------------------------------------------------------
 
 
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a count series ran at over double or under half its usual level."""
+    _start(spark)
+    return S.unusual_days(_partials(spark, tables_dir))
+
+
 # DuckDB reference: checkout.amount.sum partials from 2023-12-01 to 2024-01-31 23:59, both inclusive.
 SELECT_SERIES_SQL = """
 SELECT name, interval_ts, insert_id, value, insert_ts
@@ -675,6 +811,12 @@ def answer_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.answer_series_requests(spark, _requests(spark, tables_dir), _partials(spark, tables_dir))
 
 
+def serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted request's packed answer as of one minute before it was made."""
+    _start(spark)
+    return Q.serve_requests(spark, _requests(spark, tables_dir), _partials(spark, tables_dir))
+
+
 def materialize_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled daily, weekly and monthly buckets of every series as of 2024-04-01, stored."""
     _start(spark)

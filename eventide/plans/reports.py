@@ -1,4 +1,4 @@
-"""Monitoring reports over the ingest outputs and the dead-letter table."""
+"""Monitoring reports over the ingest outputs, the dead letters, the rollup rules and the interval store."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import columns as C
 from eventide.operators import ingest as ops
+from eventide.operators import rollup as R
 
 
 def validation_error_counts(staged: DataFrame) -> DataFrame:
@@ -80,3 +81,52 @@ def dead_letter_recheck(dead_letters: DataFrame) -> DataFrame:
     return checked.select(
         "message_id", "stored_error", "format", F.col("event.id").alias("event_id"), F.col("error").alias("current_error")
     )
+
+
+def rule_coverage(event_rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rollup rule, the distinct stored events of its type: all of them, those whose attribute holds
+    a number, those whose attribute holds anything else or nothing, and those without the attribute. A
+    repeated key takes its last element. Rules that match nothing show zeros."""
+    rules = rules.select("event_type", "func", "attribute").distinct()
+    per_type = rules.groupBy("event_type").agg(F.collect_set("attribute").alias("_names"))
+    few = per_type.count() <= R.RULES_BROADCAST_LIMIT
+    lookup = R.array_lookup("attributes")
+
+    def outcome(name):
+        value = lookup(name)
+        found = F.when(value.isNull(), "missing").when(C.numeric_value(value).isNull(), "not_numeric").otherwise("used")
+        return F.struct(name.alias("attribute"), found.alias("_outcome"))
+
+    found = (
+        event_rows.join(F.broadcast(per_type) if few else per_type, F.col("type") == F.col("event_type"))
+        .select("event_type", "id", F.inline(F.transform("_names", outcome)))
+        .groupBy("event_type", "attribute", "id")
+        .agg(*[F.max(F.col("_outcome") == o).alias(o) for o in ("used", "not_numeric", "missing")])
+        .groupBy("event_type", "attribute")
+        .agg(F.count("*").alias("events"), *[F.count_if(o).alias(o) for o in ("used", "not_numeric", "missing")])
+    )
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("events", "used", "not_numeric", "missing")]
+    return rules.join(found, ["event_type", "attribute"], "left").select("event_type", "func", "attribute", *counts)
+
+
+def audit_rollups(event_rows: DataFrame, rules: DataFrame, partials: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The interval store against the event table, per series and UTC day: the value that the stored
+    events give, the value stored, and whether it is 'missing', 'extra', 'different' or 'equal' (both NaN,
+    or within ``tolerance`` of the larger one)."""
+    measured = R.measurements(R.unique_events(event_rows), R.normalize_rollup_rules(rules), lookup=R.array_lookup("attributes"))
+
+    def daily(rows: DataFrame, side: str) -> DataFrame:
+        merged = R.merged_series(rows.withColumn("day", F.to_date("interval_ts")), ["name", "day"])
+        return merged.withColumnRenamed("value", side)
+
+    expected, stored = F.col("expected"), F.col("stored")
+    finite = [~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))) for c in (expected, stored)]
+    close = finite[0] & finite[1] & (F.abs(expected - stored) <= tolerance * F.greatest(F.abs(expected), F.abs(stored)))
+    status = (
+        F.when(stored.isNull(), "missing")
+        .when(expected.isNull(), "extra")
+        .when((expected == stored) | close, "equal")
+        .otherwise("different")
+    )
+    both = daily(measured, "expected").join(daily(partials, "stored"), ["name", "day"], "full")
+    return both.select("name", "day", "expected", "stored", status.alias("status"))

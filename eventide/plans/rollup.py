@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventide.operators import rollup as R
+from eventide.schemas import INTERVAL
 from eventide.sources import tables
 
 
@@ -39,8 +39,31 @@ def rollup_batch(
     normalized = R.normalize_rollup_rules(rules)
     events = tables.read_events(messages)
     tables.write_intervals(partial_rows(events, normalized), intervals_path, batch_id)
-    written = spark.read.parquet(intervals_path).where(F.col("batch") == str(batch_id))
-    return merged_batch(written.select("name", "interval_ts", "value"))
+    return merged_batch(tables.read_batch(spark, intervals_path, batch_id, INTERVAL))
+
+
+def rollup_new_messages(spark: SparkSession, topic: str, rules: DataFrame, intervals_path: str, run_id: str) -> DataFrame:
+    """Roll up the message batches of a folder topic that no earlier run has taken, and return the merged
+    rows of this run.
+
+    Which batches a run takes is recorded beside the store before it writes. A run that failed is repeated
+    under its ``run_id`` and takes the same ones; a finished run adds nothing."""
+    record = f"{intervals_path.rstrip('/')}_runs"
+    taken_by_run, finished = f"{record}/run={run_id}/batches", f"{record}/run={run_id}/_finished"
+    if tables.read_marker(spark, finished) is None:
+        mine = tables.read_marker(spark, taken_by_run)
+        if mine is None:
+            taken = set()
+            if tables.path_exists(spark, record):
+                taken = {r["value"] for r in spark.read.text(record).collect()}
+            new = sorted(set(tables.list_partition_values(spark, topic, "batch")) - taken)
+            mine = "\n".join(new)
+            tables.write_marker(spark, taken_by_run, mine)
+        folders = [f"{topic.rstrip('/')}/batch={b}" for b in mine.split("\n") if b]
+        if folders:
+            rollup_batch(spark, tables.read_messages(spark, folders), rules, intervals_path, run_id)
+        tables.write_marker(spark, finished)
+    return merged_batch(tables.read_batch(spark, intervals_path, run_id, INTERVAL))
 
 
 def backfill_rollups_from_table(
@@ -51,19 +74,22 @@ def backfill_rollups_from_table(
     end,
     intervals_path: str | None = None,
     batch_id: str | None = None,
+    series: Column | None = None,
 ) -> DataFrame:
     """Recompute per-minute rollups for a time range from the stored event table (e.g. after a rule
     was added) without replaying the bus. Rows sharing an id count once. Both bounds are required and
     inclusive; on a day-partitioned table only the partitions in range are read. When a store path is
-    given the results are appended to it as partial rows of ``batch_id``."""
+    given the results are appended to it as partial rows of ``batch_id``. A store that already holds some of
+    the series would count them twice: ``series``, a condition on ``name``, says which ones to compute, for
+    example those of a new rule."""
     normalized = R.normalize_rollup_rules(rules)
     scanned = tables.scan_table(event_rows, "timestamp", start, end)
-    unique = scanned.select("id", "type", "customer", "timestamp", "attributes").dropDuplicates(["id"])
-    meas = R.measurements(unique, normalized, lookup=R.array_lookup("attributes"))
+    meas = R.measurements(R.unique_events(scanned), normalized, lookup=R.array_lookup("attributes"))
+    if series is not None:
+        meas = meas.where(series)
     merged = R.merged_series(meas)
     if intervals_path is None:
         return merged
     batch_id = batch_id or f"backfill-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}"
     tables.write_intervals(merged, intervals_path, batch_id)
-    written = spark.read.parquet(intervals_path).where(F.col("batch") == str(batch_id))
-    return merged_batch(written.select("name", "interval_ts", "value"))
+    return merged_batch(tables.read_batch(spark, intervals_path, batch_id, INTERVAL))

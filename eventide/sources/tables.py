@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructField, StructType
 
 from eventide.schemas import (
     DEAD_LETTER_COLUMNS,
@@ -62,11 +62,30 @@ def delete_partition(spark: SparkSession, table: str, column: str, value: str) -
     fs.delete(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{column}={value}"), True)
 
 
-# Marker file a sink leaves at the root of each day-partitioned table it writes; retention only ever
-# deletes partitions of tables that carry it.
+# Marker file a sink leaves at the root of each day-partitioned table it writes: the schema written last.
+# Retention only ever deletes partitions of tables that carry it.
 TABLE_MARKER = "_eventide_table"
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, replacing one that is there."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, null when there is none."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -74,10 +93,10 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    fs, _ = _fs_path(df.sparkSession, path)
-    marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{TABLE_MARKER}")
-    if not fs.exists(marker):
-        fs.create(marker, False).close()
+    marker = f"{path.rstrip('/')}/{TABLE_MARKER}"
+    schema = df.drop(*partition_by).schema.json()
+    if read_marker(df.sparkSession, marker) != schema:
+        write_marker(df.sparkSession, marker, schema)
 
 
 def _utc_day(ts: Column) -> Column:
@@ -87,7 +106,7 @@ def _utc_day(ts: Column) -> Column:
 # Sources -------------------------------------------------------------------------------------------
 
 
-def read_messages(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None):
+def read_messages(spark: SparkSession, path: str | list[str], stream: bool = False, max_files_per_trigger: int | None = None):
     """Raw bus messages with the fixed MESSAGE schema, as a batch or a stream; nothing is decoded,
     filtered or deduplicated. Nested folders (one per published batch) are read recursively."""
     reader = spark.readStream if stream else spark.read
@@ -108,12 +127,25 @@ def read_events(messages: DataFrame) -> DataFrame:
     return decoded.select(*event_columns("event"), F.col("publish_time"))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A day-partitioned table written by this library, without its batch bookkeeping column."""
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A day-partitioned table written by this library, without its batch bookkeeping column. With a
+    ``schema``, fields that older files lack are null, nested ones included."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("day", DateType())]))
+    df = reader.parquet(path)
     return df.drop("batch") if "batch" in df.columns else df
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType) -> DataFrame:
+    """The rows one batch added to a day-partitioned table; other batches' folders are not listed."""
+    pattern = f"{path.rstrip('/')}/day=*/batch={batch_id}"
+    fs, p = _fs_path(spark, pattern)
+    if not fs.globStatus(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(pattern)
+
+
 # Sinks ---------------------------------------------------------------------------------------------
 
 
@@ -172,6 +204,12 @@ def write_intervals(partials: DataFrame, path: str, batch_id: str) -> None:
         F.col("value").cast("double").alias("value"),
         F.current_timestamp().alias("insert_ts"),
     )
+    store_intervals(out, path, batch_id)
+
+
+def store_intervals(rows: DataFrame, path: str, batch_id: str) -> None:
+    """Add rows that already have their insert_id and insert_ts to the interval store."""
+    out = rows.select(*INTERVAL_COLUMNS)
     out = out.withColumn("day", _utc_day(F.col("interval_ts"))).withColumn("batch", F.lit(str(batch_id)))
     out = out.repartitionByRange("day", "name", "interval_ts").sortWithinPartitions("day", "name", "interval_ts")
     _write_partitioned(out, path, ["day", "batch"])
@@ -282,22 +320,71 @@ def check_evolution(existing: StructType, incoming: StructType) -> list[str]:
     return problems
 
 
+def check_append(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> None:
+    """Refuse a batch with this schema if the table at ``path`` can't take it. The files' schemas are read
+    only when the last batch had another schema."""
+    if not path_exists(spark, path):
+        return
+    columns = StructType([f for f in schema.fields if f.name not in partition_by])
+    if read_marker(spark, f"{path.rstrip('/')}/{TABLE_MARKER}") == columns.json():
+        return
+    # Merged over all files: a column that a later batch added counts too.
+    existing = spark.read.option("mergeSchema", "true").parquet(path).drop("batch", *partition_by)
+    problems = check_evolution(existing.schema, columns)
+    if problems:
+        raise SchemaChangeRefused("; ".join(problems))
+
+
 def append_evolving(spark: SparkSession, batch: DataFrame, path: str, batch_id: str,
                     partition_by: list[str] | None = None) -> DataFrame:
     """Append a batch whose schema may add columns or relax required ones; refuse any other change
     before anything is written. Returns the table read back with the merged schema."""
-    if path_exists(spark, path):
-        # Merged over all files: a column that a later batch added counts too.
-        existing = spark.read.option("mergeSchema", "true").parquet(path)
-        existing_schema = StructType([f for f in existing.schema.fields if f.name != "batch"])
-        problems = check_evolution(existing_schema, batch.schema)
-        if problems:
-            raise SchemaChangeRefused("; ".join(problems))
+    check_append(spark, path, batch.schema, partition_by or [])
     out = batch.withColumn("batch", F.lit(str(batch_id)))
     _write_partitioned(out, path, (partition_by or []) + ["batch"])
     return spark.read.option("mergeSchema", "true").parquet(path).drop("batch")
 
 
+# Rewriting ------------------------------------------------------------------------------------------
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, run_id: str) -> None:
+    """Replace the ``touched`` (day, batch) partitions of a table by ``rows``, which name their partition;
+    all other partitions stay as they are.
+
+    The new rows are first written whole beside the table. A run that stops later is finished from them by
+    ``finish_replacements``, so no row is lost or doubled."""
+    staging = f"{path.rstrip('/')}_rewrites/run={run_id}"
+    rows.write.mode("overwrite").parquet(f"{staging}/rows")
+    touched.select("day", "batch").distinct().write.mode("overwrite").parquet(f"{staging}/touched")
+    write_marker(spark, f"{staging}/{PENDING_MARKER}", "pending")
+    finish_replacements(spark, path)
+
+
+PENDING_MARKER = "_state"
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Put the rewritten partitions of every unfinished run in place. Call it before reading rows that are
+    to be rewritten."""
+    root = f"{path.rstrip('/')}_rewrites"
+    for run in sorted(list_partition_values(spark, root, "run")):
+        marker = f"{root}/run={run}/{PENDING_MARKER}"
+        if read_marker(spark, marker) != "pending":
+            continue
+        rows = spark.read.parquet(f"{root}/run={run}/rows")
+        touched = spark.read.parquet(f"{root}/run={run}/touched")
+        rows.repartitionByRange("day", "batch").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("day", "batch").parquet(path)
+        # Spark replaces only partitions that get rows; those left without any are overwritten one by one.
+        emptied = touched.join(rows.select("day", "batch").distinct(), ["day", "batch"], "left_anti")
+        nothing = rows.drop("day", "batch").limit(0)
+        for part in emptied.collect():
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={part['day']}/batch={part['batch']}")
+        write_marker(spark, marker, "done")
+
+
 def export_avro(df: DataFrame, path: str, shards: int = 100) -> str:
     """Write a table as at most ``shards`` Avro files. Returns the format name that worked."""
     out = df.repartition(shards)
