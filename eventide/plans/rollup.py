@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventide.operators import rollup as R
-from eventide.schemas import INTERVAL
+from eventide.schemas import INTERVAL, MESSAGE
 from eventide.sources import tables
 
 
@@ -61,7 +61,7 @@ def rollup_new_messages(spark: SparkSession, topic: str, rules: DataFrame, inter
             tables.write_marker(spark, taken_by_run, mine)
         folders = [f"{topic.rstrip('/')}/batch={b}" for b in mine.split("\n") if b]
         if folders:
-            rollup_batch(spark, tables.read_messages(spark, folders), rules, intervals_path, run_id)
+            rollup_batch(spark, spark.read.schema(MESSAGE).parquet(*folders), rules, intervals_path, run_id)
         tables.write_marker(spark, finished)
     return merged_batch(tables.read_batch(spark, intervals_path, run_id, INTERVAL))
 

@@ -29,6 +29,8 @@ CASES = [
     ("list_series", Q.LIST_SERIES_SQL),
     ("daily_peak_minute", Q.DAILY_PEAK_MINUTE_SQL),
     ("series_freshness", Q.SERIES_FRESHNESS_SQL),
+    ("rule_coverage", Q.RULE_COVERAGE_SQL),
+    ("compact_interval_store", Q.COMPACT_INTERVAL_STORE_SQL),
 ]
 
 
