@@ -56,35 +56,36 @@ def cacheable_requests(accepted: DataFrame, min_age: dt.timedelta = DEFAULT_MIN_
     return accepted.withColumn("cacheable", cacheable_column(at, min_age))
 
 
-def _join_requests(partials: DataFrame, requests: DataFrame) -> DataFrame:
-    """Partial rows of each request's series inside its range (both ends inclusive).
-
-    A request table within ``REQUESTS_BROADCAST_LIMIT`` rows is broadcast and the partial rows are
-    joined where they lie. A larger one is joined with a shuffle on (name, UTC day): each request is
-    expanded to the days its range covers, so the rows of one hot series spread over many tasks instead
-    of meeting in one."""
-    # The overall range of the batch bounds the scan: day partitions and row groups outside every
-    # request are skipped before the join.
+def _in_batch_range(partials: DataFrame, requests: DataFrame) -> DataFrame:
+    """Partial rows inside the overall range of a batch: day partitions and row groups outside every
+    request are skipped."""
     # Collected as microseconds: a local Python time would be ambiguous when clocks change.
     lo, hi = requests.agg(F.unix_micros(F.min("start_ts")), F.unix_micros(F.max("end_ts"))).first()
-    p = partials
-    if lo is not None and hi is not None:
-        lo_c, hi_c = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
-        if "day" in partials.columns:
-            p = p.where(F.col("day").between(F.to_date(lo_c), F.to_date(hi_c)))
-        p = p.where(F.col("interval_ts").between(lo_c, hi_c))
-    in_range = (F.col("interval_ts") >= F.col("start_ts")) & (F.col("interval_ts") <= F.col("end_ts"))
-    if "read_timestamp" in requests.columns:  # each request sees only rows committed by its read time
-        p = p.select("name", "interval_ts", "value", "insert_ts")
-        in_range = in_range & (F.col("insert_ts") <= F.col("read_timestamp"))
-    else:
-        p = p.select("name", "interval_ts", "value")
-    if requests.count() <= REQUESTS_BROADCAST_LIMIT:
-        right = F.broadcast(requests)
-        return p.join(right, (p["name"] == right["_name"]) & in_range, "inner")
-    days = requests.withColumn("_day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))))
-    p = p.withColumn("_pday", F.to_date("interval_ts"))
-    joined = p.join(days, (p["name"] == days["_name"]) & (p["_pday"] == days["_day"]) & in_range, "inner")
+    if lo is None or hi is None:
+        return partials
+    lo_c, hi_c = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+    if "day" in partials.columns:
+        partials = partials.where(F.col("day").between(F.to_date(lo_c), F.to_date(hi_c)))
+    return partials.where(F.col("interval_ts").between(lo_c, hi_c))
+
+
+def _join_requests(rows: DataFrame, requests: DataFrame, few: bool, condition: Column | None = None) -> DataFrame:
+    """Rows of each request's series inside its range (both ends inclusive) that meet ``condition``.
+
+    A ``few`` requests are broadcast and the rows are joined where they lie. A larger batch is joined with
+    a shuffle on (name, UTC day): each request is expanded to the days of its range that hold rows, so the
+    rows of one hot series spread over many tasks instead of meeting in one."""
+    matches = (F.col("interval_ts") >= F.col("start_ts")) & (F.col("interval_ts") <= F.col("end_ts"))
+    if condition is not None:
+        matches = matches & condition
+    if few:
+        return rows.join(F.broadcast(requests), (F.col("name") == F.col("_name")) & matches)
+    first, last = rows.agg(F.min(F.to_date("interval_ts")), F.max(F.to_date("interval_ts"))).first()
+    from_day, to_day = F.greatest(F.to_date("start_ts"), F.lit(first)), F.least(F.to_date("end_ts"), F.lit(last))
+    days = requests.where(from_day <= to_day).withColumn("_day", F.explode(F.sequence(from_day, to_day)))
+    joined = rows.withColumn("_pday", F.to_date("interval_ts")).join(
+        days, (F.col("name") == F.col("_name")) & (F.col("_pday") == F.col("_day")) & matches
+    )
     return joined.drop("_day", "_pday")
 
 
@@ -95,17 +96,71 @@ def _request_columns(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", F.col("name").alias("_name"), *columns)
 
 
-def live_answers(partials: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Bucket values of every accepted request, computed from the partial rows: merge each request's
-    minutes with the series' function, then apply the request's function per bucket in its zone."""
-    joined = _join_requests(partials, _request_columns(accepted))
-    merged = S.merged_minutes(
-        joined, keys=["request_id", "time_zone", "granularity", "function"]
-    )
+def answers_as_of(partials: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Bucket values of every accepted request over the rows committed by its own ``read_timestamp``. The
+    requests see different rows, so each merges its own minutes."""
+    requests = _request_columns(accepted)
+    rows = _in_batch_range(partials, requests).select("name", "interval_ts", "value", "insert_ts")
+    few = requests.count() <= REQUESTS_BROADCAST_LIMIT
+    joined = _join_requests(rows, requests, few, F.col("insert_ts") <= F.col("read_timestamp"))
+    merged = S.merged_minutes(joined, keys=["request_id", "time_zone", "granularity", "function"])
     bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"))
     return S.bucket_values(merged, ["request_id"], bucket, S.function_column(F.col("function")))
 
 
+def live_answers(partials: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Bucket values of every accepted request, computed from the partial rows.
+
+    Requests share work: each series minute is merged once, and once more summed up per local day of each
+    requested zone. Buckets of a day or longer take the days well inside the range from those sums, and
+    only the days near its ends from the minutes. Minute and hour buckets take the minutes."""
+    requests = _request_columns(accepted)
+    few = requests.count() <= REQUESTS_BROADCAST_LIMIT
+    names = requests.select(F.col("_name").alias("name")).distinct()
+    rows = _in_batch_range(partials, requests).join(F.broadcast(names) if few else names, "name", "left_semi")
+    minutes = S.merged_minutes(rows.select("name", "interval_ts", "value"))
+
+    # Two days from either end a local day is whole, whatever the clocks did.
+    by_day = ~F.col("granularity").isin("GRAN_MINUTE", "GRAN_HOUR")
+    first_whole = F.date_add(F.to_date(F.from_utc_timestamp("start_ts", F.col("time_zone"))), 2)
+    last_whole = F.date_sub(F.to_date(F.from_utc_timestamp("end_ts", F.col("time_zone"))), 2)
+    requests = requests.withColumns({"_from": F.when(by_day, first_whole), "_to": F.when(by_day, last_whole)})
+
+    local_day = F.to_date(F.from_utc_timestamp("interval_ts", F.col("time_zone")))
+    near_ends = (F.col("interval_ts") < F.col("start_ts") + F.expr("INTERVAL 4 DAYS")) | (
+        F.col("interval_ts") > F.col("end_ts") - F.expr("INTERVAL 4 DAYS")
+    )
+    single = F.col("_from").isNull() | (near_ends & ~local_day.between(F.col("_from"), F.col("_to")))
+    keys = ["request_id", "name", "function"]
+    value = F.col("value")
+    from_minutes = _join_requests(minutes, requests, few, single).select(
+        *keys,
+        cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity")).alias("bucket_start"),
+        value.alias("_sum"), value.alias("_min"), value.alias("_max"), F.lit(1).cast("long").alias("_n"),
+        F.isnan(value).alias("_nan"),
+    )
+
+    long = requests.where(F.col("_from") <= F.col("_to"))
+    zones = long.select(F.col("_name").alias("name"), "time_zone").distinct()
+    days = (
+        minutes.join(F.broadcast(zones) if few else zones, "name")
+        .groupBy("name", F.col("time_zone").alias("_zone"), local_day.alias("_day"))
+        .agg(*S._stats())
+    )
+    inside = (F.col("name") == F.col("_name")) & (F.col("_zone") == F.col("time_zone")) & F.col("_day").between(F.col("_from"), F.col("_to"))
+    from_days = days.join(F.broadcast(long) if few else long, inside).select(
+        *keys,
+        cal.date_bucket_start(F.col("_day"), F.col("time_zone"), F.col("granularity")).alias("bucket_start"),
+        "_sum", "_min", "_max", "_n", "_nan",
+    )
+    return (
+        from_minutes.unionByName(from_days)
+        .groupBy("request_id", "bucket_start", S.function_column(F.col("function")).alias("_func"))
+        .agg(*S._combined_stats())
+        .select("request_id", "bucket_start", S._pick(F.col("_func")).alias("value"))
+    )
+
+
 def answer_series_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame) -> DataFrame:
     """Answer a batch of requests: rejected ones give one row with their error, accepted ones their
     bucket values (no rows when the series has no data in range). Every partial row counts."""
@@ -128,7 +183,7 @@ def serve_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame
     accepted = checked.where(F.col("error").isNull()).withColumn(
         "read_timestamp", F.col("requested_at") - _interval(READ_STALENESS)
     )
-    packed = S.pack_intervals(live_answers(partials, accepted), "request_id")
+    packed = S.pack_intervals(answers_as_of(partials, accepted), "request_id")
     return accepted.select("request_id", "read_timestamp").join(packed, "request_id", "left").select(
         "request_id",
         F.coalesce("timestamps", F.array().cast("array<bigint>")).alias("timestamps"),
@@ -224,7 +279,8 @@ def answers_with_settled(
     hits = hits.select("request_id", "bucket_start", "value")
 
     # Live buckets: everything not served from storage.
-    joined = _join_requests(partials, _request_columns(accepted))
+    rows = _in_batch_range(partials, accepted).select("name", "interval_ts", "value")
+    joined = _join_requests(rows, _request_columns(accepted), accepted.count() <= REQUESTS_BROADCAST_LIMIT)
     merged = S.merged_minutes(joined, keys=["request_id", "time_zone", "granularity", "function"])
     bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"))
     merged = merged.withColumn("_bucket", bucket)

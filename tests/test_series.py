@@ -336,6 +336,24 @@ def test_large_request_batches_join_by_day_with_the_same_answers(spark, sf001, m
         assert shuffled[k][1] == e and same(shuffled[k][0], v)
 
 
+def test_served_requests_are_answers_over_the_rows_committed_by_then(spark, sf001):
+    partials = spark.read.parquet(f"{sf001}/interval_partials.parquet")
+    requests = spark.read.parquet(f"{sf001}/series_requests.parquet")
+    served = {r["request_id"]: r for r in Q.serve_requests(spark, requests, partials).collect()}
+    accepted = Q.validate_series_requests(spark, requests).where("error IS NULL")
+    assert set(served) == {r[0] for r in accepted.select("request_id").collect()}
+    # The requests whose read time falls among the commits, one at a time.
+    last = partials.agg({"insert_ts": "max"}).first()[0]
+    some = [i for i, r in sorted(served.items()) if r["values"] and r["read_timestamp"] < last][:5]
+    some += [i for i, r in sorted(served.items()) if len(r["values"]) > 3][:3]
+    for i in some:
+        one = requests.where(f"request_id = {i}")
+        seen = partials.where(partials["insert_ts"] <= served[i]["read_timestamp"])
+        want = Q.answer_series_requests(spark, one, seen).orderBy("bucket_start").collect()
+        assert served[i]["timestamps"] == [int(r["bucket_start"].timestamp()) for r in want]
+        assert all(same(a, r["value"]) for a, r in zip(served[i]["values"], want))
+
+
 def py_next_bucket(start_utc: dt.datetime, zone: str, gran: str) -> dt.datetime:
     z = ZoneInfo(zone)
     d = start_utc.astimezone(z).date()
