@@ -372,8 +372,7 @@ def read_intervals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events read back from the republished topic of an ingest run, with their arrival time."""
     _start(spark)
-    outputs, result = _ingest(spark, tables_dir, "read-events")
-    result.count()
+    outputs, _ = _ingest(spark, tables_dir, "read-events")
     return tables.read_events(tables.read_messages(spark, outputs.republished))
 
 
@@ -453,8 +452,7 @@ def late_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest_then_rollup(spark, tables_dir, rules, purpose):
-    outputs, result = _ingest(spark, tables_dir, purpose)
-    result.count()
+    outputs, _ = _ingest(spark, tables_dir, purpose)
     store = f"{outputs.root}/intervals"
     merged = run_rollup(spark, tables.read_messages(spark, outputs.republished), rules, store, batch_id="rollup-1")
     return store, merged
@@ -866,8 +864,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.streaming.jobs import StreamFolders, start_rollup_stream
 
     _start(spark)
-    outputs, result = _ingest(spark, tables_dir, "rollup-stream")
-    result.count()
+    outputs, _ = _ingest(spark, tables_dir, "rollup-stream")
     store = f"{outputs.root}/intervals"
     rules = R.normalize_rollup_rules(_rules(spark, tables_dir))
     query = start_rollup_stream(

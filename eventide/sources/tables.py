@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructField, StructType
@@ -393,7 +394,7 @@ def export_avro(df: DataFrame, path: str, shards: int = 100) -> str:
         try:
             out.write.mode("overwrite").format(fmt).save(path)
             return fmt
-        except Exception as exc:  # the short name needs the external module to be registered
+        except AnalysisException as exc:  # the short name needs the external module to be registered
             last_error = exc
     raise RuntimeError(f"no Avro writer available: {last_error}")
 
