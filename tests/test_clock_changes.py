@@ -1,6 +1,5 @@
 """Instants near clock changes: hour buckets, time zone ids, and scan bounds on a driver outside UTC."""
 
-import datetime as dt
 import os
 import time
 
