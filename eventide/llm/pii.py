@@ -37,6 +37,9 @@ SEPARATORS = str.maketrans("", "", " ().+-")
 LONGEST = 16
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
 WRITTEN_AT = re.compile(r"[\[({<]\s?at\s?[\])}>]|\sat\s(?=[^\n@]{1,60}\sdot\s)", re.IGNORECASE)
+#: An "at" or "dot", in brackets or not, at the end and at the beginning of a line.
+LINE_END_MARK = re.compile(r"(?<![A-Za-z])(?:at|dot)\s?[\])}>]?\Z", re.IGNORECASE)
+LINE_START_MARK = re.compile(r"[\[({<]?\s?(?:at|dot)(?![A-Za-z])", re.IGNORECASE)
 #: Characters around a possible span that are looked at as well.
 CONTEXT = 60
 
@@ -74,12 +77,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def span_features(text: str, start: int, end: int) -> list[str]:
-    """What the random field sees of a candidate: its whole shape and what stands around it."""
-    span = text[start:end]
+    """What the random field sees of a candidate: its whole shape and what stands around it. Between words,
+    capitals and the kind and amount of white space make no difference."""
+    span = text[start:end].lower()
+    if re.search("[a-z]", span):
+        span = " ".join(span.split())
     digits = "".join(filter(str.isdigit, span))
-    shape = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), re.sub(r"(?!at\b|dot\b)[a-z]+", "a", span.lower()))
+    shape = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), re.sub(r"(?!at\b|dot\b)[a-z]+", "a", span))
     before, after = text[start - 1 : start], text[end : end + 1]
-    written = bool(re.search(r"\bat\b", span, re.IGNORECASE))
+    written = bool(re.search(r"\bat\b", span))
     return [
         "any",
         f"shape {shape[:60]}",
@@ -88,13 +94,14 @@ def span_features(text: str, start: int, end: int) -> list[str]:
         f"before {'9' if before.isdigit() else 'a' if before.isalpha() else before.strip() or ' '}",
         f"after {'9' if after.isdigit() else 'a' if after.isalpha() else after.strip() or ' '}",
         f"check {13 < len(digits) < 20 and luhn(digits)}",
-        f"at {written} dot {bool(re.search(r'[.]|dot', span[-9:], re.IGNORECASE))} letters {bool(re.search('[a-z]', span))}",
+        f"at {written} dot {bool(re.search(r'[.]|dot', span[-9:]))} letters {bool(re.search('[a-z]', span))}",
     ]
 
 
 def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]]]:
     """Number of tokens, and (first token, token after, start, end) of every span that could be personal
-    data: at least seven digits and no letters, or an "at" between words."""
+    data: at least seven digits and no letters, or an "at" between words. No span goes on in another line,
+    except where the line breaks beside an "at" or "dot"."""
     tokens = [m.span() for m in TOKEN.finditer(text)]
     found = []
     for i, (start, _) in enumerate(tokens):
@@ -104,8 +111,10 @@ def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]]]:
         for j in range(i, min(i + LONGEST, len(tokens))):
             a, b = tokens[j]
             token = text[a:b]
-            if "\n" in text[tokens[j - 1][1] : a] and j > i:
-                break
+            if j > i and (breaks := text.count("\n", tokens[j - 1][1], a)):
+                beside = LINE_END_MARK.search(text, start, tokens[j - 1][1]) or LINE_START_MARK.match(text, a)
+                if breaks > 1 or not beside:
+                    break
             digits += len(token) if token.isdigit() else 0
             written |= j > i and token.lower() == "at" and letters
             letters |= token[0].isalpha()
@@ -229,9 +238,7 @@ def personal_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list
     fixed = pattern_spans(text or "")
     added: list[Span] = []
     if text:
-        seeds = [m.span() for m in NUMERIC.finditer(text)]
-        if " at " in text or re.search(r"[\[({<]\s?at", text, re.IGNORECASE):
-            seeds += [m.span() for m in WRITTEN_AT.finditer(text)]
+        seeds = [m.span() for pattern in (NUMERIC, WRITTEN_AT) for m in pattern.finditer(text)]
         taken = [(a, b) for a, b, _ in fixed]
         windows: list[list[int]] = []
         for start, end in sorted(seeds):

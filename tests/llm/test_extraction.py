@@ -54,6 +54,20 @@ def test_random_field_finds_held_out_forms_and_leaves_other_numbers():
     assert right > 10 * (wrong + missed)
 
 
+def test_written_addresses_in_any_case_and_white_space():
+    # Made-up addresses in a German sentence, which has no other "at".
+    model = pii.trained_model()
+    address = "jane AT example DOT com"
+    spaced = [address.replace(" ", space) for space in ("\u00a0", "\t", "  ")]
+    broken = [address.replace(f" {word}", f"\n{word}") for word in ("AT", "example", "DOT", "com")]
+    for written in (address, address.lower(), address.upper(), *spaced, *broken):
+        text = f"Bitte schreiben Sie an {written} wenn Sie Fragen haben."
+        assert pii.personal_spans(text, model) == ([], [(23, 23 + len(written), 0)]), text
+        assert pii.redacted(text, model) == "Bitte schreiben Sie an [EMAIL] wenn Sie Fragen haben."
+    apart = "Bitte schreiben Sie an jane\n\nat example dot com"
+    assert not [s for s in pii.personal_spans(apart, model)[1] if s[0] < apart.index("\n")]
+
+
 def test_redact_keeps_everything_else(spark):
     text = "Mail jo@example.org or +1 (212) 555-0147, order 12."
     df = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, "", 0), (4, "plain " * 30_000, 0)], "id int, text string, spans int")
