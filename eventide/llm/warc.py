@@ -113,6 +113,9 @@ def _candidates(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
                 text = text.as_buffer()
                 head = bytes(text[: 1 << 16])
                 end = head.find(HEADER_END.encode())
+                if end < 0 and text.size > len(head):  # a header as long as this is rare
+                    head = bytes(text)
+                    end = head.find(HEADER_END.encode())
                 length = LENGTH.search(head, 0, end + 2) if end >= 0 else None
                 number += expected is not None and expected != at or expected is None and at > 0
                 expected = at + end + 8 + int(length[1]) + len(MAGIC) if length else None

@@ -131,3 +131,10 @@ def test_archives_round_trip_with_misleading_payloads(spark, workdir):
         assert (row.url, row.payload_digest, row.payload_bytes) == (url, hashlib.sha1(payload).hexdigest(), len(payload))
         assert (row.record_type, row.refers_to) == (("revisit", str(last[html])) if revisit else ("response", None))
         assert row.payload is None if revisit else bytes(row.payload) == payload
+
+
+def test_archives_keep_pages_after_a_long_url(spark, workdir):
+    rows = [(1, "http://x/1", "one"), (2, "data:text/html," + "a" * 100_000, "two"), (3, "http://x/3", "three"), (4, None, "four")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{workdir}/archives")
+    found = warc.archived_pages(warc.read_archives(spark, f"{workdir}/archives")).collect()
+    assert sorted((int(r.id), r.url, bytes(r.payload).decode()) for r in found) == rows
