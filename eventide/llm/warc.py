@@ -36,10 +36,11 @@ def write_archives(
     A record's block is an HTTP response with the payload as its body. Of pages with equal payloads of at
     least ``revisit_from`` bytes, that with the largest id is a response; the others are revisit records,
     which hold the HTTP header only and refer to it. A null payload is an empty one; a null url is left
-    out, and line breaks in urls become spaces.
+    out, and line breaks in urls become spaces. A null id is written as an empty one, which reads back as
+    null; a page without an id is always a response.
     """
     rows = pages.select(
-        F.col(id_col).cast("string").alias("id"),
+        F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
         F.col(id_col).alias("order"),
         F.regexp_replace(F.col(url_col), r"[\r\n]+", " ").alias("url"),
         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
@@ -226,8 +227,8 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """Page records as ``id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes``
-    and ``payload``. Digest and size are taken from a response's payload itself; a revisit, whose payload
+    """Page records as ``id`` (null if empty), ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
+    ``payload_bytes`` and ``payload``. Digest and size are taken from a response's payload itself; a revisit, whose payload
     is null, states those of the page that it refers to."""
     http = F.substring_index(F.col("block").cast("string"), HEADER_END, 1)
     header, kind = F.col("headers"), F.col("headers")["warc-type"]
@@ -235,7 +236,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     begin = F.octet_length(http) + len(HEADER_END) + 1
     stated = F.regexp_extract(http, r"(?i)\r\nContent-Length: ([0-9]+)", 1).try_cast("bigint")
     rows = records.where(kind.isin("response", "revisit")).select(
-        named("warc-record-id").alias("id"),
+        F.nullif(named("warc-record-id"), F.lit("")).alias("id"),
         header["warc-target-uri"].alias("url"),
         kind.alias("record_type"),
         F.nullif(named("warc-refers-to"), F.lit("")).alias("refers_to"),

@@ -138,3 +138,12 @@ def test_archives_keep_pages_after_a_long_url(spark, workdir):
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{workdir}/archives")
     found = warc.archived_pages(warc.read_archives(spark, f"{workdir}/archives")).collect()
     assert sorted((int(r.id), r.url, bytes(r.payload).decode()) for r in found) == rows
+
+
+def test_archives_keep_pages_without_an_id(spark, workdir):
+    same = "x" * 1500
+    rows = [(1, "http://x/1", "one"), (None, "http://x/2", "two"), (None, "http://x/3", same), (4, "http://x/4", same), (5, "http://x/5", "five")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{workdir}/archives")
+    found = warc.archived_pages(warc.read_archives(spark, f"{workdir}/archives")).collect()
+    read = [(r.id and int(r.id), r.url, bytes(r.payload).decode()) for r in found]
+    assert sorted(read, key=lambda r: r[1]) == rows
