@@ -7,6 +7,7 @@ the text is undecided.
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -14,7 +15,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import with_text_columns
@@ -80,6 +81,20 @@ class LanguageModel:
         return ranked[0][1], margin / (margin + self.narrow)
 
 
+def _spread_words(rows: DataFrame, length: int, texts: int = 10) -> DataFrame:
+    """``lang`` and ``words``: of each language's ``texts`` texts with the smallest hashes, words drawn from the
+    whole text (always the same ones), in at most ``length`` characters."""
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    chosen = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts)
+
+    def spread(text: str) -> str:
+        words = WORDS.findall(text)
+        count = min(len(words), 1 + len(words) * length // len(text))
+        return " ".join(random.Random(0).sample(words, count))[:length]
+
+    return with_text_columns(chosen, "text", "words string", lambda: lambda found: [pa.array(map(spread, found), pa.string())])
+
+
 def fit_language_model(
     labelled: DataFrame,
     text_col: str = "text",
@@ -90,20 +105,28 @@ def fit_language_model(
     """Build the dictionaries from about ``sample_bytes`` of text for every language of ``labelled``.
 
     The sample is the texts with the smallest hashes, so it doesn't depend on the order of rows; texts
-    longer than a tenth of it are left out of it. Rows without text or language don't count. Only the
-    sample reaches the driver. The commonest words come last in a dictionary, where they are cheapest.
+    longer than a tenth of it are left out of it, unless a language would get no words without them: then
+    words from all over its texts are taken. Rows without text or language don't count. Only the sample
+    reaches the driver. The commonest words come last in a dictionary, where they are cheapest.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & F.octet_length("text").between(1, sample_bytes // 10)
+    longest = sample_bytes // 10
+    given = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang").isNotNull() & (F.octet_length("text") > 0)
     )
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    size = F.octet_length("text")
+    short_bytes = F.coalesce(F.sum(F.when(size <= longest, size)), F.lit(0))
+    totals = {r["lang"]: r["n"] for r in given.groupBy("lang").agg(short_bytes.alias("n")).collect()}
     if not totals:
         return LanguageModel({})
+    rows = given.where(size <= longest)
     position = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample_bytes / n))])
+    share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample_bytes / max(n, 1)))])
     words: dict[str, Counter] = {k: Counter() for k in sorted(totals)}
     for row in rows.where(position < share[F.col("lang")]).distinct().collect():
         words[row["lang"]].update(WORDS.findall(row["text"].lower()))
+    if missing := [k for k, counts in words.items() if not counts]:
+        for row in _spread_words(given.where(F.col("lang").isin(missing)), longest).collect():
+            words[row["lang"]].update(WORDS.findall(row["words"].lower()))
     dictionaries = {}
     for language, counts in words.items():
         content = " ".join(sorted(counts, key=lambda w: (counts[w], w))).encode("utf-8", "replace")

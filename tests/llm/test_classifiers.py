@@ -29,6 +29,14 @@ def test_texts_without_language(spark):
     assert nothing.predict("some text") == ("und", 0.0)
 
 
+def test_languages_with_long_texts_only(spark):
+    # Made-up words; the long text begins with a stretch that has no words.
+    long = "12 " * 30_000 + "uno dos tres cuatro " * 5_000
+    rows = [("alpha beta gamma delta", "aa"), (long, "bb"), ("34 !!", "bb")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.predict(t)[0] for t in ("gamma alpha delta", "tres cuatro dos")] == ["aa", "bb"]
+
+
 def test_quality_learns_symbols_and_repetition():
     # Made-up documents: good ones are plain words, bad ones carry symbols or repeat words.
     draw = random.Random(4)
