@@ -27,12 +27,17 @@ NAMES = re.compile(r"(?:^|\s)(class|id|role|data-label)\s*=\s*(\"[^\"]*\"|'[^']*
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content isn't text of the page.
-UNSEEN = {"script", "style", "template", "title", "svg", "iframe", "textarea", "select", "object", "math"}
-EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
+UNSEEN = {"script", "style", "template", "title", "svg", "iframe", "textarea", "select"}
+EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param", "mspace"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
-    "picture", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "object", "picture", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
+    "mphantom", "mroot", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr",
+    "munder", "munderover", "semantics", "annotation", "annotation-xml",
 }
+#: Inline elements whose text stands apart from what is before it: cells, and a formula's other notations.
+APART = {"mtd", "annotation", "annotation-xml"}
 #: A start tag of the key ends an open element of the values, unless one of the stops stands between.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -106,9 +111,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             flush()
         elif tag in INLINE:
             links += tag == "a"
+            if tag in APART:
+                parts.append(" ")
             open_tags.append((tag, at))
         else:
-            ended, stops = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "section", "article"}))
+            ended, stops = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "section", "article", "object"}))
             for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] in ended:
                     close(i)

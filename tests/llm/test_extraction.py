@@ -147,3 +147,10 @@ def test_archives_keep_pages_without_an_id(spark, workdir):
     found = warc.archived_pages(warc.read_archives(spark, f"{workdir}/archives")).collect()
     read = [(r.id and int(r.id), r.url, bytes(r.payload).decode()) for r in found]
     assert sorted(read, key=lambda r: r[1]) == rows
+
+
+def test_formulas_and_fallback_text_are_kept():
+    formula = "<math><mi>E</mi><mo>=</mo><mrow><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    attached = "<object data=a.pdf><param name=page value=1>the printed report</object>"
+    page = f"<article><h1>On energy</h1><p>It is {formula} at rest.</p><p>See {attached} for more.</p></article>"
+    assert html_text.trained_model().main_text(page) == "On energy\n\nIt is E=mc2 at rest.\n\nSee the printed report for more."
