@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.llm import bpe, html_text, language, packing, pii, quality, simhash, vectors, warc
+from eventide.llm import alignment, bpe, html_text, language, licenses, packing, phrases, pii, quality, simhash, vectors, warc
 from eventide.llm.common import prepare, read_table, stored
 
 
@@ -128,3 +128,40 @@ def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest integer inner products with other vectors of every vector whose id is divisible by 50."""
     prepare(spark)
     return vectors.exact_top_k(read_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, grouped where both end: how many tokens, groups and
+    links, a digest of the groups, and how common the links are in the whole corpus."""
+    prepare(spark)
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    pair = alignment.TokenizerPair.read(*(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in names))
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document. ``labels`` are those of both; ``score`` is the largest
+    share of a phrase or notice that was found, 0 without any."""
+    prepare(spark)
+    found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    at = F.col("places.word")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(at).alias("first_word"),
+        F.array_max(at).alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "notices.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    prepare(spark)
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), top=2000)
