@@ -7,151 +7,139 @@ of a group on either side are linked to each other.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections.abc import Iterator
+import json
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import byte_symbols
+from eventide.llm.bpe import BYTE_LEVEL_WORDS, byte_symbols
 from eventide.llm.common import BROADCAST_ROWS, stored, with_text_columns
 
-#: Between two visible characters both tokenizers end a token before a single space.
-CUT = re.compile(r"(?<=\S)(?= \S)")
-
-#: Fragments, and their characters, that a task remembers.
-CACHED, CACHED_CHARACTERS = 400_000, 20_000_000
+#: A group with more links than this is counted by its distinct ids instead of link by link.
+LISTED_LINKS = 10_000
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a: int, b: int, times: bigint>>"
 
 
-def shared_groups(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Groups of two token sequences over the same bytes, given where each token ends: first and last + 1
-    token on either side. Both sequences must end at the same byte."""
-    waiting = [(0, len(ends_a), 0, len(ends_b))] if ends_a and ends_b else []
-    while waiting:
-        first_a, last_a, first_b, last_b = waiting.pop()
-        middle = (first_a + last_a) // 2
-        for step in range(last_a - first_a):
-            # middle, then one on, one back, two on, ...
-            at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not first_a < at < last_a:
-                continue
-            end = ends_a[at - 1]
-            found = bisect_left(ends_b, end, first_b, last_b)
-            if found < last_b - 1 and ends_b[found] == end:
-                waiting += [(at, last_a, found + 1, last_b), (first_a, at, first_b, found + 1)]
-                break
-        else:
-            yield first_a, last_a, first_b, last_b
-
-
-def group_links(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """All links of a group as ``a << 32 | b``, and how often each occurs."""
-    if len(a) == len(b) == 1:
-        return [a[0] << 32 | b[0]], [1]
-    ids_a, times_a = np.unique(a, return_counts=True)
-    ids_b, times_b = np.unique(b, return_counts=True)
-    return (ids_a[:, None] << 32 | ids_b).ravel().tolist(), np.outer(times_a, times_b).ravel().tolist()
+def shared_groups(ends_a: np.ndarray, ends_b: np.ndarray, texts_a: np.ndarray, texts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first token of each group on either side, in text order.
+
+    ``ends_a`` and ``ends_b`` tell at which byte each token ends, counted through all texts; ``texts_a`` and
+    ``texts_b`` where each text's tokens begin, and the number of tokens. All stretches of all texts are
+    divided at the same time: each tries the token ends from its middle outwards until the other side, searched
+    by bisection, has the same end. A stretch that has tried all is a group."""
+    filled = texts_a[1:] > texts_a[:-1]
+    open_ = np.stack([texts_a[:-1][filled], texts_a[1:][filled], texts_b[:-1][filled], texts_b[1:][filled], np.zeros(filled.sum(), np.int64)])
+    found = []
+    while open_.shape[1]:
+        done = open_[4] >= open_[1] - open_[0] - 1
+        # Of n tokens the n - 1 inner ends are tried: the middle one, one on, one back, two on, ...
+        found.append(open_[::2, done][:2])
+        first_a, last_a, first_b, last_b, tried = open_ = open_[:, ~done]
+        at = (first_a + last_a) // 2 + np.where(tried % 2 == (last_a - first_a) % 2, 1, -1) * ((tried + 1) // 2)
+        other = np.searchsorted(ends_b, ends_a[at - 1])
+        cut = ends_b[other] == ends_a[at - 1]
+        a, b = at[cut], other[cut] + 1
+        fresh = np.zeros(len(a), np.int64)
+        open_[4] += 1
+        open_ = np.concatenate([
+            open_[:, ~cut], np.stack([first_a[cut], a, first_b[cut], b, fresh]), np.stack([a, last_a[cut], b, last_b[cut], fresh])
+        ], axis=1)
+    firsts = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return tuple(firsts[:, np.argsort(firsts[0])])
 
 
 class Aligner:
-    """Encodes texts with both tokenizers, fragment by fragment, and remembers fragments seen before."""
+    """Encodes texts with both tokenizers and links their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        stated = json.loads(byte_level)
+        vocabulary, special = stated["model"]["vocab"], {t["content"] for t in stated["added_tokens"]}
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in stated["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of a byte-level tokenizer must follow its merges")
         of_symbol = {c: b for b, c in enumerate(byte_symbols())}
-        self.bytes_a = {i: bytes(map(of_symbol.get, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(map(of_symbol.__contains__, t))}
+        ranks = {bytes(map(of_symbol.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        # Without special tokens, their strings in a text are ordinary text.
+        self.a = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.cuts = not any(re.search("[^▁]▁", p) for p in names)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.characters = 0
-        self.texts: list[str] = []
-        # Per fragment: tokens of A and B, groups, links, whether both spell it, and where its links begin.
-        self.numbers = np.zeros((0, 5), np.int64)
-        self.begins = np.zeros(1, np.int64)
-        self.links = np.zeros((2, 0), np.int64)
-
-    def learn(self, fragments: list[str]) -> None:
-        """Encode and align fragments, each of which begins with a space."""
-        begins, numbers, codes, times = [], [], [], []
-        encoded = self.a.encode_batch(fragments, add_special_tokens=False)
-        for fragment, a, b in zip(fragments, encoded, self.b.encode([f[1:] for f in fragments], num_threads=1)):
-            a, raw = a.ids, fragment.encode()
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            self.known[fragment] = len(self.texts)
-            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-                self.texts.append("")
-                numbers.append((0, 0, 0, 0, 0))
-                begins.append(len(codes))
-                continue
-            groups, links = [], 0
-            for i, j, k, m in shared_groups([*accumulate(map(len, parts_a))], [*accumulate(map(len, parts_b))]):
-                found, often = group_links(a[i:j], b[k:m])
-                codes += found
-                times += often
-                links += (j - i) * (m - k)
-                groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
-            self.texts.append(";".join(groups))
-            numbers.append((len(a), len(b), len(groups), links, 1))
-            begins.append(len(codes))
-        self.characters += sum(map(len, fragments))
-        self.numbers = np.concatenate([self.numbers, np.array(numbers, np.int64)])
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.array(begins, np.int64)])
-        self.links = np.concatenate([self.links, np.array([codes, times], np.int64)], axis=1)
+        self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.size_a, self.size_b = max(vocabulary.values()) + 1, len(names)
+        self.lengths_a = np.zeros(self.size_a, np.int64)
+        self.lengths_a[list(ranks.values())] = list(map(len, ranks))
+        self.lengths_b = np.array(list(map(len, self.bytes_b)))
+        # An id's digits with what follows it: in A a comma or bar, in B a comma, semicolon or nothing.
+        self.spelled = pa.array(
+            [f"{i}{mark}" for i in range(self.size_a) for mark in ",|"] + [f"{i}{mark}" for i in range(self.size_b) for mark in (",", ";", "")]
+        )
+
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of a space and the text by A and by B; none if either doesn't spell it exactly."""
+        if not text:
+            return [], []
+        a, b, raw = self.a.encode_ordinary(" " + text), self.b.encode(text), f" {text}".encode()
+        same = self.a.decode_bytes(a) == raw and b"".join(map(self.bytes_b.__getitem__, b)) == raw
+        return (a, b) if same else ([], [])
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of ALIGNED for each text."""
-        split = CUT.split if self.cuts else lambda text: [text]
-        fragments = [split(" " + t) if t else [] for t in texts]
-        if len(self.known) > CACHED or self.characters > CACHED_CHARACTERS:
-            self.forget()
-        new = {f for found in fragments for f in found} - self.known.keys()
-        if new:
-            self.learn(list(new))
-        totals, groups, links, ends = [], [], [], [0]
-        for found in fragments:
-            places = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-            sums = self.numbers[places].sum(axis=0)
-            if not found or sums[4] < len(found):
-                totals.append((0, 0, 0, 0))
-                groups.append("")
-            else:
-                totals.append(sums[:4])
-                groups.append(";".join(map(self.texts.__getitem__, places.tolist())))
-                links.append(self._text_links(places))
-            ends.append(ends[-1] + (links[-1].shape[1] if groups[-1] else 0))
-        codes, times = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
+        ids = [self.encode(t) for t in texts]
+        a, b = (np.fromiter(chain.from_iterable(x[side] for x in ids), np.int64) for side in (0, 1))
+        texts_a, texts_b = (np.array([0, *accumulate(len(x[side]) for x in ids)]) for side in (0, 1))
+        first_a, first_b = shared_groups(np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b]), texts_a, texts_b)
+        sizes_a, sizes_b = np.diff(first_a, append=len(a)), np.diff(first_b, append=len(b))
+        text = np.searchsorted(texts_a, first_a, side="right") - 1  # of each group
+        n_links = np.zeros(len(texts), np.int64)
+        np.add.at(n_links, text, sizes_a * sizes_b)
+        numbers = [np.diff(texts_a), np.diff(texts_b), np.bincount(text, minlength=len(texts)), n_links]
+        groups = self._spell(a, b, first_a, first_b, sizes_a, sizes_b, texts_a, texts_b)
+        return [*map(pa.array, numbers), groups, self._links(a, b, first_a, first_b, sizes_a, sizes_b, text, len(texts))]
+
+    def _spell(self, a, b, first_a, first_b, sizes_a, sizes_b, texts_a, texts_b) -> pa.Array:
+        """The groups of each text, as a1,a2|b1;a3|b2,b3."""
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[first_a + sizes_a - 1] = 1
+        last_b[first_b + sizes_b - 1] = 1
+        last_b[texts_b[1:][np.diff(texts_b) > 0] - 1] = 2
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(first_b, sizes_a)] = 2 * a + last_a
+        order[np.arange(len(b)) + np.repeat(first_a + sizes_a, sizes_b)] = 2 * self.size_a + 3 * b + last_b
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(texts_a + texts_b, pa.int32()), self.spelled.take(pa.array(order))), "")
+
+    def _links(self, a, b, first_a, first_b, sizes_a, sizes_b, text, texts) -> pa.Array:
+        """Each text's distinct links and how often they occur."""
+        listed = sizes_a * sizes_b <= LISTED_LINKS
+        of_group = np.where(listed, sizes_a * sizes_b, 0)
+        group = np.repeat(np.arange(len(text)), of_group)
+        place = np.arange(len(group)) - np.repeat(np.cumsum(of_group) - of_group, of_group)
+        key = lambda text, a, b: (text * self.size_a + a) * self.size_b + b
+        codes, times = np.unique(
+            key(text[group], a[first_a[group] + place // sizes_b[group]], b[first_b[group] + place % sizes_b[group]]), return_counts=True
+        )
+        if not listed.all():
+            parts = [(codes, times)]
+            for g in np.flatnonzero(~listed):
+                (ids_a, n_a), (ids_b, n_b) = (
+                    np.unique(ids[first[g] : first[g] + size[g]], return_counts=True) for ids, first, size in ((a, first_a, sizes_a), (b, first_b, sizes_b))
+                )
+                parts.append((key(text[g], ids_a[:, None], ids_b).ravel(), np.outer(n_a, n_b).ravel()))
+            codes, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+            times = np.zeros(len(codes), np.int64)
+            np.add.at(times, where, np.concatenate([p[1] for p in parts]))
+        pairs = codes % (self.size_a * self.size_b)
         items = pa.StructArray.from_arrays(
-            [pa.array((codes >> 32).astype(np.int32)), pa.array((codes & 0xFFFFFFFF).astype(np.int32)), pa.array(times)], ["a", "b", "times"]
+            [pa.array(pairs // self.size_b, pa.int32()), pa.array(pairs % self.size_b, pa.int32()), pa.array(times)], ["a", "b", "times"]
         )
-        columns = np.array(totals, np.int64).reshape(-1, 4).T
-        return [*map(pa.array, columns), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)]
-
-    def _text_links(self, places: np.ndarray) -> np.ndarray:
-        """Distinct links of a text and how often each occurs."""
-        places, repeated = np.unique(places, return_counts=True)
-        begins, sizes = self.begins[places], self.begins[places + 1] - self.begins[places]
-        rows = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        codes, where = np.unique(self.links[0, rows], return_inverse=True)
-        times = np.zeros(len(codes), np.int64)
-        np.add.at(times, where, self.links[1, rows] * np.repeat(repeated, sizes))
-        return np.stack([codes, times])
+        ends = np.searchsorted(codes, np.arange(texts + 1) * self.size_a * self.size_b)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
 
 
 @dataclass(frozen=True)

@@ -31,34 +31,36 @@ FILTER_BITS = 1 << 26
 #: Suffixes that a task counts together before it sends them on.
 COUNTED_TOGETHER = 4_000_000
 
-#: A-Z to lower case, a tab to a space, and all that ends a piece to a line break.
+#: Stands for the end of a piece; UTF-8 has no such byte.
+END = b"\xff"
+
+#: A-Z to lower case, a tab to a space, and all that ends a piece to END.
 FOLDED = bytes(
-    10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
+    255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 
 
-class Words:
-    """Numbers for the words of one language within a task; 0 stands for the end of a piece."""
+class Words(dict):
+    """Numbers for the words of one language within a task, from 1 on in order; 0 is the end of a piece."""
 
     def __init__(self):
-        self.numbers: dict[bytes, int] = {}
+        super().__init__({END: 0})
         self.waiting: list[np.ndarray] = []
         self.size = 0
 
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
     def add(self, text: str) -> None:
-        found: list[int] = []
-        number = self.numbers
-        for piece in text.encode().translate(FOLDED).split(b"\n"):
-            words = [w for w in piece.split(b" ") if w]
-            if words:
-                found += [number.setdefault(w, len(number) + 1) for w in words]
-                found.append(0)
-        self.waiting.append(np.array(found, np.int32))
-        self.size += len(found)
+        words = text.encode().translate(FOLDED).replace(END, b" \xff ").split()
+        self.waiting.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
+        self.size += len(words)
+        self.waiting.append(np.zeros(1, np.int32))
 
     def taken(self) -> tuple[np.ndarray, list[bytes]]:
         """The numbers added so far, and the words from number 1 on."""
-        return np.concatenate([*self.waiting, np.zeros(2, np.int32)]), list(self.numbers)
+        return np.concatenate([*self.waiting, np.zeros(2, np.int32)]), list(self)[1:]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch], give) -> Iterator[pa.RecordBatch]:

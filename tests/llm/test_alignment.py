@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -21,7 +22,7 @@ def slow_groups(text, byte_level, pieces):
     a = byte_level.encode(" " + text, add_special_tokens=False)
     b = pieces.encode(text)
     bytes_a = [bytes(symbols[c] for c in byte_level.id_to_token(i)) for i in a.ids]
-    bytes_b = [bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in b]
+    bytes_b = [bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in b]
     if not text or not b"".join(bytes_a) == b"".join(bytes_b) == (" " + text).encode():
         return []
     ends = [{len(b"".join(parts[: i + 1])) for i in range(len(parts))} for parts in (bytes_a, bytes_b)]
@@ -76,10 +77,25 @@ def test_rare_links_are_counted_when_few_pairs_are_broadcast(spark, monkeypatch)
 
 def test_stretches_are_divided_at_every_shared_end():
     draw = random.Random(2)
-    for _ in range(300):
-        last = draw.randint(1, 40)
-        a, b = (sorted({*draw.sample(range(1, last + 1), draw.randint(1, last)), last}) for _ in range(2))
-        groups = list(alignment.shared_groups(a, b))
-        assert [(a[j - 1], b[m - 1]) for _, j, _, m in groups] == [(e, e) for e in sorted({*a} & {*b})]
-        assert [i for i, *_ in groups] == [0, *(j for _, j, _, _ in groups[:-1])]
-        assert [k for _, _, k, _ in groups] == [0, *(m for *_, m in groups[:-1])]
+    for _ in range(200):
+        ends, begins, shared, at = ([], []), ([0], [0]), [], 0
+        for _ in range(draw.randint(1, 4)):  # texts, some of them empty
+            last = draw.choice([0, draw.randint(1, 40)])
+            found = [{*draw.sample(range(1, last + 1), draw.randint(1, last)), last} if last else set() for _ in range(2)]
+            for side in (0, 1):
+                ends[side].extend(at + e for e in sorted(found[side]))
+                begins[side].append(len(ends[side]))
+            shared += [at + e for e in sorted(found[0] & found[1])]
+            at += last
+        first = alignment.shared_groups(*(np.array(x, np.int64) for x in (*ends, *begins)))
+        for side in (0, 1):
+            after = [*first[side][1:].tolist(), len(ends[side])]
+            assert [ends[side][i - 1] for i in after if i] == shared
+
+
+def test_large_groups_are_counted_by_distinct_ids(monkeypatch):
+    aligner = alignment.TokenizerPair.read(*FILES).aligner()
+    texts = ["tokenizers 中文 中文中文", "é\u0301\u0301 tokenizers"]
+    whole = [c.to_pylist() for c in aligner.align(texts)]
+    monkeypatch.setattr(alignment, "LISTED_LINKS", 1)
+    assert [c.to_pylist() for c in aligner.align(texts)] == whole
