@@ -25,6 +25,9 @@ from eventide.llm.common import BROADCAST_ROWS, stored, with_text_columns
 #: A group with more links than this is counted by its distinct ids instead of link by link.
 LISTED_LINKS = 10_000
 
+#: Characters of text that are linked at a time: their token ends fit in a processor's cache.
+LINKED_TOGETHER = 200_000
+
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a: int, b: int, times: bigint>>"
 
 
@@ -82,15 +85,25 @@ class Aligner:
         )
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of a space and the text by A and by B; none if either doesn't spell it exactly."""
+        """Ids of a space and the text by A, which spells any text, and by B; none if B doesn't spell it exactly."""
         if not text:
             return [], []
-        a, b, raw = self.a.encode_ordinary(" " + text), self.b.encode(text), f" {text}".encode()
-        same = self.a.decode_bytes(a) == raw and b"".join(map(self.bytes_b.__getitem__, b)) == raw
-        return (a, b) if same else ([], [])
+        b = self.b.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, b)) != f" {text}".encode():
+            return [], []
+        return self.a.encode_ordinary(" " + text), b
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of ALIGNED for each text."""
+        parts, begin, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= LINKED_TOGETHER or end == len(texts):
+                parts.append(self._align(texts[begin:end]))
+                begin, size = end, 0
+        return [pa.concat_arrays(column) for column in zip(*parts)]
+
+    def _align(self, texts: list[str | None]) -> list[pa.Array]:
         ids = [self.encode(t) for t in texts]
         a, b = (np.fromiter(chain.from_iterable(x[side] for x in ids), np.int64) for side in (0, 1))
         texts_a, texts_b = (np.array([0, *accumulate(len(x[side]) for x in ids)]) for side in (0, 1))
