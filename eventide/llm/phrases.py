@@ -29,7 +29,7 @@ SUBTREE_SUFFIXES = 500_000
 FILTER_BITS = 1 << 26
 
 #: Suffixes that a task counts together before it sends them on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 
 #: Stands for the end of a piece; UTF-8 has no such byte.
 END = b"\xff"
