@@ -6,6 +6,7 @@ Both replace only the partitions that change, and a job that stopped halfway is
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ COMPACT_AFTER = dt.timedelta(hours=168)
 def compact_interval_store(spark: SparkSession, path: str, now: dt.datetime, min_age: dt.timedelta = COMPACT_AFTER) -> int:
     """Merge the partial rows of each series minute committed more than ``min_age`` before ``now`` into one
     row with the latest of their commit times. Younger rows and days without anything to merge stay as they
-    are, and so does every answer. Returns the number of days rewritten."""
+    are, and so does every answer. A batch whose rows were merged can be written again without counting twice.
+    Returns the number of days rewritten."""
     tables.finish_replacements(spark, path)
     store = spark.read.parquet(path)
     old = F.col("insert_ts") < S._ts(now - min_age)
@@ -29,12 +31,12 @@ def compact_interval_store(spark: SparkSession, path: str, now: dt.datetime, min
     if not days:
         return 0
     changed = store.where(F.col("day").isin(days))
+    run_id = f"compacted-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     merged = S.merged_minutes(
-        changed.where(old), ["day"], F.max("insert_id").alias("insert_id"), F.max("insert_ts").alias("insert_ts"),
-        F.max("batch").alias("batch"),
+        changed.where(old), ["day"], F.max("insert_id").alias("insert_id"), F.max("insert_ts").alias("insert_ts")
     )
-    rows = merged.unionByName(changed.where(~old))
-    tables.replace_partitions(spark, path, rows, changed.select("day", "batch"), f"compact-{now:%Y%m%dT%H%M%S}")
+    rows = merged.withColumn("batch", F.lit(run_id)).unionByName(changed.where(~old))
+    tables.replace_partitions(spark, path, rows, changed.select("day", "batch"), run_id)
     return len(days)
 
 
@@ -58,13 +60,17 @@ def customer_series(names: DataFrame, types: DataFrame, customer: str) -> DataFr
 
 
 def _erase(spark: SparkSession, path: str, marked: DataFrame, report: str, table: str, run_id: str) -> None:
-    """Remove the rows marked ``_erased`` and write the numbers of rows removed and kept per partition."""
-    counts = marked.groupBy("day", "batch").agg(
-        F.count_if("_erased").alias("removed"), F.count_if(~F.col("_erased")).alias("kept")
-    )
-    counts.write.mode("overwrite").parquet(f"{report}/table_name={table}")
-    touched = spark.read.parquet(f"{report}/table_name={table}").where("removed > 0").select("day", "batch")
-    if touched.isEmpty():
+    """Remove the rows marked ``_erased`` and write the numbers of rows removed and kept per partition. A run
+    that is repeated after a stop keeps the numbers that it counted first."""
+    target = f"{report}/table_name={table}"
+    repeated = tables.path_exists(spark, f"{target}/_SUCCESS")
+    if not repeated:
+        counts = marked.groupBy("day", "batch").agg(
+            F.count_if("_erased").alias("removed"), F.count_if(~F.col("_erased")).alias("kept")
+        )
+        counts.write.mode("overwrite").parquet(target)
+    touched = spark.read.parquet(target).where("removed > 0").select("day", "batch")
+    if touched.isEmpty() or (repeated and marked.where("_erased").isEmpty()):
         return
     rows = marked.join(F.broadcast(touched), ["day", "batch"], "left_semi").where(~F.col("_erased")).drop("_erased")
     tables.replace_partitions(spark, path, rows, touched, run_id)

@@ -35,35 +35,48 @@ def rollup_batch(
     """Roll republished messages up and append the partial rows to the interval store.
 
     Returns the merged rows of this batch. Re-running a finished ``batch_id`` rewrites only that
-    batch's partitions, so it adds no rows."""
-    normalized = R.normalize_rollup_rules(rules)
-    events = tables.read_events(messages)
-    tables.write_intervals(partial_rows(events, normalized), intervals_path, batch_id)
+    batch's partitions, so it adds no rows, also after the store was compacted."""
+    partials = _message_partials(messages, rules)
+    tables.write_intervals(partials, intervals_path, batch_id)
+    return _batch_result(spark, intervals_path, batch_id, partials)
+
+
+def _message_partials(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    return partial_rows(tables.read_events(messages), R.normalize_rollup_rules(rules))
+
+
+def _batch_result(spark: SparkSession, intervals_path: str, batch_id: str, partials: DataFrame) -> DataFrame:
+    """A written batch's merged rows: read back, or computed again once others' rows are merged with them."""
+    if tables.rewritten_days(spark, intervals_path, batch_id):
+        return merged_batch(partials)
     return merged_batch(tables.read_batch(spark, intervals_path, batch_id, INTERVAL))
 
 
 def rollup_new_messages(spark: SparkSession, topic: str, rules: DataFrame, intervals_path: str, run_id: str) -> DataFrame:
-    """Roll up the message batches of a folder topic that no earlier run has taken, and return the merged
-    rows of this run.
+    """Roll up the finished message batches of a folder topic that no earlier run has taken, and return the
+    merged rows of this run. A batch that is still being published is left to a later run.
 
     Which batches a run takes is recorded beside the store before it writes. A run that failed is repeated
     under its ``run_id`` and takes the same ones; a finished run adds nothing."""
     record = f"{intervals_path.rstrip('/')}_runs"
     taken_by_run, finished = f"{record}/run={run_id}/batches", f"{record}/run={run_id}/_finished"
-    if tables.read_marker(spark, finished) is None:
-        mine = tables.read_marker(spark, taken_by_run)
-        if mine is None:
-            taken = set()
-            if tables.path_exists(spark, record):
-                taken = {r["value"] for r in spark.read.text(record).collect()}
-            new = sorted(set(tables.list_partition_values(spark, topic, "batch")) - taken)
-            mine = "\n".join(new)
-            tables.write_marker(spark, taken_by_run, mine)
-        folders = [f"{topic.rstrip('/')}/batch={b}" for b in mine.split("\n") if b]
-        if folders:
-            rollup_batch(spark, spark.read.schema(MESSAGE).parquet(*folders), rules, intervals_path, run_id)
+    mine = tables.read_marker(spark, taken_by_run)
+    if mine is None:
+        new = spark.createDataFrame([(b,) for b in tables.published_batches(spark, topic)], "value string")
+        if tables.path_exists(spark, record):
+            new = new.join(spark.read.text(f"{record}/run=*/batches"), "value", "left_anti")
+        mine = "\n".join(sorted(r["value"] for r in new.collect()))
+        tables.write_marker(spark, taken_by_run, mine)
+    folders = [f"{topic.rstrip('/')}/batch={b}" for b in mine.split("\n") if b]
+    if not folders:
         tables.write_marker(spark, finished)
-    return merged_batch(tables.read_batch(spark, intervals_path, run_id, INTERVAL))
+        return merged_batch(spark.createDataFrame([], INTERVAL))
+    messages = spark.read.schema(MESSAGE).parquet(*folders)
+    if tables.read_marker(spark, finished) is not None:
+        return _batch_result(spark, intervals_path, run_id, _message_partials(messages, rules))
+    merged = rollup_batch(spark, messages, rules, intervals_path, run_id)
+    tables.write_marker(spark, finished)
+    return merged
 
 
 def backfill_rollups_from_table(

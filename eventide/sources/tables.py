@@ -2,7 +2,8 @@
 
 Tables are Parquet folders partitioned by UTC day. Every sink writes one batch into its own
 ``day=<d>/batch=<id>`` partitions with dynamic partition overwrite, so replaying a batch rewrites the
-same files and never duplicates rows, while other batches are untouched. Readers drop ``batch``.
+same files and never duplicates rows, while other batches are untouched. A partition that compaction or an
+erasure has rewritten since is left as it is. Readers drop ``batch``.
 """
 
 from __future__ import annotations
@@ -68,6 +69,10 @@ def delete_partition(spark: SparkSession, table: str, column: str, value: str) -
 TABLE_MARKER = "_eventide_table"
 
 
+# Spark's name for the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, replacing one that is there."""
     fs, p = _fs_path(spark, path)
@@ -100,6 +105,28 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
         write_marker(df.sparkSession, marker, schema)
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: str) -> None:
+    """Write one batch's rows, which have a ``day``, to its partitions of a table.
+
+    When the batch is written again, days that compaction or an erasure has rewritten are skipped, since their
+    rows are already part of what stands there, and days that no longer get rows are emptied."""
+    spark = rows.sparkSession
+    finish_replacements(spark, path)
+    settled = rewritten_days(spark, path, batch_id)
+    if settled:
+        rows = rows.where(F.col("day").isNull() | ~F.col("day").isin(settled))
+    fs, pattern = _fs_path(spark, f"{path.rstrip('/')}/day=*/batch={batch_id}")
+    found = [status.getPath().getParent().getName().removeprefix("day=") for status in fs.globStatus(pattern) or []]
+    rows = rows.withColumn("batch", F.lit(str(batch_id)))
+    _write_partitioned(rows, path, ["day", "batch"])
+    earlier = set(found) - {d.isoformat() for d in settled}
+    if earlier:
+        filled = {str(r["day"]) for r in rows.select("day").distinct().collect()}  # at most one per calendar day
+        nothing = spark.createDataFrame([], rows.drop("day", "batch").schema)
+        for day in earlier - filled - {NULL_PARTITION}:
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}/batch={batch_id}")
+
+
 def _utc_day(ts: Column) -> Column:
     return F.to_date(ts)
 
@@ -155,29 +182,28 @@ def write_events(rows: DataFrame, path: str, batch_id: str) -> None:
     source and customer. The range partitioning spreads a hot day or type over many tasks; sorting
     within tasks gives each file ordered runs that Parquet min/max statistics can skip."""
     out = rows.select(*EVENT_ROW_COLUMNS).withColumn("day", _utc_day(F.col("timestamp")))
-    out = out.withColumn("batch", F.lit(str(batch_id)))
     # The id hash as the last range key lets one hot (day, type, source, customer) span several tasks.
     out = out.repartitionByRange("day", "type", "source", "customer", F.xxhash64("id")).sortWithinPartitions(
         "day", "type", "source", "customer"
     )
-    _write_partitioned(out, path, ["day", "batch"])
+    _write_batch(out, path, batch_id)
 
 
 def write_dead_letters(rows: DataFrame, path: str, batch_id: str) -> None:
     """Append dead-letter rows, partitioned by the UTC day they were received."""
     out = rows.select(*DEAD_LETTER_COLUMNS).withColumn("day", _utc_day(F.col("received_at")))
-    out = out.withColumn("batch", F.lit(str(batch_id)))
-    _write_partitioned(out, path, ["day", "batch"])
+    _write_batch(out, path, batch_id)
 
 
 def write_messages(spark: SparkSession, messages: DataFrame, topic: str, batch_id: str) -> bool:
     """Publish messages (headers, data) to a folder topic as one new sub-folder per batch.
 
     Each message gets a unique message_id (batch id and position) and the write time as publish_time.
-    A batch folder is written once and never rewritten, so a stream over the topic sees each message
-    once; publishing a batch id again is a no-op. Returns whether anything was written."""
-    folder = f"{topic.rstrip('/')}/batch={batch_id}"
-    if path_exists(spark, f"{folder}/_SUCCESS"):
+    A batch is written to a hidden folder, which readers skip, and renamed when it is whole. So readers see all
+    of a batch or nothing, also when a job stops on the way. Publishing a batch id again is a no-op. Returns
+    whether anything was published."""
+    folder, hidden = f"{topic.rstrip('/')}/batch={batch_id}", f"{topic.rstrip('/')}/_unpublished/{batch_id}"
+    if path_exists(spark, folder):
         return False
     out = messages.select(
         F.concat(F.lit(f"{batch_id}-"), F.monotonically_increasing_id().cast("string")).alias("message_id"),
@@ -185,10 +211,19 @@ def write_messages(spark: SparkSession, messages: DataFrame, topic: str, batch_i
         F.col("headers"),
         F.col("data"),
     )
-    out.write.mode("overwrite").parquet(folder)
+    out.write.mode("overwrite").parquet(hidden)
+    fs, source = _fs_path(spark, hidden)
+    if not fs.rename(source, _fs_path(spark, folder)[1]):
+        raise OSError(f"{hidden} could not be renamed to {folder}")
     return True
 
 
+def published_batches(spark: SparkSession, topic: str) -> list[str]:
+    """Batches of a folder topic that are finished; other programs may write theirs in place."""
+    batches = list_partition_values(spark, topic, "batch")
+    return [b for b in batches if path_exists(spark, f"{topic.rstrip('/')}/batch={b}/_SUCCESS")]
+
+
 def write_intervals(partials: DataFrame, path: str, batch_id: str) -> None:
     """Append partial aggregates (name, interval_ts, value[, arrival_minute]) to the interval store.
 
@@ -211,9 +246,9 @@ def write_intervals(partials: DataFrame, path: str, batch_id: str) -> None:
 def store_intervals(rows: DataFrame, path: str, batch_id: str) -> None:
     """Add rows that already have their insert_id and insert_ts to the interval store."""
     out = rows.select(*INTERVAL_COLUMNS)
-    out = out.withColumn("day", _utc_day(F.col("interval_ts"))).withColumn("batch", F.lit(str(batch_id)))
+    out = out.withColumn("day", _utc_day(F.col("interval_ts")))
     out = out.repartitionByRange("day", "name", "interval_ts").sortWithinPartitions("day", "name", "interval_ts")
-    _write_partitioned(out, path, ["day", "batch"])
+    _write_batch(out, path, batch_id)
 
 
 def read_intervals(spark: SparkSession, path: str) -> DataFrame:
@@ -351,41 +386,62 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str, batch_id:
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, run_id: str) -> None:
     """Replace the ``touched`` (day, batch) partitions of a table by ``rows``, which name their partition;
-    all other partitions stay as they are.
+    all other partitions stay as they are. Each call needs a ``run_id`` of its own.
 
     The new rows are first written whole beside the table. A run that stops later is finished from them by
     ``finish_replacements``, so no row is lost or doubled."""
     staging = f"{path.rstrip('/')}_rewrites/run={run_id}"
     rows.write.mode("overwrite").parquet(f"{staging}/rows")
     touched.select("day", "batch").distinct().write.mode("overwrite").parquet(f"{staging}/touched")
-    write_marker(spark, f"{staging}/{PENDING_MARKER}", "pending")
+    write_marker(spark, f"{staging}/{REWRITE_STATE}", "staged")
     finish_replacements(spark, path)
 
 
-PENDING_MARKER = "_state"
+# How far a rewrite is: its rows are staged, in place, or in place with the staged copy emptied.
+REWRITE_STATE = "_state"
 
 
 def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Put the rewritten partitions of every unfinished run in place. Call it before reading rows that are
-    to be rewritten."""
+    """Put the rewritten partitions of every unfinished run in place, note them as rewritten and empty the
+    staged copy. Call it before reading rows that are to be rewritten."""
     root = f"{path.rstrip('/')}_rewrites"
     for run in sorted(list_partition_values(spark, root, "run")):
-        marker = f"{root}/run={run}/{PENDING_MARKER}"
-        if read_marker(spark, marker) != "pending":
+        marker = f"{root}/run={run}/{REWRITE_STATE}"
+        state = read_marker(spark, marker)
+        if state not in ("staged", "placed"):
             continue
         rows = spark.read.parquet(f"{root}/run={run}/rows")
-        touched = spark.read.parquet(f"{root}/run={run}/touched")
-        rows.repartitionByRange("day", "batch").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day", "batch").parquet(path)
-        # Spark replaces only partitions that get rows; those left without any are overwritten one by one.
-        emptied = touched.join(rows.select("day", "batch").distinct(), ["day", "batch"], "left_anti")
-        nothing = rows.drop("day", "batch").limit(0)
-        for part in emptied.collect():
-            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={part['day']}/batch={part['batch']}")
+        nothing = spark.createDataFrame([], rows.schema)
+        if state == "staged":
+            touched = spark.read.parquet(f"{root}/run={run}/touched")
+            touched.write.mode("overwrite").parquet(f"{_rewritten(path)}/run={run}")
+            rows.repartitionByRange("day", "batch").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("day", "batch").parquet(path)
+            # Spark replaces only partitions that get rows; those left without any are overwritten one by one.
+            emptied = touched.join(rows.select("day", "batch").distinct(), ["day", "batch"], "left_anti")
+            for part in emptied.collect():
+                nothing.drop("day", "batch").write.mode("overwrite").parquet(
+                    f"{path.rstrip('/')}/day={part['day'] or NULL_PARTITION}/batch={part['batch']}"
+                )
+            write_marker(spark, marker, "placed")
+        nothing.write.mode("overwrite").parquet(f"{root}/run={run}/rows")
         write_marker(spark, marker, "done")
 
 
+def _rewritten(path: str) -> str:
+    return f"{path.rstrip('/')}_rewritten"
+
+
+def rewritten_days(spark: SparkSession, path: str, batch_id: str) -> list[dt.date]:
+    """Days of a batch whose rows compaction or an erasure has taken over: at most one per calendar day."""
+    if not path_exists(spark, _rewritten(path)):
+        return []
+    taken = spark.read.schema("day date, batch string").parquet(f"{_rewritten(path)}/run=*")
+    days = taken.where((F.col("batch") == str(batch_id)) & F.col("day").isNotNull()).select("day").distinct()
+    return [r["day"] for r in days.collect()]
+
+
 def export_avro(df: DataFrame, path: str, shards: int = 100) -> str:
     """Write a table as at most ``shards`` Avro files. Returns the format name that worked."""
     out = df.repartition(shards)
