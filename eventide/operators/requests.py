@@ -1,4 +1,4 @@
-"""Batches of series requests: check them, answer them all in one job, and reuse settled results.
+"""Batches of series requests: check them and answer them all in one job.
 
 A request names a series, a range (both ends inclusive), a zone, a granularity and an aggregate
 function. All requests of a batch are answered by one join of the interval store with the request
@@ -18,7 +18,6 @@ from eventide.operators import series as S
 # Largest request table broadcast to the interval scan; beyond it the join shuffles on the name.
 REQUESTS_BROADCAST_LIMIT = 200_000
 DEFAULT_MIN_AGE = dt.timedelta(hours=168)
-STORED_RESULT_LIFETIME = dt.timedelta(days=1)
 READ_STALENESS = dt.timedelta(minutes=1)
 
 
@@ -42,6 +41,13 @@ def validate_series_requests(spark: SparkSession, requests: DataFrame) -> DataFr
     return checked.withColumn("error", error)
 
 
+def rejected_requests(checked: DataFrame) -> DataFrame:
+    """The answers to requests that were not accepted: their error, without a bucket."""
+    return checked.where(F.col("error").isNotNull()).select(
+        "request_id", F.lit(None).cast("timestamp").alias("bucket_start"), F.lit(None).cast("double").alias("value"), "error"
+    )
+
+
 def cacheable_column(requested_at: Column, min_age: dt.timedelta = DEFAULT_MIN_AGE) -> Column:
     """True when caching is allowed and the range ended more than ``min_age`` before the request
     (both instants truncated to the millisecond)."""
@@ -165,14 +171,11 @@ def answer_series_requests(spark: SparkSession, requests: DataFrame, partials: D
     """Answer a batch of requests: rejected ones give one row with their error, accepted ones their
     bucket values (no rows when the series has no data in range). Every partial row counts."""
     checked = validate_series_requests(spark, requests)
-    rejected = checked.where(F.col("error").isNotNull()).select(
-        "request_id", F.lit(None).cast("timestamp").alias("bucket_start"), F.lit(None).cast("double").alias("value"), "error"
-    )
     accepted = checked.where(F.col("error").isNull())
     answers = live_answers(partials, accepted).select(
         "request_id", "bucket_start", "value", F.lit(None).cast("string").alias("error")
     )
-    return answers.unionByName(rejected)
+    return answers.unionByName(rejected_requests(checked))
 
 
 def serve_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame) -> DataFrame:
@@ -190,106 +193,3 @@ def serve_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame
         F.coalesce("values", F.array().cast("array<double>")).alias("values"),
         "read_timestamp",
     )
-
-
-# Settled results ----------------------------------------------------------------------------------
-
-
-def materialize_settled(
-    partials: DataFrame,
-    now,
-    min_age: dt.timedelta = DEFAULT_MIN_AGE,
-    zones=("UTC", "America/Denver"),
-    granularities=("GRAN_DAY", "GRAN_WEEK", "GRAN_MONTH"),
-    functions=("AGG_NONE", "AGG_AVG"),
-) -> DataFrame:
-    """Bucket values of every series for settled buckets: those whose next bucket starts at or before
-    ``now - min_age``. Reads the store as of one minute before ``now``; the minutes are merged once and
-    then bucketed for every zone and granularity, and one aggregation gives every function."""
-    for z in zones:
-        cal.check_query(None, None, z, "GRAN_DAY")
-    now_c = S._ts(now)
-    read_ts = now_c - _interval(READ_STALENESS)
-    settled_before = now_c - _interval(min_age)
-    counted = partials.where(F.col("insert_ts") <= read_ts)
-    merged = S.merged_minutes(counted)
-    per_zone = merged.select("name", "interval_ts", "value", F.explode(F.array(*[F.lit(z) for z in zones])).alias("time_zone"))
-    stats = S.granularity_stats(per_zone, ["name", "time_zone"], "time_zone", granularities)
-    nxt = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"), granularities)
-    settled = stats.where(nxt <= settled_before)
-    fn = F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")
-    return settled.select("*", fn).select(
-        "name", "time_zone", "granularity", "function", "bucket_start",
-        S._pick(S.function_column(F.col("function"))).alias("value"),
-        read_ts.alias("read_timestamp"),
-    )
-
-
-def write_settled(settled: DataFrame, path: str) -> None:
-    """Store settled buckets keyed (partitioned) by zone, granularity and function; a new run replaces
-    the partitions it computed. Rows are range-partitioned and sorted by series name, so each key gets
-    a few files whose name ranges let readers skip row groups."""
-    (
-        settled.repartitionByRange("time_zone", "granularity", "function", "name")
-        .sortWithinPartitions("name", "bucket_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("time_zone", "granularity", "function")
-        .parquet(path)
-    )
-
-
-def answers_with_settled(
-    spark: SparkSession,
-    requests: DataFrame,
-    partials: DataFrame,
-    settled: DataFrame,
-    requested_at=None,
-    min_age: dt.timedelta = DEFAULT_MIN_AGE,
-) -> DataFrame:
-    """Answer requests reusing stored settled buckets: for a cacheable request, stored buckets lying
-    wholly inside its range (and read less than a day before the request) are taken as they are; all
-    other buckets, the edge buckets included, are computed live from the partial rows."""
-    checked = validate_series_requests(spark, requests)
-    at = F.col("requested_at") if requested_at is None else S._ts(requested_at)
-    checked = checked.withColumn("_at", at)
-    rejected = checked.where(F.col("error").isNotNull()).select(
-        "request_id", F.lit(None).cast("timestamp").alias("bucket_start"), F.lit(None).cast("double").alias("value"), "error"
-    )
-    accepted = cacheable_requests(checked.where(F.col("error").isNull()), min_age, requested_at=at)
-
-    # Stored buckets usable by each cacheable request.
-    req = accepted.where("cacheable").select(
-        "request_id", F.col("name").alias("_name"), "start_ts", "end_ts", F.col("time_zone").alias("_zone"),
-        F.col("granularity").alias("_gran"), F.col("function").alias("_func"), "_at",
-    )
-    n_req = req.count()
-    req_b = F.broadcast(req) if n_req <= REQUESTS_BROADCAST_LIMIT else req
-    st = settled.select("name", "time_zone", "granularity", "function", "bucket_start", "value", "read_timestamp")
-    hits = st.join(
-        req_b,
-        (st["name"] == req_b["_name"]) & (st["time_zone"] == req_b["_zone"]) & (st["granularity"] == req_b["_gran"])
-        & (st["function"] == req_b["_func"]) & (st["bucket_start"] >= req_b["start_ts"])
-        & (st["read_timestamp"] >= req_b["_at"] - _interval(STORED_RESULT_LIFETIME)),
-        "inner",
-    )
-    # Wholly inside: the bucket's last instant is at or before the inclusive range end.
-    nxt = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"))
-    hits = hits.where(nxt - F.expr("INTERVAL 1 MICROSECOND") <= F.col("end_ts"))
-    hits = hits.select("request_id", "bucket_start", "value")
-
-    # Live buckets: everything not served from storage.
-    rows = _in_batch_range(partials, accepted).select("name", "interval_ts", "value")
-    joined = _join_requests(rows, _request_columns(accepted), accepted.count() <= REQUESTS_BROADCAST_LIMIT)
-    merged = S.merged_minutes(joined, keys=["request_id", "time_zone", "granularity", "function"])
-    bucket = cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity"))
-    merged = merged.withColumn("_bucket", bucket)
-    merged = merged.join(
-        hits.select("request_id", F.col("bucket_start").alias("_bucket")), ["request_id", "_bucket"], "left_anti"
-    )
-    live = S.bucket_values(merged, ["request_id"], F.col("_bucket"), S.function_column(F.col("function")))
-    answers = live.unionByName(hits).select(
-        "request_id", "bucket_start", "value", F.lit(None).cast("string").alias("error")
-    )
-    return answers.unionByName(rejected)
-

@@ -20,7 +20,7 @@ from eventide.operators import ingest as ops
 from eventide.operators import requests as Q
 from eventide.operators import rollup as R
 from eventide.operators import series as S
-from eventide.plans import maintenance, reports
+from eventide.plans import maintenance, reports, settled
 from eventide.plans.daily import run_day
 from eventide.plans.ingest import IngestOutputs, ingest_batch as run_ingest, stage_batch
 from eventide.plans.replay import replay_dead_letters
@@ -816,13 +816,14 @@ def serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settled daily, weekly and monthly buckets of every series as of 2024-04-01, stored."""
+    """Settled daily, weekly and monthly buckets of every series as of 2024-04-01, stored by two runs: one a
+    week earlier, and one that adds what has settled or changed since."""
     _start(spark)
     path = f"{sess.new_work_folder(spark, 'settled')}/settled"
-    Q.write_settled(Q.materialize_settled(_partials(spark, tables_dir), SETTLE_NOW), path)
-    return spark.read.parquet(path).select(
-        "name", "time_zone", "granularity", "function", "bucket_start", "value", "read_timestamp"
-    )
+    partials = _partials(spark, tables_dir)
+    for now in (SETTLE_NOW - dt.timedelta(days=7), SETTLE_NOW):
+        settled.update_settled(spark, partials, path, now)
+    return settled.read_settled(spark, path)
 
 
 def interval_values_with_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -831,14 +832,13 @@ def interval_values_with_settled(spark: SparkSession, tables_dir: str) -> DataFr
     zones = ["UTC", "America/Denver"]
     path = f"{sess.new_work_folder(spark, 'settled')}/settled"
     partials = _partials(spark, tables_dir)
-    settled = Q.materialize_settled(
-        partials, SETTLED_REQUEST_NOW, zones=zones, granularities=cal.GRANULARITIES, functions=cal.AGG_FUNCTIONS
+    settled.update_settled(
+        spark, partials, path, SETTLED_REQUEST_NOW, zones=zones, granularities=cal.GRANULARITIES, functions=cal.AGG_FUNCTIONS
     )
-    Q.write_settled(settled, path)
     requests = _requests(spark, tables_dir)
     effective_zone = F.when(F.col("time_zone").isNull() | (F.col("time_zone") == ""), "UTC").otherwise(F.col("time_zone"))
     requests = requests.where(effective_zone.isin(*zones))
-    return Q.answers_with_settled(spark, requests, partials, spark.read.parquet(path), requested_at=SETTLED_REQUEST_NOW)
+    return settled.answers_with_settled(spark, requests, partials, path, requested_at=SETTLED_REQUEST_NOW)
 
 
 # Streams --------------------------------------------------------------------------------------------

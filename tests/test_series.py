@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventide.functions import calendar as cal
 from eventide.operators import requests as Q
 from eventide.operators import series as S
+from eventide.plans.settled import answers_with_settled, read_settled, update_settled
 from eventide.schemas import INTERVAL
 
 UTC = dt.timezone.utc
@@ -260,13 +261,9 @@ def test_settled_results_give_the_live_answers(spark, sf001, workdir):
     now = dt.datetime(2024, 6, 1, tzinfo=UTC)
     zone = F.when(F.col("time_zone").isNull() | (F.col("time_zone") == ""), "UTC").otherwise(F.col("time_zone"))
     requests = requests.where(zone.isin("UTC", "America/Denver")).withColumn("requested_at", F.lit(now))
-    settled = Q.materialize_settled(partials, now, zones=("UTC", "America/Denver"),
-                                    granularities=cal.GRANULARITIES, functions=cal.AGG_FUNCTIONS)
-    Q.write_settled(settled, f"{workdir}/settled")
-    stored = spark.read.parquet(f"{workdir}/settled")
-    assert stored.count() > 0
+    update_settled(spark, partials, f"{workdir}/settled", now, granularities=cal.GRANULARITIES, functions=cal.AGG_FUNCTIONS)
     combined = {(r[0], r[1]): (r[2], r[3]) for r in
-                Q.answers_with_settled(spark, requests, partials, stored, requested_at=now).collect()}
+                answers_with_settled(spark, requests, partials, f"{workdir}/settled", requested_at=now).collect()}
     live = {(r[0], r[1]): (r[2], r[3]) for r in Q.answer_series_requests(spark, requests, partials).collect()}
     assert set(combined) == set(live)
     for k in live:
@@ -368,11 +365,12 @@ def py_next_bucket(start_utc: dt.datetime, zone: str, gran: str) -> dt.datetime:
     return dt.datetime.combine(nxt, dt.time(0), tzinfo=z).astimezone(UTC)
 
 
-def test_materialize_settled_matches_brute_force(spark, sf001):
+def test_materialize_settled_matches_brute_force(spark, sf001, workdir):
     partials = spark.read.parquet(f"{sf001}/interval_partials.parquet")
     now = dt.datetime(2024, 4, 1, tzinfo=UTC)
+    update_settled(spark, partials, workdir, now)
     got = {(r["name"], r["time_zone"], r["granularity"], r["function"], as_utc(r["bucket_start"])): r["value"]
-           for r in Q.materialize_settled(partials, now).collect()}
+           for r in read_settled(spark, workdir).collect()}
     read_ts = now - dt.timedelta(minutes=1)
     minutes = defaultdict(list)
     for r in partials.collect():
