@@ -220,6 +220,11 @@ def list_series(partials: DataFrame, prefix: str = "") -> DataFrame:
     return names.distinct().select("name", C.merge_function(F.col("name")).alias("merge_function"))
 
 
+def list_catalogue(catalogue: DataFrame) -> DataFrame:
+    """Series of a store's catalogue (``sources.tables.series_catalogue``) with the merge function of each."""
+    return catalogue.select("name", C.merge_function(F.col("name")).alias("merge_function"), "first_commit", "read_timestamp")
+
+
 def localize_intervals(values: DataFrame, zone: str) -> DataFrame:
     """Buckets ordered by time with the local wall-clock start and the UTC offset in effect, which
     tells a repeated local hour apart."""

@@ -90,6 +90,7 @@ def erase_customer(
     partials = spark.read.parquet(intervals)
     series = customer_series(partials, stored, customer).withColumn("_found", F.lit(True))
     marked = partials.join(series, "name", "left").withColumn("_erased", F.col("_found").isNotNull()).drop("_found")
+    tables.forget_series(spark, intervals, series)
     _erase(spark, intervals, marked, report, "interval_partials", run_id)
 
     theirs = F.coalesce(decode_event(F.col("message_data"))["event"]["customer"] == customer, F.lit(False))

@@ -35,6 +35,7 @@ STAMP_NOW = dt.datetime(2024, 3, 15, 8, 30, 0, 123456, tzinfo=UTC)
 ENCODE_NOW = dt.datetime(2024, 3, 15, 8, 30, 0, 123000, tzinfo=UTC)
 RETENTION_TODAY = dt.date(2024, 3, 1)
 AS_OF_NOW = dt.datetime(2024, 3, 15, 12, 0, tzinfo=UTC)
+CATALOGUE_NOW = dt.datetime(2023, 10, 8, tzinfo=UTC)
 SETTLE_NOW = dt.datetime(2024, 4, 1, tzinfo=UTC)
 SETTLED_REQUEST_NOW = dt.datetime(2024, 6, 1, tzinfo=UTC)
 ERASED_CUSTOMER = "acct-7q4m2x"
@@ -750,6 +751,28 @@ def list_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.list_series(_partials(spark, tables_dir), "")
 
 
+# DuckDB reference: the series with rows committed by 2023-10-07 23:59 UTC.
+SERIES_CATALOGUE_SQL = """
+SELECT name,
+       CASE WHEN suffix(name, '.min') THEN 'min' WHEN suffix(name, '.max') THEN 'max' ELSE 'sum' END AS merge_function,
+       min(insert_ts) AS first_commit, TIMESTAMPTZ '2023-10-07 23:59:00+00' AS read_timestamp
+FROM interval_partials
+WHERE insert_ts <= TIMESTAMPTZ '2023-10-07 23:59:00+00'
+GROUP BY name
+"""
+
+
+def series_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series listed on 2023-10-08 from the catalogue of a store that was written in two batches, the later
+    rows first."""
+    _start(spark)
+    path = f"{sess.new_work_folder(spark, 'catalogue')}/intervals"
+    partials, early = _partials(spark, tables_dir), F.col("insert_ts") < F.lit(CATALOGUE_NOW)
+    tables.store_intervals(partials.where(~early), path, "load-1")
+    tables.store_intervals(partials.where(early), path, "load-2")
+    return S.list_catalogue(tables.series_catalogue(spark, path, CATALOGUE_NOW))
+
+
 # DuckDB reference: per count series and UTC day, the largest merged minute (NaN first, then the
 # earliest minute on ties).
 DAILY_PEAK_MINUTE_SQL = """

@@ -18,10 +18,12 @@ from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructFiel
 from eventide.schemas import (
     DEAD_LETTER_COLUMNS,
     EVENT_ROW_COLUMNS,
+    INTERVAL,
     INTERVAL_COLUMNS,
     MESSAGE,
     MESSAGE_COLUMNS,
 )
+from eventide.session import checkpoint_root
 
 EVENT_RETENTION_DAYS = 730
 DEAD_LETTER_RETENTION_DAYS = 60
@@ -249,6 +251,7 @@ def store_intervals(rows: DataFrame, path: str, batch_id: str) -> None:
     out = out.withColumn("day", _utc_day(F.col("interval_ts")))
     out = out.repartitionByRange("day", "name", "interval_ts").sortWithinPartitions("day", "name", "interval_ts")
     _write_batch(out, path, batch_id)
+    _note_series(out.sparkSession, path, batch_id)
 
 
 def read_intervals(spark: SparkSession, path: str) -> DataFrame:
@@ -256,6 +259,51 @@ def read_intervals(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*INTERVAL_COLUMNS, "day")
 
 
+# Catalogue of series names -----------------------------------------------------------------------------
+
+
+def _catalogue(path: str) -> str:
+    return f"{path.rstrip('/')}_catalogue"
+
+
+def _first_commits(intervals: DataFrame) -> DataFrame:
+    return intervals.groupBy("name").agg(F.min("insert_ts").alias("first_commit"))
+
+
+def _note_series(spark: SparkSession, path: str, batch_id: str) -> None:
+    """Add to a store's catalogue the names that a batch brought, or shows to be older than known. A store
+    without a catalogue gets one of all its names."""
+    catalogue = _catalogue(path)
+    if not path_exists(spark, f"{catalogue}/_SUCCESS"):
+        _first_commits(read_table(spark, path)).write.mode("overwrite").parquet(catalogue)
+        return
+    found = _first_commits(read_batch(spark, path, batch_id, INTERVAL))
+    known = spark.read.parquet(catalogue).groupBy("name").agg(F.min("first_commit").alias("_known"))
+    new = found.join(known, "name", "left").where(F.col("_known").isNull() | (F.col("first_commit") < F.col("_known"))).drop("_known")
+    if not new.isEmpty():  # most batches bring no new name, and leave no file
+        new.write.mode("append").parquet(catalogue)
+
+
+def series_catalogue(spark: SparkSession, path: str, now=None, prefix: str = "") -> DataFrame:
+    """The series of an interval store as of one minute before ``now``, from its catalogue: every ``name`` that
+    starts with ``prefix`` and had a partial row by then, with its first commit and the read time. The partial
+    rows themselves aren't read."""
+    names = spark.read.parquet(_catalogue(path)).where(F.col("name").startswith(F.lit(prefix)))
+    read_ts = (_bound(now) if now is not None else F.current_timestamp()) - F.make_dt_interval(secs=F.lit(READ_STALENESS.total_seconds()))
+    first = names.groupBy("name").agg(F.min("first_commit").alias("first_commit"))
+    return first.where(F.col("first_commit") <= read_ts).withColumn("read_timestamp", read_ts)
+
+
+def forget_series(spark: SparkSession, path: str, names: DataFrame) -> None:
+    """Take names out of a store's catalogue, after their rows were removed. If this stops on the way, the next
+    write to the store makes the catalogue anew."""
+    catalogue = _catalogue(path)
+    if path_exists(spark, f"{catalogue}/_SUCCESS"):
+        checkpoint_root(spark)
+        kept = spark.read.parquet(catalogue).join(names.select("name").distinct(), "name", "left_anti").checkpoint()
+        kept.write.mode("overwrite").parquet(catalogue)
+
+
 # Scans, retention, schema evolution -----------------------------------------------------------------
 
 

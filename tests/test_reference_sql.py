@@ -31,6 +31,7 @@ CASES = [
     ("series_freshness", Q.SERIES_FRESHNESS_SQL),
     ("rule_coverage", Q.RULE_COVERAGE_SQL),
     ("compact_interval_store", Q.COMPACT_INTERVAL_STORE_SQL),
+    ("series_catalogue", Q.SERIES_CATALOGUE_SQL),
 ]
 
 
