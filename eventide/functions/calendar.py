@@ -112,36 +112,33 @@ def _offset(seconds: Column, zone: Column) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
 
 
-def _change_among(candidates: list[Column], after: Column, until: Column, zone: Column) -> Column:
-    """The first candidate instant in (after, until] at which the clocks changed; null if there is none."""
-    found = F.lit(None).cast("bigint")
-    for at in reversed(candidates):
-        changed = (at > after) & (at <= until) & (_offset(at - 1, zone) != _offset(at, zone))
-        found = F.when(changed, at).otherwise(found)
+def _change_until(last: Column, after: Column, offset: Column, zone: Column) -> Column:
+    """The Unix time after ``after`` from which on the clocks have had ``offset``, given that they changed and
+    had it at ``last``. Clocks change on quarter-hours of UTC, so the last four are looked at, earliest first."""
+    quarter = last - F.pmod(last, F.lit(900))
+    found = quarter
+    for at in (quarter - 900, quarter - 1800, quarter - 2700):
+        found = F.when((at > after) & (_offset(at, zone) == offset), at).otherwise(found)
     return found
 
 
 def _hour_start(ts: Column, local: Column, zone: Column) -> Column:
     # The instant minus the seconds already elapsed in the local hour keeps a repeated local hour
-    # apart. If the clocks changed since then, the bucket begins at the change: clocks change on
-    # quarter-hours of UTC, so the last four are looked at, latest first.
-    now = F.unix_seconds(ts)
-    start = now - F.pmod(F.unix_seconds(local), F.lit(3600))
-    quarter = now - F.pmod(now, F.lit(900))
-    change = _change_among([quarter - 900 * i for i in range(4)], start, now, zone)
-    moved = _offset(start, zone) != _offset(now, zone)
-    return F.timestamp_seconds(F.when(moved, F.coalesce(change, start)).otherwise(start))
+    # apart. If the clocks changed since then, the bucket begins at the change.
+    now, clock = F.unix_seconds(ts), F.unix_seconds(local)
+    start = now - F.pmod(clock, F.lit(3600))
+    moved = _offset(start, zone) != clock - now
+    return F.timestamp_seconds(F.when(moved, _change_until(now, start, clock - now, zone)).otherwise(start))
 
 
 def _next_hour(start: Column, zone: Column) -> Column:
     """The start of the hour bucket after one: where the clocks change within the hour, else that of the
     instant one hour on."""
     now = F.unix_seconds(start)
-    quarter = now - F.pmod(now, F.lit(900))
-    change = _change_among([quarter + 900 * i for i in range(1, 5)], now, now + 3600, zone)
-    moved = _offset(now, zone) != _offset(now + 3600, zone)
-    later = _static_bucket(start + F.expr("INTERVAL 1 HOUR"), zone, "GRAN_HOUR")
-    return F.when(moved, F.coalesce(F.timestamp_seconds(change), later)).otherwise(later)
+    later = _offset(now + 3600, zone)
+    # Without a change the bucket holding the instant one hour on begins a full local hour after its own start.
+    following = now + 3600 - F.pmod(now + 3600 + later, F.lit(3600))
+    return F.timestamp_seconds(F.when(_offset(now, zone) != later, _change_until(now + 3600, now, later, zone)).otherwise(following))
 
 
 def _static_bucket(ts: Column, zone: Column, granularity: str) -> Column:

@@ -25,7 +25,7 @@ from eventide.sources import tables
 LIFETIME = dt.timedelta(days=1)
 
 STATS = ["_sum", "_min", "_max", "_n", "_nan"]
-DAYS = "name string, _sum double, _min double, _max double, _n bigint, _nan boolean, time_zone string, day date, run bigint"
+DAYS = "name string, _sum double, _min double, _max double, _n bigint, _nan boolean, day date, time_zone string, month date, run bigint"
 BUCKETS = "name string, bucket_start timestamp, value double, time_zone string, granularity string, function string, run bigint"
 
 
@@ -150,7 +150,8 @@ def update_settled(
         following = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"), fine)
         _append_values(stats.where(following <= cutoff), path, state)
     if coarse:
-        _append(minutes.groupBy("name", "time_zone", "day").agg(*S._stats()), f"{path}/days", read, ["time_zone", "day"])
+        days = minutes.groupBy("name", "time_zone", "day").agg(*S._stats()).withColumn("month", F.trunc("day", "month"))
+        _append(days, f"{path}/days", read, ["time_zone", "month"])
         _append_values(_coarse_stats(spark, path, before, state, touched, coarse), path, state)
     tables.write_marker(spark, f"{path}/_state", json.dumps(asdict(state)))
     return state
@@ -185,7 +186,7 @@ def _coarse_stats(
         limit = F.to_date(F.timestamp_micros(F.lit(before.settled)))
         edge = spark.range(1).select(F.explode(F.sequence(F.date_sub(limit, 1), limit)).alias("day")).select(starts)
         first = changed.select("_start").unionByName(edge.select("_start")).agg(F.min("_start")).first()[0]
-        parts = _latest(days.where(F.col("day") >= F.lit(first)), ["name", "time_zone", "day"], STATS)
+        parts = _latest(days.where((F.col("day") >= F.lit(first)) & (F.col("month") >= F.trunc(F.lit(first), "month"))), ["name", "time_zone", "day"], STATS)
         parts = parts.select("name", "time_zone", *STATS, starts)
         parts = parts.join(changed, ["name", "time_zone", "granularity", "_start"], "left")
         new = (following > F.timestamp_micros(F.lit(before.settled))) | F.col("_changed")
