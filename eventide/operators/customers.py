@@ -80,3 +80,44 @@ def purchase_funnel(events: DataFrame, hours: int = FUNNEL_HOURS) -> DataFrame:
             F.count_if(F.col("_checkout") > F.col("_cart")).alias("bought"),
         )
     )
+
+
+def active_customers(events: DataFrame, spans: dict[str, int]) -> DataFrame:
+    """For each UTC day from the first to the last with an active customer, how many distinct customers were
+    active in the last so many days, that day included; ``spans`` names the columns. Null customers don't count.
+
+    A customer counts from a day of activity until the span after it ends or the next such day begins. So each
+    day of activity adds one to a running number and takes one off later, and nobody is listed day by day."""
+    days = events.where(F.col("customer").isNotNull()).select("customer", F.to_date("timestamp").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("customer").orderBy("day"))
+    changes = [F.struct(F.col("day").alias("at"), *(F.lit(1).alias(n) for n in spans))]
+    for name, length in spans.items():
+        until = F.least(F.date_add("day", length), F.coalesce("_next", F.date_add("day", length)))
+        changes.append(F.struct(until.alias("at"), *(F.lit(-1 if n == name else 0).alias(n) for n in spans)))
+    per_day = (
+        days.withColumn("_next", following).select("day", F.inline(F.array(*changes)))
+        .groupBy(F.col("at").alias("day")).agg(*(F.sum(n).alias(n) for n in spans), F.max(F.col("at") == F.col("day")).alias("_active"))
+    )
+    # From here on there is one row for each calendar day.
+    range_ = per_day.where("_active").agg(F.min("day").alias("_first"), F.max("day").alias("_last")).where("_first IS NOT NULL")
+    calendar = range_.select(F.explode(F.sequence("_first", "_last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.coalesce(F.sum(n).over(so_far), F.lit(0)).cast("bigint").alias(n) for n in spans]
+    return calendar.join(per_day, "day", "left").select("day", *running)
+
+
+def customer_retention(events: DataFrame) -> DataFrame:
+    """For the customers first active in each UTC month, how many are active in that month and in every later
+    one, up to the last month with an active customer. Null customers don't count."""
+    month = F.to_date(F.trunc(F.to_date("timestamp"), "month"))
+    months = events.where(F.col("customer").isNotNull()).select("customer", month.alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer"))
+    active = months.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    # From here on there is at most one row for each pair of months.
+    sizes = active.where("month = cohort").select("cohort", F.col("active").alias("customers"))
+    last = active.agg(F.max("month").alias("_last"))
+    grid = sizes.join(F.broadcast(last)).withColumn("month", F.explode(F.sequence("cohort", "_last", F.expr("INTERVAL 1 MONTH"))))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"), "customers",
+        F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+    )

@@ -570,6 +570,51 @@ def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.purchase_funnel(spark.read.parquet(path))
 
 
+# DuckDB reference: distinct customers of the 1, 7 and 30 days that end with each day.
+ACTIVE_CUSTOMERS_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM stored_events WHERE customer IS NOT NULL
+), days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM active
+)
+SELECT d.day, count(DISTINCT customer) FILTER (a.day = d.day) AS daily,
+       count(DISTINCT customer) FILTER (a.day > d.day - 7) AS weekly, count(DISTINCT customer) AS monthly
+FROM days d LEFT JOIN active a ON a.day BETWEEN d.day - 29 AND d.day
+GROUP BY d.day
+"""
+
+
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers active on each day, in the last 7 days and in the last 30 days."""
+    _start(spark)
+    return customers.active_customers(_table(spark, tables_dir, "stored_events"), {"daily": 1, "weekly": 7, "monthly": 30})
+
+
+# DuckDB reference: per month of first activity, how many customers are active in it and each later month.
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer, CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month
+    FROM stored_events WHERE customer IS NOT NULL
+), first_months AS (
+    SELECT customer, min(month) AS cohort FROM active GROUP BY customer
+), cohorts AS (
+    SELECT cohort, count(*) AS customers,
+           unnest(generate_series(cohort, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS month
+    FROM first_months GROUP BY cohort
+)
+SELECT c.cohort, datediff('month', c.cohort, c.month) AS months_later, any_value(customers) AS customers, count(a.customer) AS active
+FROM cohorts c
+LEFT JOIN (SELECT * FROM active JOIN first_months USING (customer)) a ON a.cohort = c.cohort AND a.month = c.month
+GROUP BY c.cohort, c.month
+"""
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers are active again in every later month."""
+    _start(spark)
+    return customers.customer_retention(_table(spark, tables_dir, "stored_events"))
+
+
 # Upkeep ---------------------------------------------------------------------------------------------
 
 

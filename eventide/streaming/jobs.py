@@ -4,8 +4,8 @@ Both read a message folder topic as a file stream and do their work in ``foreach
 
 * Deduplication keeps, inside a micro-batch, the earliest copy per key (as the batch job does), and
   drops a key already kept by an earlier micro-batch within the dedup horizon of publish_time. Kept
-  keys are appended to a key table partitioned by day and sorted by publish_time, and each micro-batch
-  reads only the days and row groups its horizon touches, so the lookup follows the horizon, not history.
+  keys are remembered for a day of processing, in a ring of hourly slots of which the oldest is written
+  over, and sorted by publish_time, so that a micro-batch reads only row groups that its horizon touches.
 * Every write of micro-batch ``n`` goes to partitions named after ``n`` with dynamic overwrite, so a
   micro-batch replayed after a crash rewrites its own files and adds nothing.
 * No event-time watermark is used for aggregation: an event of any lateness adds a partial row for
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from eventide.operators import ingest as ops
-from eventide.plans.ingest import IngestOutputs, recorded_time, result_rows, write_outputs
+from eventide.plans.ingest import IngestOutputs, result_rows, write_outputs
 from eventide.plans.rollup import partial_rows
 from eventide.sources import tables
 
 DEDUP_HORIZON = dt.timedelta(minutes=10)
+#: Hours for which the keys of kept messages are remembered, by the time they were processed.
+KEYS_KEPT_HOURS = 24
+KEPT_KEYS = "_key string, publish_time timestamp, slot int, batch string"
 INGEST_PERIOD_SECONDS = 90
 ROLLUP_PERIOD_SECONDS = 60
 
@@ -49,8 +52,9 @@ class StreamFolders:
     def results(self) -> str:
         return f"{self.root}/results"
 
-    def received_at(self, batch_id: str) -> str:
-        return f"{self.root}/received_at/batch={batch_id}"
+    @property
+    def last_batch(self) -> str:
+        return f"{self.root}/last_batch"
 
 
 def _horizon(delta: dt.timedelta):
@@ -58,15 +62,15 @@ def _horizon(delta: dt.timedelta):
 
 
 def dedup_micro_batch(
-    spark: SparkSession, batch: DataFrame, key_table: str, batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON
+    spark: SparkSession, batch: DataFrame, key_table: str, batch_id: str, processed_at: dt.datetime,
+    horizon: dt.timedelta = DEDUP_HORIZON,
 ) -> DataFrame:
     """Deduplicate one micro-batch against itself and against keys kept by earlier micro-batches.
 
-    A row is dropped when an earlier micro-batch kept its key less than ``horizon`` of publish_time
-    before (or after) it. Kept keys are recorded under this micro-batch's id in a table partitioned by
-    UTC day of publish_time and sorted by publish_time within each file, so a micro-batch reads only the
-    days its horizon touches and, inside them, only row groups whose time range overlaps it. Returns the
-    kept messages (with their ``_key``) persisted; the caller unpersists them when done."""
+    A row is dropped when an earlier micro-batch of the last day kept its key less than ``horizon`` of
+    publish_time before (or after) it. Kept keys are recorded under this micro-batch's id, in the slot of the
+    hour in which it is processed. Returns the kept messages (with their ``_key``) persisted; the caller
+    unpersists them when done."""
     deduped = ops.dedup_messages(batch).withColumn("_key", ops.dedup_key()).persist(StorageLevel.MEMORY_AND_DISK)
     kept = deduped
     if tables.path_exists(spark, key_table):
@@ -76,8 +80,7 @@ def dedup_micro_batch(
             lo = F.timestamp_micros(F.lit(first)) - _horizon(horizon)
             hi = F.timestamp_micros(F.lit(last)) + _horizon(horizon)
             earlier = (
-                spark.read.parquet(key_table)
-                .where(F.col("day").between(F.to_date(lo), F.to_date(hi)))
+                spark.read.schema(KEPT_KEYS).parquet(key_table)
                 .where(F.col("batch") != batch_id)
                 .where(F.col("publish_time").between(lo, hi))
                 .select(F.col("_key").alias("_seen_key"), F.col("publish_time").alias("_seen_time"))
@@ -88,19 +91,30 @@ def dedup_micro_batch(
                 & (deduped["publish_time"] < earlier["_seen_time"] + _horizon(horizon))
             )
             kept = deduped.join(earlier, clash, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    (
-        kept.select("_key", "publish_time", F.to_date("publish_time").alias("day"), F.lit(batch_id).alias("batch"))
-        .sortWithinPartitions("day", "publish_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch")
-        .parquet(key_table)
-    )
+            kept.count()  # read before the slot may be written over
+    _remember_keys(spark, kept, key_table, batch_id, processed_at)
     if kept is not deduped:
         deduped.unpersist()
     return kept
 
 
+def _remember_keys(spark: SparkSession, kept: DataFrame, key_table: str, batch_id: str, processed_at: dt.datetime) -> None:
+    """Write a micro-batch's keys to its hour's slot; the first of an hour replaces what the slot held before."""
+    hour = int(processed_at.timestamp() // 3600)
+    slot = f"{key_table}/slot={hour % (KEYS_KEPT_HOURS + 1)}"
+    current = tables.read_marker(spark, f"{slot}/_hour") == str(hour)
+    (
+        kept.select("_key", "publish_time", F.lit(batch_id).alias("batch"))
+        .sortWithinPartitions("publish_time")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if current else "static")
+        .partitionBy("batch")
+        .parquet(slot)
+    )
+    if not current:
+        tables.write_marker(spark, f"{slot}/_hour", str(hour))
+
+
 def _message_stream(spark: SparkSession, source, max_files_per_trigger: int | None) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
@@ -122,8 +136,14 @@ def dedup_stream(messages: DataFrame, horizon: dt.timedelta = DEDUP_HORIZON) ->
 
 def micro_batch_time(spark: SparkSession, folders: StreamFolders, batch_id: str) -> dt.datetime:
     """The processing time of a micro-batch, recorded the first time it runs and reused when it is
-    replayed, so a replay writes its dead letters into the same receive-day partitions."""
-    return recorded_time(spark, folders.received_at(batch_id))
+    replayed, so a replay writes its dead letters into the same receive-day partitions. Only the last
+    micro-batch can be replayed, so only its time is kept."""
+    last, _, at = (tables.read_marker(spark, folders.last_batch) or "").partition(" ")
+    if last == batch_id:
+        return dt.datetime.fromisoformat(at)
+    now = dt.datetime.now(dt.timezone.utc)
+    tables.write_marker(spark, folders.last_batch, f"{batch_id} {now.isoformat()}")
+    return now
 
 
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOutputs, folders: StreamFolders,
@@ -131,7 +151,7 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, outputs: IngestOut
     """One micro-batch of the ingest stream: dedup, decode and validate once, then the three writes and
     the per-message result rows, all keyed by the micro-batch id."""
     received_at = micro_batch_time(spark, folders, batch_id)
-    kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, horizon)
+    kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, received_at, horizon)
     staged = ops.validate_events(ops.decode_messages(kept.drop("_key"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_outputs(spark, staged, outputs, batch_id, received_at)
@@ -177,7 +197,8 @@ def rollup_micro_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame,
                        folders: StreamFolders, batch_id: str, horizon: dt.timedelta = DEDUP_HORIZON) -> None:
     """One micro-batch of the rollup stream: dedup by event id, decode, and append one partial row per
     (series, event minute, arrival minute) to the interval store."""
-    kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, horizon)
+    processed_at = micro_batch_time(spark, folders, batch_id)
+    kept = dedup_micro_batch(spark, batch, folders.kept_keys, batch_id, processed_at, horizon)
     try:
         decoded = ops.decode_messages(kept.drop("_key")).where(F.col("event").isNotNull())
         events = decoded.select(*ops.event_columns("event"), "publish_time")

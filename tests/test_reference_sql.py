@@ -31,6 +31,8 @@ CASES = [
     ("series_freshness", Q.SERIES_FRESHNESS_SQL),
     ("rule_coverage", Q.RULE_COVERAGE_SQL),
     ("compact_interval_store", Q.COMPACT_INTERVAL_STORE_SQL),
+    ("active_customers", Q.ACTIVE_CUSTOMERS_SQL),
+    ("customer_retention", Q.CUSTOMER_RETENTION_SQL),
     ("series_catalogue", Q.SERIES_CATALOGUE_SQL),
 ]
 

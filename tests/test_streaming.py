@@ -1,5 +1,6 @@
 """The ingest and rollup streams give the batch answers, across micro-batches and restarts."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from eventide.operators import rollup as R
 from eventide.plans.ingest import IngestOutputs, ingest_batch
 from eventide.plans.rollup import rollup_batch
 from eventide.sources import tables
-from eventide.streaming.jobs import StreamFolders, ingest_stream_results, start_ingest_stream, start_rollup_stream
+from eventide.streaming.jobs import StreamFolders, dedup_micro_batch, ingest_stream_results, start_ingest_stream, start_rollup_stream
 
 
 def split_into_files(spark, messages, folder, parts, only=None):
@@ -92,6 +93,23 @@ def test_a_replayed_micro_batch_writes_nothing_twice(spark, data_dir, workdir):
     assert ingest_stream_results(spark, folders).count() == counts[3]
 
 
+def test_kept_keys_are_forgotten_after_a_day(spark, workdir):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    table = f"{workdir}/kept_keys"
+
+    def keep(number, hours, key="k"):
+        """A made-up message sent in the same minute, processed some hours after the start."""
+        row = (f"m{number}", start, {"event.id": key}, b"")
+        batch = spark.createDataFrame([row], "message_id string, publish_time timestamp, headers map<string,string>, data binary")
+        return dedup_micro_batch(spark, batch, table, f"stream-{number}", start + dt.timedelta(hours=hours)).count()
+
+    assert [keep(0, 0), keep(0, 0), keep(1, 0.5), keep(2, 24), keep(3, 24, "other")] == [1, 1, 0, 0, 1]
+    remembered = {r["_key"] for r in spark.read.parquet(table).collect()}
+    assert "k" in remembered and keep(9000, 25 * 40, "new") == 1  # hour 0's slot comes round again
+    assert "k" not in {r["_key"] for r in spark.read.parquet(table).collect()}
+    assert keep(9001, 25 * 40) == 1
+
+
 def test_state_store_dedup_keeps_one_copy_per_key(spark, data_dir, workdir):
     from eventide.operators import ingest as ops
     from eventide.streaming.jobs import dedup_stream
