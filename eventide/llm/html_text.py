@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame
 
 from eventide.llm.common import with_text_columns
 
+# As in browsers, a quote begins a value only right after an equals sign; elsewhere it is an ordinary character.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'){0,2000}+)>",
+    r"<!--.*?-->|<[!?][^>]*+>|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)"
+    r"(?P<rest>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>",
     re.DOTALL,
 )
+#: Markup that begins after the last ``>`` never ends, and is no text either.
+UNENDED = re.compile(r"<[A-Za-z/!?]")
 NAMES = re.compile(r"(?:^|\s)(class|id|role|data-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content isn't text of the page.
-UNSEEN = {"script", "style", "template", "title", "svg", "iframe", "textarea", "select"}
+UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "textarea", "select"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param", "mspace"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
@@ -66,6 +70,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     open_tags: list[tuple[str, int]] = [("body", 0)]
     parts: list[str] = []
     links, at, position = 0, 0, 0
+    unended = UNENDED.search(page, page.rfind(">") + 1)
+    page = page[: unended.start()] if unended else page
 
     def add(text: str) -> None:
         if text:
@@ -138,6 +144,7 @@ def node_features(node: Node) -> list[str]:
     linked = 0 if not node.size else 1 + int(3.99 * min(1, node.linked / node.size))
     return [
         "any",
+        f"size {min(node.size, 1000).bit_length() // 2}",
         f"tag {node.tag}",
         f"{'named' if node.names else 'bare'} {node.tag}",
         f"linked {linked}",
@@ -242,8 +249,9 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
     pages = []
     for _ in range(count):
         mark = ' data-label="content"'
-        parts = [f"<h1{mark}>{words(2, 12)}</h1>"]
-        for _ in range(draw.choice([1, 1, 2, 3, 4, 6, 9])):
+        heading = draw.choice(["h1", "h1", "h1", "h2", "h3", ""])
+        parts = [f"<{heading}{mark}>{words(2, 12)}</{heading}>"] if heading else [f"<p{mark}>{words(20, 90)}</p>"]
+        for _ in range(draw.choice([0, 1, 1, 2, 3, 4, 6, 9])):
             kind = draw.choice("pppppppphlqtd")
             if kind == "p":
                 text = words(1, draw.choice([3, 20, 90]))
@@ -260,11 +268,13 @@ def training_pages(count: int, seed: int = 3) -> list[str]:
                 parts.append(f"<div{mark}>{words(3, 40)}</div>")
         if draw.random() < 0.4:
             parts.insert(draw.randint(1, len(parts)), aside())
-        if draw.random() < 0.2:
+        if draw.random() < 0.1:
             parts[0] = f"<header{mark}>{parts[0]}</header>"
-        body = named(["article", "article", "main", "div", "section"], ["", "content", "article", "post", "entry", "main", "story", "article-body", "text"], "".join(parts), mark)
-        if draw.random() < 0.3:
-            body = f"<main{mark}>{body}</main>" if draw.random() < 0.5 else f"<div{mark} class=container>{body}</div>"
+        body = named(["article", "article", "main", "div", "section"], ["", "content", "article", "post", "entry", "main", "story", "article-body", "entry-content", "text"], "".join(parts), mark)
+        if draw.random() < 0.1:
+            body = "".join(parts)
+        elif draw.random() < 0.35:
+            body = f"<main{mark}>{body}</main>" if draw.random() < 0.5 else named(["div"], ["container", "main", "page", "wrapper", ""], body, mark)
         head = draw.choice(["", f"<header><p>{words(1, 6)}</p>{menu()}</header>", named(["div", "header"], ["header", "masthead", "top", "site-header"], words(1, 8))])
         foot = named(["footer", "footer", "div"], ["", "footer", "site-footer", "copyright"], draw.choice([words(2, 20), f"<p>{words(2, 20)}</p>{menu()}"]))
         around = [aside() for _ in range(draw.randint(0, 3))]

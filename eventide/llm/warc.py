@@ -212,18 +212,25 @@ def _mended(broken: DataFrame, texts: DataFrame, placed: DataFrame, rejected: Da
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Split records into headers and block."""
+    """Split records into headers and block. Values of a repeated field are joined by commas; records that are
+    cut off before their stated end are left out."""
     head = F.substring_index(F.col("text").cast("string"), HEADER_END, 1)
     lines = F.transform(
         F.split(head, "\r\n"),
-        lambda line: F.struct(F.lower(F.substring_index(line, ":", 1)), F.trim(F.substr(line, F.instr(line, ":") + 1))),
+        lambda line: F.struct(
+            F.lower(F.substring_index(line, ":", 1)).alias("name"), F.trim(F.substr(line, F.instr(line, ":") + 1)).alias("value")
+        ),
     )
-    headers = F.map_from_entries(F.array_distinct(lines))
     begin = F.octet_length(head) + len(HEADER_END) + 1
-    with_headers = records.select(headers.alias("headers"), begin.cast("int").alias("begin"), "text")
-    return with_headers.select(
+    split = records.select(lines.alias("lines"), begin.cast("int").alias("begin"), "text")
+    values = lambda name: F.transform(F.filter("lines", lambda line: line["name"] == name), lambda line: line["value"])
+    names = F.array_distinct(F.col("lines")["name"])
+    headers = F.map_from_entries(F.transform(names, lambda name: F.struct(name, F.array_join(values(name), ", "))))
+    with_headers = split.select(headers.alias("headers"), "begin", "text")
+    blocks = with_headers.select(
         "headers", F.expr("substring(text, begin, cast(headers['content-length'] as int))").alias("block")
     )
+    return blocks.where(F.octet_length("block") == F.col("headers")["content-length"].cast("bigint"))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from eventide.llm import html_text, pii, warc
 
 
@@ -154,3 +156,40 @@ def test_formulas_and_fallback_text_are_kept():
     attached = "<object data=a.pdf><param name=page value=1>the printed report</object>"
     page = f"<article><h1>On energy</h1><p>It is {formula} at rest.</p><p>See {attached} for more.</p></article>"
     assert html_text.trained_model().main_text(page) == "On energy\n\nIt is E=mc2 at rest.\n\nSee the printed report for more."
+
+
+PROSE = "Made up for the test: a paragraph of ordinary prose that goes on for a while, with many words in it. " * 3
+
+
+@pytest.mark.parametrize(
+    "article, blocks",
+    [
+        (f'<article class="post"><h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p></article>', 3),
+        (f'<div class="content">{f"<p>{PROSE}</p>" * 5}</div>', 5),
+        (f"<article><p>{PROSE}</p></article>", 1),
+        (f"<div><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div>", 3),
+        (f"<div id=main><div class=entry-content><p>{PROSE}</p><p>{PROSE}</p></div></div>", 2),
+    ],
+)
+def test_articles_without_a_main_heading_are_found(article, blocks):
+    page = f"<body><nav><ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul></nav>{article}<footer><p>Copyright</p></footer></body>"
+    text = html_text.trained_model().main_text(page)
+    assert len(text.split("\n\n")) == blocks and "Home" not in text and "Copyright" not in text
+
+
+def test_attributes_are_read_as_browsers_do():
+    many = " ".join(f'a{i}="x>y"' for i in range(3000))
+    page = f"""<article><h1>T</h1><p class="a"">First</p><p title=it's>Second</p><p {many}>Third</p><p>a < b</p>
+        <noscript><p>Enable scripts</p></noscript></article> <p class="cut"""
+    assert html_text.trained_model().main_text(page) == "T\n\nFirst\n\nSecond\n\nThird\n\na < b"
+
+
+def test_repeated_fields_are_joined_and_cut_off_records_left_out(spark, workdir):
+    record = lambda fields, length, block: f"{warc.MAGIC}WARC-Type: resource\r\n{fields}Content-Length: {length}\r\n\r\n{block}"
+    several = "WARC-Concurrent-To: <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\n"
+    text = record(several, 3, "abc") + "\r\n\r\n" + record("", 0, "") + "\r\n\r\n" + record("", 50, "x")
+    with open(f"{workdir}/one.warc", "w", newline="") as file:
+        file.write(text)
+    found = warc.read_archives(spark, workdir).collect()
+    assert sorted(bytes(r.block) for r in found) == [b"", b"abc"]
+    assert {r.headers.get("warc-concurrent-to") for r in found} == {None, "<urn:a>, <urn:b>"}
