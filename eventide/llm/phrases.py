@@ -23,13 +23,13 @@ from eventide.llm.common import join_checked, slices, stored
 SLOTS = 1 << 16
 
 #: Suffixes that a subtree may have.
-SUBTREE_SUFFIXES = 500_000
+SUBTREE_SUFFIXES = 200_000
 
 #: Bits that tell in every task which words are frequent (8 MB); others may pass, which costs only time.
 FILTER_BITS = 1 << 26
 
 #: Suffixes that a task counts together before it sends them on.
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 1_000_000
 
 #: Stands for the end of a piece; UTF-8 has no such byte.
 END = b"\xff"
