@@ -259,12 +259,12 @@ def raw_event_text(event) -> Column:
     )
     text = F.concat_ws(
             " ",
-            F.concat(F.lit("id: "), _quoted(e["id"])),
+            F.concat(F.lit('id: "'), e["id"], F.lit('"')),  # as it is, so that letters can be searched by id
             F.concat(F.lit("type: "), _quoted(e["type"])),
             F.concat(F.lit("source: "), _quoted(e["source"])),
             F.when(e["customer"].isNotNull(), F.concat(F.lit("customer { value: "), _quoted(e["customer"]), F.lit(" }"))),
             _pair_text("timestamp", e["timestamp"]),
             F.array_join(attributes, " "),
         )
-    # Any other control or line-separator character becomes a space, so the text stays on one line.
-    return F.when(e.isNotNull(), F.regexp_replace(text, r"[\p{Cc}\x{85}\x{2028}\x{2029}]", " "))
+    # Whatever could end a line becomes a space.
+    return F.when(e.isNotNull(), F.regexp_replace(text, r"[\n\x0b\f\r\x1c-\x1e\x{85}\x{2028}\x{2029}]", " "))

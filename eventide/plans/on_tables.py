@@ -234,8 +234,11 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid kept events appended to a day-partitioned event table, read back."""
     _start(spark)
-    path = f"{sess.new_work_folder(spark, 'events')}/events"
-    tables.write_events(ops.event_rows(ops.valid_only(_staged(spark, tables_dir))), path, "load-1")
+    root = sess.new_work_folder(spark, "events")
+    path = f"{root}/events"
+    # Clustering reads its input twice, so the decoded messages are stored first.
+    _staged(spark, tables_dir).write.parquet(f"{root}/staged")
+    tables.write_events(ops.event_rows(ops.valid_only(spark.read.parquet(f"{root}/staged"))), path, "load-1")
     return tables.read_table(spark, path).select(*EVENT_ROW_COLUMNS, "day")
 
 

@@ -156,6 +156,14 @@ def test_dead_letter_rows(spark):
     assert [tuple(x) for x in out["12346"]["message_attributes"]] == [("event.id", "test")]
 
 
+def test_dead_letter_text_holds_the_id_as_it_is(spark):
+    odd = 'a "quoted"\tid \\ é'
+    rows = [("1", {}, codec.encode_event(event(id=odd)), 1), ("2", {}, codec.encode_event(event(id="two\r\nlines\u2028")), 1)]
+    letters = ops.dead_letter_rows(ops.validate_events(ops.decode_messages(msg(spark, rows))), None)
+    texts = [r["event"] for r in letters.orderBy("message_id").collect()]
+    assert odd in texts[0] and all(len(t.splitlines()) == 1 for t in texts)
+
+
 def test_republish_headers_and_round_trip(spark):
     with_customer = event(id="mcduck", type="click", source="mobile", customer="scrooge",
                           timestamp={"seconds": 200, "nanos": 0}, attributes=[{"key": "a", "value": {"int_value": 1}}])
