@@ -39,7 +39,7 @@ INLINE = {
     "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
     "mphantom", "mroot", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr",
     "munder", "munderover", "semantics", "annotation", "annotation-xml",
-}
+}
 #: Inline elements whose text stands apart from what is before it: cells, and a formula's other notations.
 APART = {"mtd", "annotation", "annotation-xml"}
 #: A start tag of the key ends an open element of the values, unless one of the stops stands between.
@@ -47,7 +47,7 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
     "option": ({"option"}, {"select"}),
-}
+}
 
 
 @dataclass
