@@ -114,7 +114,7 @@ def solve_configurations(
         if not len(open_lengths):
             break
         sizes = lengths[open_lengths]
-        prices = sizes / capacity * np.exp( (share[open_lengths] - share[open_lengths].mean()))
+        prices = sizes / capacity * np.exp((share[open_lengths] - share[open_lengths].mean()))
         wanted = np.argsort(-(share[open_lengths] * sizes), kind="stable")[:at_once]
         for items in best_configurations(prices, sizes, capacity, wanted):
             used, times = np.unique(open_lengths[items], return_counts=True)
@@ -125,17 +125,42 @@ def solve_configurations(
     return solution
 
 
+def cover_evenly(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 400, step: float = 0.1
+) -> dict[tuple[int, ...], float]:
+    """Another approximate solution, closer to the best one where there are few lengths. Every round adds the
+    most valuable configuration, and a length's weight falls exponentially with how far it is covered; in the
+    end all amounts are scaled to cover the counts once."""
+    covered, solution = np.zeros(len(lengths)), {}
+    for _ in range(rounds):
+        prices = np.exp((covered.min() - covered) / step) * (counts.min() / counts)
+        (items,) = best_configurations(prices, lengths, capacity, np.array([], np.int64))
+        used, times = np.unique(items, return_counts=True)
+        amount = step / 2 * (counts[used] / times).min()
+        covered[used] += amount * times / counts[used]
+        name = tuple(np.repeat(used, times).tolist())
+        solution[name] = solution.get(name, 0.0) + amount
+    scale = covered.min() or covered.max()
+    return {name: amount / scale for name, amount in solution.items()}
+
+
 def round_solution(
-    solution: dict[tuple[int, ...], float], lengths: np.ndarray, counts: np.ndarray, capacity: int, share: float
+    solution: dict[tuple[int, ...], float],
+    lengths: np.ndarray,
+    counts: np.ndarray,
+    capacity: int,
+    share: float,
+    only_full: bool = False,
 ) -> list[tuple[list[int], int]]:
-    """Whole sequences from ``share`` of the solution's full configurations, and the rest placed longest
-    first: the longest length that still fits joins a sequence until none does, and as many alike are made
-    as the counts allow. That uses up a length each time, or nearly, so the plan's size is bounded."""
+    """Whole sequences from ``share`` of the solution's configurations, or just of those that fill a sequence,
+    and the rest placed longest first: the longest length that still fits joins a sequence until none does,
+    and as many alike are made as the counts allow. That uses up a length each time, or nearly, so the plan's
+    size is bounded."""
     left, plan = counts.copy(), []
     for name, amount in sorted(solution.items(), key=lambda x: (-x[1], x[0])):
         used, times = np.unique(name, return_counts=True)
         number = int(min(amount * share, (left[used] // times).min()))
-        if number and lengths[list(name)].sum() == capacity:
+        if number and (not only_full or lengths[list(name)].sum() == capacity):
             left[used] -= number * times
             plan.append((lengths[list(name)].tolist(), number))
     while left.any():
@@ -152,14 +177,16 @@ def round_solution(
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Whole sequences for the histogram ``counts`` of piece lengths: (lengths in order, how many). Of
-    several ways to round the solution, that with the fewest sequences."""
+    """Whole sequences for the histogram ``counts`` of piece lengths: (lengths in order, how many). Of two
+    solutions and several ways to round them, those with the fewest sequences."""
     if not counts:
         return []
     lengths = np.array(sorted(counts), np.int64)
     numbers = np.array([counts[n] for n in lengths.tolist()], np.int64)
-    solution = solve_configurations(lengths, numbers, capacity)
-    plans = [round_solution(solution, lengths, numbers, capacity, share) for share in (1, 0.95, 0.9, 0.8, 0.6, 0.4, 0.2)]
+    solution, even = solve_configurations(lengths, numbers, capacity), cover_evenly(lengths, numbers, capacity)
+    plans = [round_solution(even, lengths, numbers, capacity, share) for share in (1, 0.95)]
+    for share in (1, 0.95, 0.9, 0.8, 0.6, 0.4, 0.2):
+        plans.append(round_solution(solution, lengths, numbers, capacity, share, only_full=True))
     return min(plans, key=lambda plan: sum(number for _, number in plan))
 
 

@@ -54,6 +54,18 @@ def test_plan_uses_every_piece_and_comes_near_the_bound():
         assert sum(number for _, number in plan) <= -(-total // 1024) * 1.002 + 1
 
 
+def test_plan_comes_near_the_best_where_no_lengths_fill_a_sequence():
+    """At best four pieces share a sequence of 1,000 tokens or a little more: 10,334 sequences are enough."""
+    counts = {400: 9000, 300: 9000, 250: 9000, 350: 5000}
+    plan, used = packing.plan_sequences(counts, 1024), Counter()
+    for lengths, number in plan:
+        assert sum(lengths) <= 1024
+        for length in lengths:
+            used[length] += number
+    assert used == counts
+    assert sum(number for _, number in plan) <= 10_400
+
+
 def test_packed_pieces_restore_every_document(spark):
     tokenizer = bpe.Tokenizer.read(os.path.join(FOLDER, "byte_bpe_50k.json"))
     codec, draw = tokenizer.codec(), random.Random(2)
