@@ -36,7 +36,19 @@ SEPARATORS = str.maketrans("", "", " ().+-")
 #: Longest candidate span of the random field, in tokens.
 LONGEST = 16
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
-WRITTEN_AT = re.compile(r"[\[({<]\s?at\s?[\])}>]|\sat\s(?=[^\n@]{1,60}\sdot\s)", re.IGNORECASE)
+WRITTEN_AT = re.compile(r"[\[({<]\s?at\s?[\])}>]|\sat\s(?=[^\n@]{1,60}\sdot\s|[a-z0-9-]+\.[a-z])", re.IGNORECASE)
+#: Words that stand beside "at" in ordinary sentences, but aren't the name or the host of an address.
+ORDINARY = (
+    "the a an this that these those my your our his her its their all each every some any one once me you him us it them "
+    "look looks looked looking is are was were be been arrive arrived arriving meet met work works worked live lives stay "
+    "available online found find visit site website page shop store more here there hosted read see download sold"
+).split()
+#: Common endings of host names.
+ENDINGS = "com org net edu gov info io de fr es uk eu".split()
+#: The words of a span by what they can be in an address; "at" and "dot" stay.
+ORDINARY_WORD = re.compile(rf"\b(?:{'|'.join(ORDINARY)})\b")
+HOST_ENDING = re.compile(rf"(?<=dot )(?:{'|'.join(ENDINGS)})\Z|(?<=\.)(?:{'|'.join(ENDINGS)})\Z")
+OTHER_WORD = re.compile(r"(?!at\b|dot\b)[a-z]+")
 #: An "at" or "dot", in brackets or not, at the end and at the beginning of a line.
 LINE_END_MARK = re.compile(r"(?<![A-Za-z])(?:at|dot)\s?[\])}>]?\Z", re.IGNORECASE)
 LINE_START_MARK = re.compile(r"[\[({<]?\s?(?:at|dot)(?![A-Za-z])", re.IGNORECASE)
@@ -83,7 +95,8 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     if re.search("[a-z]", span):
         span = " ".join(span.split())
     digits = "".join(filter(str.isdigit, span))
-    shape = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), re.sub(r"(?!at\b|dot\b)[a-z]+", "a", span))
+    words = OTHER_WORD.sub("a", HOST_ENDING.sub("E", ORDINARY_WORD.sub("W", span)))
+    shape = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), words)
     before, after = text[start - 1 : start], text[end : end + 1]
     written = bool(re.search(r"\bat\b", span))
     return [
@@ -95,6 +108,7 @@ def span_features(text: str, start: int, end: int) -> list[str]:
         f"after {'9' if after.isdigit() else 'a' if after.isalpha() else after.strip() or ' '}",
         f"check {13 < len(digits) < 20 and luhn(digits)}",
         f"at {written} dot {bool(re.search(r'[.]|dot', span[-9:]))} letters {bool(re.search('[a-z]', span))}",
+        f"ordinary {written and 'W' in words} ending {words[-1] == 'E'}",
     ]
 
 
@@ -183,17 +197,18 @@ class SpanModel:
 
 def training_texts(count: int, seed: int = 7) -> list[tuple[str, list[Span]]]:
     """Labelled sentences made up for training: forms of personal data that the fixed rules miss, and
-    numbers and phrases that look like them but aren't. 9 stands for a digit, a for a word."""
+    numbers and phrases that look like them but aren't. 9 stands for a digit, a for a word, w for an ordinary one."""
     draw = random.Random(seed)
     personal = {
         3: ["(999) 999-9999", "999-999-9999", "999 999 9999", "999.999.9999", "0999 9999999", "099 9999 9999", "09 99 99 99 99"],
-        0: ["a at a dot com", "a.a at a dot org", "a [at] a [dot] com", "a (at) a (dot) net", "a(at)a.com", "a [at] a.org", "a_a (at) a dot com"],
+        0: ["a at a dot com", "a.a at a dot org", "a [at] a [dot] com", "a (at) a (dot) net", "a(at)a.com", "a [at] a.org", "a_a (at) a dot com", "a at a.com", "a.a at a.org"],
         2: ["9999.9999.9999.9999", "9999  9999  9999  9999"],
     }
     other = [
         "9999-99-99", "99/99/9999", "99999999", "9999999", "999999999999", "9999999999999999", "999-9-99-999999-9", "9.99.999.9999",
         "99:99:99", "9999-99-99 99:99:99", "1.9.99", "99 999 999", "9,999,999", "99-9999999-9", "9999 9999 9999 9999", "a at a", "a at 99",
         "a at the a dot", "99999-9999", "9999999-99", "999999-999999", "9999999999", "(99) 9999", "#999999999", "9999 - 9999", "9999999.99",
+        "w at w dot w w a", "a at w dot a a", "w at w dot com a", "w at a.com", "w at a.org", "a at a.a", "a at a dot a",
     ]
     syllables = ["ba", "ren", "to", "mi", "sal", "ku", "dor", "en", "vi", "lan"]
 
@@ -201,8 +216,8 @@ def training_texts(count: int, seed: int = 7) -> list[tuple[str, list[Span]]]:
         return "".join(draw.choices(syllables, k=draw.randint(1, 3)))
 
     def filled(form: str) -> str:
-        parts = re.split(r"(\b[a-z]+\b|a_a|9)", form)
-        return "".join(str(draw.randint(0, 9)) if p == "9" else re.sub("a", lambda _: word(), p) if p in ("a", "a_a") else p for p in parts)
+        parts = re.split(r"(\b[a-z]+\b|a_a|9)", re.sub(r"\bw\b", lambda _: draw.choice(ORDINARY).upper(), form))
+        return "".join(str(draw.randint(0, 9)) if p == "9" else re.sub("a", lambda _: word(), p) if p in ("a", "a_a") else p for p in parts).lower()
 
     made = []
     for _ in range(count):

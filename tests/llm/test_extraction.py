@@ -56,6 +56,19 @@ def test_random_field_finds_held_out_forms_and_leaves_other_numbers():
     assert right > 10 * (wrong + missed)
 
 
+def test_ordinary_sentences_with_at_are_not_addresses():
+    # Made-up addresses.
+    model = pii.trained_model()
+    for text, found in {
+        "look at the dot on the map": [],
+        "he looked at example.com for hours": [],
+        "meet me at noon. Then we go home": [],
+        "jane at example.com": ["jane at example.com"],
+        "mail jane.doe at example.com please": ["jane.doe at example.com"],
+    }.items():
+        assert [text[a:b] for a, b, _ in pii.personal_spans(text, model)[1]] == found
+
+
 def test_written_addresses_in_any_case_and_white_space():
     # Made-up addresses in a German sentence, which has no other "at".
     model = pii.trained_model()
