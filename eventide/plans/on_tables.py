@@ -20,7 +20,7 @@ from eventide.operators import ingest as ops
 from eventide.operators import requests as Q
 from eventide.operators import rollup as R
 from eventide.operators import series as S
-from eventide.plans import maintenance, reports, settled
+from eventide.plans import maintenance, percentiles, reports, settled, type_tables, value_changes
 from eventide.plans.daily import run_day
 from eventide.plans.ingest import IngestOutputs, ingest_batch as run_ingest, stage_batch
 from eventide.plans.replay import replay_dead_letters
@@ -943,3 +943,77 @@ def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return R.merged_series(tables.read_intervals(spark, store).select("name", "interval_ts", "value"))
+
+
+def attribute_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly median, 95th and 99th percentile of every attribute with a rollup rule, from daily summaries."""
+    _start(spark)
+    path = sess.new_work_folder(spark, "attribute-percentiles")
+    values = percentiles.attribute_values(_valid_events(spark, tables_dir), _rules(spark, tables_dir))
+    percentiles.write_daily_summaries(values, path)
+    week = F.to_date(F.trunc("day", "week")).alias("week_start")
+    return percentiles.percentiles(percentiles.read_daily_summaries(spark, path), week)
+
+
+# DuckDB reference: each attribute's commonest kind of value per event type, and how many values are of it or not.
+EVENT_TYPE_TABLES_SQL = """
+WITH fields AS (
+    SELECT row_number() OVER () AS row_id, type, attributes FROM stored_events
+), elements AS (
+    SELECT row_id, type, unnest(range(1, len(attributes) + 1)) AS position, unnest(attributes) AS a FROM fields
+), valued AS (
+    SELECT row_id, type, position, a.key AS key, CASE
+        WHEN a.bool_value IS NOT NULL THEN 1 WHEN a.int_value IS NOT NULL THEN 2 WHEN a.float_value IS NOT NULL THEN 3
+        WHEN a.string_value IS NOT NULL THEN 4 WHEN a.bytes_value IS NOT NULL THEN 5
+        WHEN a.timestamp_value IS NOT NULL THEN 6 WHEN a.duration_value IS NOT NULL THEN 7 END AS kind
+    FROM elements
+), kept AS (
+    SELECT type, key, arg_max(kind, position) AS kind FROM valued
+    WHERE key IS NOT NULL AND kind IS NOT NULL GROUP BY row_id, type, key
+), counted AS (
+    SELECT type, key, kind, count(*) AS n FROM kept GROUP BY type, key, kind
+), ranked AS (
+    SELECT *, first_value(kind) OVER (PARTITION BY type, key ORDER BY n DESC, kind) AS chosen FROM counted
+)
+SELECT type, key,
+       ['bool_value', 'int_value', 'float_value', 'string_value', 'bytes_value', 'timestamp_value', 'duration_value'][chosen],
+       CAST(sum(n) FILTER (kind = chosen OR chosen = 3 AND kind = 2) AS BIGINT),
+       CAST(coalesce(sum(n) FILTER (NOT (kind = chosen OR chosen = 3 AND kind = 2)), 0) AS BIGINT)
+FROM ranked GROUP BY type, key, chosen
+"""
+
+
+def event_type_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one table with typed attribute columns for each event type; the columns, and how well values fit."""
+    _start(spark)
+    path = sess.new_work_folder(spark, "event-type-tables")
+    columns = type_tables.write_type_tables(spark, _table(spark, tables_dir, "stored_events"), path)
+    return columns.select("event_type", "attribute", "kind", "filled", "misfits")
+
+
+# DuckDB reference: for each commit date, the daily values it touched, after and before it.
+DAILY_VALUE_CHANGES_SQL = """
+WITH rows AS (
+    SELECT name, CAST(timezone('UTC', interval_ts) AS DATE) AS day, CAST(timezone('UTC', insert_ts) AS DATE) AS run_day, value
+    FROM interval_partials
+), runs AS (
+    SELECT DISTINCT run_day, name, day FROM rows
+), merged AS (
+    SELECT u.run_day, u.name, u.day, CASE WHEN bool_or(isnan(r.value)) THEN 'nan'::DOUBLE
+        WHEN u.name LIKE '%.min' THEN min(r.value) WHEN u.name LIKE '%.max' THEN max(r.value) ELSE sum(r.value) END AS value
+    FROM runs u JOIN rows r ON r.name = u.name AND r.day = u.day AND r.run_day <= u.run_day
+    GROUP BY u.run_day, u.name, u.day
+)
+SELECT run_day, name, day, value, lag(value) OVER (PARTITION BY name, day ORDER BY run_day) FROM merged
+"""
+
+
+def daily_value_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily values of every series that each day's newly committed rows added or changed."""
+    _start(spark)
+    path = sess.new_work_folder(spark, "value-changes")
+    partials = _partials(spark, tables_dir)
+    last = partials.agg(F.to_date(F.max("insert_ts"))).first()[0]
+    if last:
+        value_changes.publish_changes(spark, partials, path, last)
+    return value_changes.read_changes(spark, path).select("run_day", "name", "day", "value", "previous")

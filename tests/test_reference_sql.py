@@ -14,6 +14,8 @@ from eventide.plans import on_tables as Q
 TABLES = ["messages", "stored_events", "dead_letters", "outbox", "rollup_rules", "interval_partials", "series_requests"]
 
 CASES = [
+    ("event_type_tables", Q.EVENT_TYPE_TABLES_SQL),
+    ("daily_value_changes", Q.DAILY_VALUE_CHANGES_SQL),
     ("read_messages", Q.READ_MESSAGES_SQL),
     ("dead_letter_summary", Q.DEAD_LETTER_SUMMARY_SQL),
     ("scan_events", Q.SCAN_EVENTS_SQL),
