@@ -351,6 +351,30 @@ def test_served_requests_are_answers_over_the_rows_committed_by_then(spark, sf00
         assert all(same(a, r["value"]) for a, r in zip(served[i]["values"], want))
 
 
+def many_requests(spark, n, read_after):
+    """Requests for 40 days of one series, which has a row every ten minutes and a late one every tenth day."""
+    first = F.lit("2024-01-01T00:00:00Z").cast("timestamp")
+    after = lambda minutes: first + F.make_dt_interval(mins=minutes)
+    row = lambda at, late: (F.lit("x.count").alias("name"), after(at).alias("interval_ts"), F.col("id").alias("insert_id"), F.lit(1.0).alias("value"), after(at + late).alias("insert_ts"))
+    partials = spark.range(40 * 144).select(*row((F.col("id") * 10).cast("int"), F.lit(1)))
+    partials = partials.unionByName(spark.range(4).select(*row((F.col("id") * 14400 + 5000).cast("int"), F.lit(5 * 1440))))
+    requests = spark.range(n).select(
+        F.col("id").alias("request_id"), F.lit("x.count").alias("name"), after(F.lit(5)).alias("start_ts"), after(F.lit(40 * 1440 - 5)).alias("end_ts"),
+        F.lit("Asia/Kathmandu").alias("time_zone"), F.lit("GRAN_MONTH").alias("granularity"), F.lit("AGG_SUM").alias("aggregate_function"),
+        F.lit(False).alias("no_cache"), after(F.lit(read_after * 1440)).alias("requested_at"),
+    )
+    return requests, partials
+
+
+def test_an_answer_as_of_a_time_takes_few_sums_however_many_rows_are_in_range(spark):
+    requests, partials = many_requests(spark, 20, read_after=35)
+    served = Q.serve_requests(spark, requests, partials).collect()
+    # Up to the read time, without the first row; the late row of day 33 isn't committed by then.
+    assert {sum(r["values"]) for r in served} == {35 * 144 - 1 + 3.0}
+    accepted = Q.validate_series_requests(spark, requests).withColumn("read_timestamp", F.col("requested_at") - F.expr("INTERVAL 1 MINUTE"))
+    assert Q.request_parts(partials, Q._request_columns(accepted), as_of=True).count() < 20 * 150
+
+
 def py_next_bucket(start_utc: dt.datetime, zone: str, gran: str) -> dt.datetime:
     z = ZoneInfo(zone)
     d = start_utc.astimezone(z).date()
