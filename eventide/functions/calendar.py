@@ -188,11 +188,6 @@ def bucket_start(ts, zone, granularity, choices=GRANULARITIES) -> Column:
     return out.when(dated.isNotNull(), _midnight(dated, zone_c)) if dated is not None else out
 
 
-def date_bucket_start(day: Column, zone: Column, granularity: Column) -> Column:
-    """Start instant of the bucket of a day or longer that holds a local date."""
-    return _midnight(_date_case(granularity, GRANULARITIES, lambda g: _start_date(day, g)), zone)
-
-
 def time_bucket(ts, zone, granularity) -> Column:
     """The instant at which the calendar bucket holding ``ts`` begins in ``zone`` (see bucket_start)."""
     return bucket_start(ts, zone, granularity)

@@ -76,26 +76,6 @@ def _in_batch_range(partials: DataFrame, requests: DataFrame) -> DataFrame:
     return partials.where(F.col("interval_ts").between(lo_c, hi_c))
 
 
-def _join_requests(rows: DataFrame, requests: DataFrame, few: bool, condition: Column | None = None) -> DataFrame:
-    """Rows of each request's series inside its range (both ends inclusive) that meet ``condition``.
-
-    A ``few`` requests are broadcast and the rows are joined where they lie. A larger batch is joined with
-    a shuffle on (name, UTC day): each request is expanded to the days of its range that hold rows, so the
-    rows of one hot series spread over many tasks instead of meeting in one."""
-    matches = (F.col("interval_ts") >= F.col("start_ts")) & (F.col("interval_ts") <= F.col("end_ts"))
-    if condition is not None:
-        matches = matches & condition
-    if few:
-        return rows.join(F.broadcast(requests), (F.col("name") == F.col("_name")) & matches)
-    first, last = rows.agg(F.min(F.to_date("interval_ts")), F.max(F.to_date("interval_ts"))).first()
-    from_day, to_day = F.greatest(F.to_date("start_ts"), F.lit(first)), F.least(F.to_date("end_ts"), F.lit(last))
-    days = requests.where(from_day <= to_day).withColumn("_day", F.explode(F.sequence(from_day, to_day)))
-    joined = rows.withColumn("_pday", F.to_date("interval_ts")).join(
-        days, (F.col("name") == F.col("_name")) & (F.col("_pday") == F.col("_day")) & matches
-    )
-    return joined.drop("_day", "_pday")
-
-
 def _request_columns(requests: DataFrame) -> DataFrame:
     columns = ["start_ts", "end_ts", "time_zone", "granularity", "function"]
     if "read_timestamp" in requests.columns:
@@ -213,56 +193,8 @@ def answers_as_of(partials: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def live_answers(partials: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Bucket values of every accepted request, computed from the partial rows.
-
-    Requests share work: each series minute is merged once, and once more summed up per local day of each
-    requested zone. Buckets of a day or longer take the days well inside the range from those sums, and
-    only the days near its ends from the minutes. Minute and hour buckets take the minutes."""
-    requests = _request_columns(accepted)
-    few = requests.count() <= REQUESTS_BROADCAST_LIMIT
-    names = requests.select(F.col("_name").alias("name")).distinct()
-    rows = _in_batch_range(partials, requests).join(F.broadcast(names) if few else names, "name", "left_semi")
-    minutes = S.merged_minutes(rows.select("name", "interval_ts", "value"))
-
-    # Two days from either end a local day is whole, whatever the clocks did.
-    by_day = ~F.col("granularity").isin("GRAN_MINUTE", "GRAN_HOUR")
-    first_whole = F.date_add(F.to_date(F.from_utc_timestamp("start_ts", F.col("time_zone"))), 2)
-    last_whole = F.date_sub(F.to_date(F.from_utc_timestamp("end_ts", F.col("time_zone"))), 2)
-    requests = requests.withColumns({"_from": F.when(by_day, first_whole), "_to": F.when(by_day, last_whole)})
-
-    local_day = F.to_date(F.from_utc_timestamp("interval_ts", F.col("time_zone")))
-    near_ends = (F.col("interval_ts") < F.col("start_ts") + F.expr("INTERVAL 4 DAYS")) | (
-        F.col("interval_ts") > F.col("end_ts") - F.expr("INTERVAL 4 DAYS")
-    )
-    single = F.col("_from").isNull() | (near_ends & ~local_day.between(F.col("_from"), F.col("_to")))
-    keys = ["request_id", "name", "function"]
-    value = F.col("value")
-    from_minutes = _join_requests(minutes, requests, few, single).select(
-        *keys,
-        cal.bucket_start(F.col("interval_ts"), F.col("time_zone"), F.col("granularity")).alias("bucket_start"),
-        value.alias("_sum"), value.alias("_min"), value.alias("_max"), F.lit(1).cast("long").alias("_n"),
-        F.isnan(value).alias("_nan"),
-    )
-
-    long = requests.where(F.col("_from") <= F.col("_to"))
-    zones = long.select(F.col("_name").alias("name"), "time_zone").distinct()
-    days = (
-        minutes.join(F.broadcast(zones) if few else zones, "name")
-        .groupBy("name", F.col("time_zone").alias("_zone"), local_day.alias("_day"))
-        .agg(*S._stats())
-    )
-    inside = (F.col("name") == F.col("_name")) & (F.col("_zone") == F.col("time_zone")) & F.col("_day").between(F.col("_from"), F.col("_to"))
-    from_days = days.join(F.broadcast(long) if few else long, inside).select(
-        *keys,
-        cal.date_bucket_start(F.col("_day"), F.col("time_zone"), F.col("granularity")).alias("bucket_start"),
-        "_sum", "_min", "_max", "_n", "_nan",
-    )
-    return (
-        from_minutes.unionByName(from_days)
-        .groupBy("request_id", "bucket_start", S.function_column(F.col("function")).alias("_func"))
-        .agg(*S._combined_stats())
-        .select("request_id", "bucket_start", S._pick(F.col("_func")).alias("value"))
-    )
+    """Bucket values of every accepted request, computed from all partial rows."""
+    return _answers(partials, _request_columns(accepted), as_of=False)
 
 
 def answer_series_requests(spark: SparkSession, requests: DataFrame, partials: DataFrame) -> DataFrame:

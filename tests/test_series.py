@@ -375,6 +375,14 @@ def test_an_answer_as_of_a_time_takes_few_sums_however_many_rows_are_in_range(sp
     assert Q.request_parts(partials, Q._request_columns(accepted), as_of=True).count() < 20 * 150
 
 
+def test_an_answer_from_all_rows_takes_few_sums_however_many_are_in_range(spark):
+    requests, partials = many_requests(spark, 20, read_after=35)
+    answers = Q.answer_series_requests(spark, requests, partials).groupBy("request_id").sum("value").collect()
+    assert {r[1] for r in answers} == {40 * 144 - 1 + 4.0}
+    accepted = Q.validate_series_requests(spark, requests)
+    assert Q.request_parts(partials, Q._request_columns(accepted), as_of=False).count() < 20 * 100
+
+
 def py_next_bucket(start_utc: dt.datetime, zone: str, gran: str) -> dt.datetime:
     z = ZoneInfo(zone)
     d = start_utc.astimezone(z).date()
