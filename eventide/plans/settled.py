@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import calendar as cal
+from eventide.functions import columns as C
 from eventide.operators import requests as Q
 from eventide.operators import series as S
 from eventide.session import checkpoint_root
@@ -26,7 +27,12 @@ LIFETIME = dt.timedelta(days=1)
 
 STATS = ["_sum", "_min", "_max", "_n", "_nan"]
 DAYS = "name string, _sum double, _min double, _max double, _n bigint, _nan boolean, day date, time_zone string, month date, run bigint"
-BUCKETS = "name string, bucket_start timestamp, value double, time_zone string, granularity string, function string, run bigint"
+# One row holds a bucket's stats, from which every function's value follows; ``value`` is by the series' own function.
+BUCKETS = (
+    "name string, bucket_start timestamp, value double, _sum double, _min double, _max double, _n bigint, _nan boolean, "
+    "time_zone string, granularity string, run bigint"
+)
+LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,7 @@ class Settled:
     zones: list[str]
     granularities: list[str]
     functions: list[str]
+    layout: int = 1  # stores of the first layout don't say
 
 
 def _micros(at: dt.datetime) -> int:
@@ -49,7 +56,10 @@ def _micros(at: dt.datetime) -> int:
 def settled_state(spark: SparkSession, path: str) -> Settled | None:
     """The state after the last finished run; null before the first."""
     stated = tables.read_marker(spark, f"{path}/_state")
-    return Settled(**json.loads(stated)) if stated else None
+    state = Settled(**json.loads(stated)) if stated else None
+    if state and state.layout != LAYOUT:
+        raise ValueError(f"{path} was written by an older release; build the store anew in another folder")
+    return state
 
 
 def _runs(spark: SparkSession, path: str, table: str, schema: str, state: Settled) -> DataFrame:
@@ -76,8 +86,8 @@ def _append(rows: DataFrame, path: str, run: int, partition_by: list[str]) -> No
 
 def _zoned(rows: DataFrame, zones: list[str]) -> DataFrame:
     """Each row once for each zone, with its local ``day``."""
-    rows = rows.withColumn("time_zone", F.explode(F.array(*map(F.lit, zones))))
-    return rows.withColumn("day", F.to_date(F.from_utc_timestamp("interval_ts", F.col("time_zone"))))
+    local = [F.struct(F.lit(z).alias("time_zone"), F.to_date(F.from_utc_timestamp("interval_ts", z)).alias("day")) for z in zones]
+    return rows.select("*", F.inline(F.array(*local)))
 
 
 def _touched_days(committed: DataFrame, before: Settled, state: Settled, fine: bool) -> DataFrame:
@@ -130,7 +140,7 @@ def update_settled(
         before = None
     if before and before.read >= read:
         return before
-    state = Settled(before.first if before else read, read, _micros(now - min_age), *kinds)
+    state = Settled(before.first if before else read, read, _micros(now - min_age), *kinds, LAYOUT)
     fine = [g for g in granularities if g in ("GRAN_MINUTE", "GRAN_HOUR")]
     coarse = [g for g in granularities if g not in fine]
     cutoff = F.timestamp_micros(F.lit(state.settled))
@@ -148,22 +158,22 @@ def update_settled(
     if fine:
         stats = S.granularity_stats(minutes, ["name", "time_zone"], "time_zone", fine)
         following = cal.next_bucket_start(F.col("bucket_start"), F.col("time_zone"), F.col("granularity"), fine)
-        _append_values(stats.where(following <= cutoff), path, state)
+        # Most buckets are long over; only near the limit do the clocks matter.
+        over = (F.col("bucket_start") <= cutoff - F.expr("INTERVAL 3 HOURS")) | (following <= cutoff)
+        _append_buckets(stats.where(over), path, state)
     if coarse:
         days = minutes.groupBy("name", "time_zone", "day").agg(*S._stats()).withColumn("month", F.trunc("day", "month"))
         _append(days, f"{path}/days", read, ["time_zone", "month"])
-        _append_values(_coarse_stats(spark, path, before, state, touched, coarse), path, state)
+        _append_buckets(_coarse_stats(spark, path, before, state, touched, coarse), path, state)
     tables.write_marker(spark, f"{path}/_state", json.dumps(asdict(state)))
     return state
 
 
-def _append_values(stats: DataFrame, path: str, state: Settled) -> None:
-    """Add the value of each function to the store."""
-    function = F.explode(F.array(*map(F.lit, state.functions))).alias("function")
-    values = stats.select("*", function).select(
-        "name", "bucket_start", S._pick(S.function_column(F.col("function"))).alias("value"), "time_zone", "granularity", "function"
-    )
-    _append(values, f"{path}/buckets", state.read, ["time_zone", "granularity", "function"])
+def _append_buckets(stats: DataFrame, path: str, state: Settled) -> None:
+    """Add buckets to the store."""
+    own = S._pick(C.merge_function(F.col("name"))).alias("value")
+    buckets = stats.select("name", "bucket_start", own, *STATS, "time_zone", "granularity")
+    _append(buckets, f"{path}/buckets", state.read, ["time_zone", "granularity"])
 
 
 def _coarse_stats(
@@ -176,9 +186,15 @@ def _coarse_stats(
     days = _runs(spark, path, "days", DAYS, state)
     zone = F.col("time_zone")
     following = cal.next_bucket_start(cal._midnight(F.col("_start"), zone), zone, F.col("granularity"), coarse)
-    if before is None:
-        parts = _latest(days, ["name", "time_zone", "day"], STATS).select("name", "time_zone", *STATS, starts)
-        chosen = parts.where(following <= F.timestamp_micros(F.lit(state.settled)))
+    next_date = cal._date_case(F.col("granularity"), coarse, lambda g: cal._next_date(F.col("_start"), g))
+
+    def over(micros: int) -> Column:
+        """Has the next bucket started by then? Clocks are looked up only for the days around it."""
+        at = F.timestamp_micros(F.lit(micros))
+        return (next_date < F.date_sub(F.to_date(at), 1)) | ((next_date <= F.date_add(F.to_date(at), 2)) & (following <= at))
+
+    if before is None:  # the store holds each day once
+        chosen = days.select("name", "time_zone", *STATS, starts).where(over(state.settled))
     else:
         changed = touched.select("name", "time_zone", starts).distinct().withColumn("_changed", F.lit(True))
         # No bucket that matters begins before the earliest changed one or, for those settled since, before
@@ -189,8 +205,7 @@ def _coarse_stats(
         parts = _latest(days.where((F.col("day") >= F.lit(first)) & (F.col("month") >= F.trunc(F.lit(first), "month"))), ["name", "time_zone", "day"], STATS)
         parts = parts.select("name", "time_zone", *STATS, starts)
         parts = parts.join(changed, ["name", "time_zone", "granularity", "_start"], "left")
-        new = (following > F.timestamp_micros(F.lit(before.settled))) | F.col("_changed")
-        chosen = parts.where((following <= F.timestamp_micros(F.lit(state.settled))) & new)
+        chosen = parts.where(over(state.settled) & (~over(before.settled) | F.col("_changed")))
     return (
         chosen.groupBy("name", "time_zone", "granularity", "_start").agg(*S._combined_stats())
         .withColumn("bucket_start", cal._midnight(F.col("_start"), zone)).drop("_start")
@@ -202,9 +217,12 @@ def read_settled(spark: SparkSession, path: str) -> DataFrame:
     state = settled_state(spark, path.rstrip("/"))
     if state is None:
         raise ValueError(f"{path} holds no settled buckets yet")
-    keys = ["name", "time_zone", "granularity", "function", "bucket_start"]
     rows = _runs(spark, path.rstrip("/"), "buckets", BUCKETS, state)
-    return _latest(rows, keys, ["value"]).withColumn("read_timestamp", F.timestamp_micros(F.lit(state.read)))
+    latest = _latest(rows, ["name", "time_zone", "granularity", "bucket_start"], STATS)
+    return latest.withColumn("function", F.explode(F.array(*map(F.lit, state.functions)))).select(
+        "name", "time_zone", "granularity", "function", "bucket_start", S._pick(S.function_column(F.col("function"))).alias("value"),
+        F.timestamp_micros(F.lit(state.read)).alias("read_timestamp"),
+    )
 
 
 def split_requests(accepted: DataFrame, state: Settled, requested_at: Column) -> DataFrame:
@@ -266,8 +284,10 @@ def answers_with_settled(
     stored = _runs(spark, path, "buckets", BUCKETS, state)
     inside = (F.col("bucket_start") >= F.col("stored_from")) & (F.col("bucket_start") < F.col("stored_to"))
     few = wanted.count() <= Q.REQUESTS_BROADCAST_LIMIT
-    hits = stored.join(F.broadcast(wanted) if few else wanted, ["name", "time_zone", "granularity", "function"]).where(inside)
-    answers = _latest(hits, ["request_id", "bucket_start"], ["value"])
+    hits = stored.join(F.broadcast(wanted) if few else wanted, ["name", "time_zone", "granularity"]).where(inside)
+    answers = _latest(hits, ["request_id", "name", "function", "bucket_start"], STATS).select(
+        "request_id", "bucket_start", S._pick(S.function_column(F.col("function"))).alias("value")
+    )
     rest = uncovered(split)
     if not rest.isEmpty():
         answers = answers.unionByName(Q.live_answers(partials, rest))

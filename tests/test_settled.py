@@ -43,6 +43,15 @@ def test_a_run_adds_only_what_is_new_or_changed(spark, workdir):
     assert settled.update_settled(spark, more, workdir, NOW, **kinds) == state
 
 
+def test_a_bucket_is_stored_once_for_all_functions(spark, workdir):
+    at = dt.datetime(2024, 2, 5, 12, tzinfo=UTC)
+    partials = spark.createDataFrame([("x.max", at + dt.timedelta(minutes=i), i, float(i), at) for i in range(4)], INTERVAL)
+    settled.update_settled(spark, partials, workdir, NOW, zones=("UTC",), granularities=("GRAN_MINUTE", "GRAN_DAY"), functions=cal.AGG_FUNCTIONS)
+    assert spark.read.parquet(f"{workdir}/buckets").count() == 4 + 1
+    days = settled.read_settled(spark, workdir).where("granularity = 'GRAN_DAY'").collect()
+    assert {r["function"]: r["value"] for r in days} == {"AGG_NONE": 3.0, "AGG_SUM": 6.0, "AGG_MAX": 3.0, "AGG_MIN": 0.0, "AGG_AVG": 1.5}
+
+
 def test_a_covered_request_reads_no_partial_rows(spark, workdir):
     at = dt.datetime(2024, 2, 5, 12, tzinfo=UTC)
     spark.createDataFrame([("x", at + dt.timedelta(days=i), 1, 1.0, at) for i in range(5)], INTERVAL).write.parquet(f"{workdir}/partials")
