@@ -1,8 +1,8 @@
 """Batches of series requests: check them and answer them all in one job.
 
 A request names a series, a range (both ends inclusive), a zone, a granularity and an aggregate
-function. All requests of a batch are answered by one join of the interval store with the request
-table followed by two aggregations, instead of one scan per request.
+function. All requests of a batch are answered in one job: the interval store is summed up per hour and
+day once, and the requests look up the sums and single minutes that their ranges take.
 """
 
 from __future__ import annotations
